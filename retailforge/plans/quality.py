@@ -13,17 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sql import email_key_sql, phone_key_sql, strip_space_sql, trimmed_length_sql
+from ..functions.vocab import STATE_CODES
 from ..functions.text import normalize_email, normalize_phone, strip_space, too_long
 from ..operators.components import connected_components
 from ..operators.keys import dense_index
 from ..sources.parquet import read_table
 from ..spec import CUSTOMERS, LONG_RULE, ORDERS, STORES, TableSpec
 
-# The 27 Brazilian federative-unit codes.
-STATE_CODES = [
-    "AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA",
-    "PB", "PR", "PE", "PI", "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO",
-]
 
 
 def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
