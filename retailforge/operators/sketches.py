@@ -1,0 +1,45 @@
+"""Frequent values in bounded memory (Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters per partition while it streams its Arrow
+batches; the per-task summaries (k rows each) are merged by a partial
+aggregation and pruned once more. Mergeable summaries (Agarwal et al., 2012)
+keep the guarantee: every estimate lies in [f - N/(k+1), f] for a value with
+true frequency f among N counted values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def frequent_values(df: DataFrame, column: str, k: int) -> DataFrame:
+    """(value, estimate) for values that may be frequent; estimates never exceed the truth."""
+    value_type = df.schema[column].dataType.simpleString()
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].dropna().value_counts()
+            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"value": summary.index, "n": summary.values.astype("int64")})
+
+    partial = df.select(column).where(F.col(column).isNotNull()).mapInPandas(
+        summarize, f"value {value_type}, n long"
+    )
+    merged = partial.groupBy("value").agg(F.sum("n").alias("n"))
+    # The (k+1)-th largest merged counter: a top-k of a bounded table.
+    top = merged.orderBy(F.col("n").desc()).limit(k + 1).collect()
+    cut = top[k]["n"] if len(top) > k else 0
+    return merged.select("value", (F.col("n") - F.lit(cut)).alias("estimate")).where(F.col("estimate") > 0)
