@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from .keys import dense_index
 
 
-def distinct_changes(feed: DataFrame, change_id: str = "id_alteracao") -> DataFrame:
-    """One row per change: redeliveries are identical copies, so any copy will do."""
-    return feed.dropDuplicates([change_id])
+def distinct_changes(feed: DataFrame) -> DataFrame:
+    """One row per change: redeliveries are identical copies of the whole row.
+
+    ``distinct`` groups by every column, all of them keys of a hash
+    aggregation; keeping the first copy per change id would need a sort-based
+    aggregation for the string columns.
+    """
+    return feed.distinct()
 
 
 def latest_changes(changes: DataFrame, entity: str = "id_pedido", order: tuple[str, ...] = ("alterado_em", "id_alteracao"),

@@ -32,8 +32,14 @@ CUSTOMER_LINE_VALUES = ["nome", "email", "telefone", "data_cadastro"]
 
 
 def distinct_lines(raw: DataFrame, values: list[str]) -> DataFrame:
-    """One row per line with its values and ``entregas``, the number of deliveries."""
-    return raw.groupBy(*LINE).agg(*[F.any_value(c).alias(c) for c in values], F.count(F.lit(1)).alias("entregas"))
+    """One row per line with its values and ``entregas``, the number of deliveries.
+
+    Copies of a line are identical, so grouping by the line and its values
+    yields one row per line; all grouping columns are keys, which keeps the
+    aggregation hash-based (string values in an aggregation buffer would force
+    a sort-based one).
+    """
+    return raw.groupBy(*LINE, *values).agg(F.count(F.lit(1)).alias("entregas"))
 
 
 # --- order lines ----------------------------------------------------------------------------
@@ -118,7 +124,7 @@ def order_foreign_key_orphans(lines: DataFrame, clientes: DataFrame, lojas: Data
 
 
 def check_order_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "pedidos_novos").select(*LINE, "id_cliente", "id_loja").dropDuplicates(LINE)
+    lines = read_table(spark, data_dir, "pedidos_novos").select(*LINE, "id_cliente", "id_loja").distinct()
     return order_foreign_key_orphans(lines, read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "lojas"))
 
 
@@ -315,7 +321,7 @@ def known_customer_emails(lines: DataFrame, clientes: DataFrame) -> DataFrame:
 
 
 def incoming_customers_already_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "clientes_novos").select(*LINE, "email").dropDuplicates(LINE)
+    lines = read_table(spark, data_dir, "clientes_novos").select(*LINE, "email").distinct()
     return known_customer_emails(lines, read_table(spark, data_dir, "clientes"))
 
 

@@ -28,7 +28,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- last change per order ------------------------------------------------------------------
 
 def latest_change_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_changes(distinct_changes(_feed(spark, data_dir))).select(
+    return latest_changes(distinct_changes(_feed(spark, data_dir).drop("recebido_em"))).select(
         "id_pedido", "id_alteracao", "status", "valor_total", "alterado_em", F.col("alteracoes").cast("bigint")
     )
 
@@ -67,7 +67,7 @@ def late_arrivals(feed: DataFrame, limit: dt.timedelta = dt.timedelta(hours=1))
     delay_us = F.unix_micros(F.col("recebido_em").cast("timestamp")) - F.unix_micros(F.col("alterado_em").cast("timestamp"))
     limit_us = int(limit.total_seconds() * 1_000_000)
     return (
-        distinct_changes(feed)
+        distinct_changes(feed.select("id_alteracao", "id_pedido", "alterado_em", "recebido_em"))
         .where(delay_us > F.lit(limit_us))
         .select("id_alteracao", "id_pedido", "alterado_em", "recebido_em", F.floor(delay_us / 1000).cast("bigint").alias("atraso_ms"))
     )
@@ -88,7 +88,8 @@ FROM alteracoes_pedidos WHERE epoch_us(recebido_em) - epoch_us(alterado_em) > 36
 
 def changes_without_order(feed: DataFrame, pedidos: DataFrame) -> DataFrame:
     orders = pedidos.select("id_pedido")
-    return distinct_changes(feed).join(orders, "id_pedido", "left_anti").select("id_alteracao", "id_pedido", "alterado_em")
+    changes = distinct_changes(feed.select("id_alteracao", "id_pedido", "alterado_em"))
+    return changes.join(orders, "id_pedido", "left_anti").select("id_alteracao", "id_pedido", "alterado_em")
 
 
 def changes_for_missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ WHERE NOT EXISTS (SELECT 1 FROM pedidos p WHERE p.id_pedido = a.id_pedido)
 
 def version_history(pedidos: DataFrame, feed: DataFrame) -> DataFrame:
     """Version 0 is the stored row; version k is the k-th change, valid until the next."""
-    changes = distinct_changes(feed).join(pedidos.select("id_pedido"), "id_pedido", "left_semi")
+    changes = distinct_changes(feed.drop("recebido_em")).join(pedidos.select("id_pedido"), "id_pedido", "left_semi")
     seq = sequence_changes(changes)
     versions = seq.select(
         "id_pedido", "versao", "id_alteracao", "status", "valor_total",
@@ -165,7 +166,8 @@ GROUP BY 1, 2
 # --- out-of-order arrivals -------------------------------------------------------------------
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overtaken_changes(distinct_changes(_feed(spark, data_dir))).select(
+    feed = _feed(spark, data_dir).select("id_alteracao", "id_pedido", "alterado_em")
+    return overtaken_changes(distinct_changes(feed)).select(
         "id_alteracao", "id_pedido", "alterado_em", "ultrapassada_por"
     )
 
@@ -182,7 +184,7 @@ GROUP BY 1, 2, 3
 
 def apply_changes(pedidos: DataFrame, feed: DataFrame, now: str | dt.datetime = APPLY_NOW) -> DataFrame:
     """pedidos with each changed order set to its last change and restamped."""
-    last = latest_changes(distinct_changes(feed)).select("id_pedido", "status", "valor_total")
+    last = latest_changes(distinct_changes(feed.drop("recebido_em"))).select("id_pedido", "status", "valor_total")
     return update_with_touch(
         pedidos, last, "id_pedido", ["status", "valor_total"], now=now, widths={"status": ORDERS.widths["status"]}
     )
