@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .keys import dense_index
+from .scan import min_over_later
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
@@ -61,11 +62,7 @@ def overtaken_changes(changes: DataFrame, entity: str = "id_pedido", time_col: s
 
     For each change, the smallest id among same-entity changes made strictly
     later; if that id is smaller than the change's own, an earlier arrival
-    overtook it. Evaluated as a descending running minimum per entity.
+    overtook it. The running minimum is a skew-safe scan over a global sort.
     """
-    t = F.unix_micros(F.col(time_col).cast("timestamp"))
-    later = Window.partitionBy(entity).orderBy(t.desc()).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        changes.withColumn("ultrapassada_por", F.min(change_id).over(later))
-        .where(F.col("ultrapassada_por") < F.col(change_id))
-    )
+    scanned = min_over_later(changes, entity, time_col, change_id, "ultrapassada_por")
+    return scanned.where(F.col("ultrapassada_por") < F.col(change_id))
