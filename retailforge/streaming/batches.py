@@ -56,6 +56,14 @@ class BatchIngest:
     def closed(self) -> str:
         return f"{self.root}/closed"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.root}/seen"
+
+    @property
+    def base_top(self) -> str:
+        return f"{self.root}/base_top"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -69,40 +77,59 @@ class BatchIngest:
         schema = T.StructType(self.raw_schema.fields + [T.StructField("epoch", T.LongType())])
         return self._read(self.staging, schema)
 
-    def _closed_before(self, epoch: int) -> DataFrame:
-        schema = T.StructType([T.StructField("id_lote", T.LongType()), T.StructField("epoch", T.LongType())])
-        return self._read(self.closed, schema).where(F.col("epoch") < epoch).select("id_lote")
+    _SEEN = T.StructType([T.StructField("id_lote", T.LongType()), T.StructField("epoch", T.LongType())])
+    _CLOSED = T.StructType([
+        T.StructField("id_lote", T.LongType()), T.StructField("maior_id", T.LongType()), T.StructField("epoch", T.LongType()),
+    ])
+
+    def _base_top(self) -> int:
+        """Largest key of the target before the stream, computed once and kept."""
+        if not path_exists(self.spark, self.base_top):
+            top = max_key(self.store.read(self.spec), self.spec.key)
+            self.spark.createDataFrame([(top,)], "top long").coalesce(1).write.mode("overwrite").parquet(self.base_top)
+        return int(self.spark.read.parquet(self.base_top).first()[0])
 
     # --- one micro-batch --------------------------------------------------------------------
-    def process(self, rows: DataFrame, epoch: int, drain: bool = False) -> None:
+    def process(self, rows: DataFrame | None, epoch: int, drain: bool = False) -> None:
+        """Stage an epoch's rows, then close and load every batch that is complete.
+
+        Only small ledgers are scanned per epoch (batches seen, batches closed
+        with the key ceiling reached); the staged lines of closing batches are
+        read through partition pruning on id_lote.
+        """
+        base_top = self._base_top()
+        mark = F.lit(epoch).cast("long").alias("epoch")
         if rows is not None:
-            _overwrite_partitions(rows.withColumn("epoch", F.lit(epoch).cast("long")), self.staging, ["id_lote", "epoch"])
-        staged = self._staged().where(F.col("epoch") <= epoch)
-        open_batches = staged.select("id_lote").distinct().join(self._closed_before(epoch), "id_lote", "left_anti")
+            _overwrite_partitions(rows.select("*", mark), self.staging, ["id_lote", "epoch"])
+            _overwrite_partitions(rows.select("id_lote").distinct().select("id_lote", mark), self.seen, ["epoch"])
+        seen = self._read(self.seen, self._SEEN).where(F.col("epoch") <= epoch).select("id_lote").distinct()
+        closed_before = self._read(self.closed, self._CLOSED).where(F.col("epoch") < epoch)
+        open_batches = seen.join(closed_before.select("id_lote"), "id_lote", "left_anti")
         if not drain:
-            newest = staged.agg(F.max("id_lote")).first()[0]
+            newest = seen.agg(F.max("id_lote")).first()[0]
             if newest is None:
                 return
             open_batches = open_batches.where(F.col("id_lote") < F.lit(newest))
-        closing = open_batches.checkpoint(eager=True)
-        if closing.limit(1).count() == 0:
+        closing = [r.id_lote for r in open_batches.collect()]
+        if not closing:
             return
-        lines = staged.join(closing, "id_lote", "left_semi")
+        lines = self._staged().where(F.col("id_lote").isin(closing) & (F.col("epoch") <= epoch))
         checked = self.check(lines).checkpoint(eager=True)
         rejected_batches = checked.where(F.size("violacoes") > 0).select("id_lote").distinct()
         accepted = checked.join(rejected_batches, "id_lote", "left_anti")
         rejected = checked.join(rejected_batches, "id_lote", "left_semi")
-        _overwrite_partitions(rejected.select(*LINE, "violacoes").withColumn("epoch", F.lit(epoch).cast("long")),
-                              self.quarantine, ["epoch"])
+        _overwrite_partitions(rejected.select(*LINE, "violacoes", mark), self.quarantine, ["epoch"])
         run_id = f"stream-{epoch:012d}"
-        top = max_key(self.store.read(self.spec, exclude_run=run_id), self.spec.key)
+        top = max(base_top, closed_before.agg(F.max("maior_id")).first()[0] or 0)
         keyed = dense_index(accepted, LINE, self.spec.key, top + 1)
         stamp = F.lit(self.stamp().isoformat(sep=" ", timespec="milliseconds")).cast("timestamp_ntz")
         rows_out = keyed.select(*LINE, self.spec.key, *self.values, stamp.alias(self.spec.audit_column)).checkpoint(eager=True)
-        _overwrite_partitions(rows_out.withColumn("epoch", F.lit(epoch).cast("long")), self.appended, ["epoch"])
+        ceiling = rows_out.agg(F.max(self.spec.key)).first()[0] or top
+        _overwrite_partitions(rows_out.select("*", mark), self.appended, ["epoch"])
         self.store.write_run(rows_out, self.spec, run_id)
         # Recorded last: a replayed epoch recomputes and rewrites the same partitions.
-        _overwrite_partitions(closing.withColumn("epoch", F.lit(epoch).cast("long")), self.closed, ["epoch"])
+        ledger = self.spark.createDataFrame([(b, int(ceiling), epoch) for b in closing], self._CLOSED)
+        _overwrite_partitions(ledger, self.closed, ["epoch"])
 
     # --- running the stream -----------------------------------------------------------------
     def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
@@ -123,8 +150,7 @@ class BatchIngest:
 
     def drain(self) -> None:
         """Close every open batch (end of input); safe to call again."""
-        staged = self._staged()
-        last = staged.agg(F.max("epoch")).first()[0]
+        last = self._read(self.seen, self._SEEN).agg(F.max("epoch")).first()[0]
         if last is None:
             return
         self.process(None, int(last) + 1, drain=True)
