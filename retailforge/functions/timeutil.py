@@ -34,3 +34,9 @@ def now_stamp() -> Column:
 def month_start(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.trunc(col, "month")
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp_ntz, independent of the session time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.timeutil import epoch_micros
+
 _NONE = np.iinfo(np.int64).max
 _G, _T, _V = "_scan_g", "_scan_t", "_scan_v"
 
@@ -86,10 +88,16 @@ def _fold(state: _State | None, summary: dict) -> _State | None:
 
 def min_over_later(df: DataFrame, group: str, time_col: str, value: str, out: str) -> DataFrame:
     """Add ``out``: min of ``value`` over same-group rows with a strictly later ``time_col``."""
-    time_us = F.col(time_col).cast("timestamp") if dict(df.dtypes)[time_col].startswith("timestamp") else F.col(time_col)
+    kind = dict(df.dtypes)[time_col]
+    if kind == "timestamp_ntz":
+        time_us = epoch_micros(time_col)
+    elif kind == "timestamp":
+        time_us = F.unix_micros(F.col(time_col))
+    else:
+        time_us = F.col(time_col).cast("long")
     staged = (
         df.withColumn(_G, F.col(group).cast("long"))
-        .withColumn(_T, F.unix_micros(time_us) if dict(df.dtypes)[time_col].startswith("timestamp") else time_us.cast("long"))
+        .withColumn(_T, time_us)
         .withColumn(_V, F.col(value).cast("long"))
         .orderBy(F.col(_G).asc(), F.col(_T).desc())
         .checkpoint(eager=True)

@@ -64,7 +64,7 @@ GROUP BY id_alteracao HAVING count(*) > 1
 # --- late arrivals ------------------------------------------------------------------------
 
 def late_arrivals(feed: DataFrame, limit: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    delay_us = F.unix_micros(F.col("recebido_em").cast("timestamp")) - F.unix_micros(F.col("alterado_em").cast("timestamp"))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("alterado_em"), F.col("recebido_em"))
     limit_us = int(limit.total_seconds() * 1_000_000)
     return (
         distinct_changes(feed.select("id_alteracao", "id_pedido", "alterado_em", "recebido_em"))
