@@ -257,20 +257,24 @@ SELECT id_cliente, telefone, {phone_key_sql('telefone')} AS telefone_normalizado
 def gaps_in_keys(df: DataFrame, key: str, table: str) -> DataFrame:
     """Maximal runs of unused integers between the smallest and largest key.
 
-    Distinct keys get a dense index in key order; joining position i with i+1
-    pairs every key with its successor without a window over the whole table.
+    A gap starts at k+1 for a key k whose successor is unused, and ends at k-1
+    for a key k whose predecessor is unused; two anti-joins on the key find
+    them without sorting the table. The i-th start pairs with the i-th end, so
+    only the gap edges (few for dense tables) are ranked and joined.
     """
-    indexed = dense_index(_distinct_keys(df, key).withColumnRenamed(key, "k"), ["k"], "i")
-    nxt = indexed.select((F.col("i") - 1).alias("i"), F.col("k").alias("k_next"))
-    return (
-        indexed.join(nxt, "i")
-        .where(F.col("k_next") - F.col("k") > 1)
-        .select(
-            F.lit(table).alias("tabela"),
-            (F.col("k") + 1).cast("bigint").alias("de"),
-            (F.col("k_next") - 1).cast("bigint").alias("ate"),
-            (F.col("k_next") - F.col("k") - 1).cast("bigint").alias("faltam"),
-        )
+    keys = _distinct_keys(df, key).select(F.col(key).alias("k"))
+    bounds = keys.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).first()
+    if bounds["lo"] is None:
+        return df.sparkSession.createDataFrame([], "tabela string, de bigint, ate bigint, faltam bigint")
+    starts = keys.select((F.col("k") + 1).alias("k")).join(keys, "k", "left_anti").where(F.col("k") < F.lit(bounds["hi"]))
+    ends = keys.select((F.col("k") - 1).alias("k")).join(keys, "k", "left_anti").where(F.col("k") > F.lit(bounds["lo"]))
+    first = dense_index(starts.withColumnRenamed("k", "de"), ["de"], "i")
+    last = dense_index(ends.withColumnRenamed("k", "ate"), ["ate"], "i")
+    return first.join(last, "i").select(
+        F.lit(table).alias("tabela"),
+        F.col("de").cast("bigint").alias("de"),
+        F.col("ate").cast("bigint").alias("ate"),
+        (F.col("ate") - F.col("de") + 1).cast("bigint").alias("faltam"),
     )
 
 

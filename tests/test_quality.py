@@ -111,3 +111,14 @@ def test_components_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "src long, dst long")
     labels = {r.node: r.component for r in connected_components(edges).collect()}
     assert labels == {i: 1 for i in range(1, 41)}
+
+
+def test_key_gaps_edge_cases(spark):
+    from retailforge.plans.quality import gaps_in_keys
+    df = spark.createDataFrame([(k,) for k in [1, 2, 5, 6, 10, 12, None, 12]], "id long")
+    got = sorted(tuple(r)[1:] for r in gaps_in_keys(df, "id", "t").collect())
+    assert got == [(3, 4, 2), (7, 9, 3), (11, 11, 1)]
+    dense = spark.createDataFrame([(k,) for k in range(1, 50)], "id long")
+    assert gaps_in_keys(dense, "id", "t").count() == 0
+    empty = spark.createDataFrame([], "id long")
+    assert gaps_in_keys(empty, "id", "t").count() == 0
