@@ -259,17 +259,17 @@ def gaps_in_keys(df: DataFrame, key: str, table: str) -> DataFrame:
 
     A gap starts at k+1 for a key k whose successor is unused, and ends at k-1
     for a key k whose predecessor is unused; two anti-joins on the key find
-    them without sorting the table. The i-th start pairs with the i-th end, so
-    only the gap edges (few for dense tables) are ranked and joined.
+    these edges without sorting the table. Sorted together, the edges read
+    (min-1, s1, e1, s2, e2, ..., max+1): each start pairs with the next edge,
+    and the two outer edges have no partner. Only the edges, few for dense
+    tables, are ranked.
     """
     keys = _distinct_keys(df, key).select(F.col(key).alias("k"))
-    bounds = keys.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.sparkSession.createDataFrame([], "tabela string, de bigint, ate bigint, faltam bigint")
-    starts = keys.select((F.col("k") + 1).alias("k")).join(keys, "k", "left_anti").where(F.col("k") < F.lit(bounds["hi"]))
-    ends = keys.select((F.col("k") - 1).alias("k")).join(keys, "k", "left_anti").where(F.col("k") > F.lit(bounds["lo"]))
-    first = dense_index(starts.withColumnRenamed("k", "de"), ["de"], "i")
-    last = dense_index(ends.withColumnRenamed("k", "ate"), ["ate"], "i")
+    starts = keys.select((F.col("k") + 1).alias("k")).join(keys, "k", "left_anti").select(F.col("k").alias("v"), F.lit(0).alias("tag"))
+    ends = keys.select((F.col("k") - 1).alias("k")).join(keys, "k", "left_anti").select(F.col("k").alias("v"), F.lit(1).alias("tag"))
+    edges = dense_index(starts.unionByName(ends), ["v", "tag"], "i")
+    first = edges.where(F.col("tag") == 0).select("i", F.col("v").alias("de"))
+    last = edges.where(F.col("tag") == 1).select((F.col("i") - 1).alias("i"), F.col("v").alias("ate"))
     return first.join(last, "i").select(
         F.lit(table).alias("tabela"),
         F.col("de").cast("bigint").alias("de"),
