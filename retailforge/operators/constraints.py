@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import beyond_amount_limit
 from ..functions.text import too_long
+from ..spec import LONG_RULE
 
 
 def violations(rules: list[tuple[str, Column]]) -> Column:
@@ -51,3 +52,34 @@ def check_primary_key(new: DataFrame, key: str, existing: DataFrame | None = Non
     if existing is not None:
         keys = keys.unionByName(existing.select(key))
     return keys.groupBy(key).agg(F.count(F.lit(1)).alias("vezes")).where(F.col(key).isNull() | (F.col("vezes") > 1))
+
+
+def conform_schema(df: DataFrame, spec) -> DataFrame:
+    """Coerce ``df`` to a declared table and add ``violacoes`` with the rules each row breaks.
+
+    Values are converted with ``try_cast`` (a value that does not fit becomes
+    NULL and is reported as ``<column>_tipo``); strings wider than their
+    declared width are reported with the table's width rule names; a one-
+    character CHAR(2) value is padded with a space; NOT NULL columns report
+    ``<column>_nulo``.
+    """
+    out, rules = [], []
+    for field in spec.schema.fields:
+        c = field.name
+        if c not in df.columns:
+            out.append(F.lit(None).cast(field.dataType).alias(c))
+            if c in spec.not_null:
+                rules.append((f"{c}_nulo", F.lit(True)))
+            continue
+        src = F.col(c)
+        converted = src if df.schema[c].dataType == field.dataType else F.expr(f"try_cast(`{c}` AS {field.dataType.simpleString()})")
+        rules.append((f"{c}_tipo", src.isNotNull() & converted.isNull()))
+        if c in spec.widths:
+            rules.append((LONG_RULE.get(c, f"{c}_longo"), too_long(converted, spec.widths[c])))
+            if c == "estado":
+                trimmed = F.rtrim(converted)
+                converted = F.when(F.char_length(trimmed) == 1, F.concat(trimmed, F.lit(" "))).otherwise(converted)
+        if c in spec.not_null:
+            rules.append((f"{c}_nulo", src.isNull()))
+        out.append(converted.alias(c))
+    return df.select(*out, violations(rules).alias("violacoes"))

@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..spec import TableSpec
+from ..operators.audit import stamp_default
+from ..operators.constraints import check_foreign_key, check_primary_key, conform_schema
+from ..operators.keys import assign_identity
+from ..spec import SPECS, TableSpec
 
 RUN_COLUMN = "carga"
 
@@ -131,3 +134,37 @@ def register_table(spark: SparkSession, table: str, location: str) -> None:
 
 def timestamp_ntz_literal(value: dt.datetime) -> str:
     return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ', timespec='milliseconds')}'"
+
+
+def scan_keys(store: TableStore, spec: TableSpec) -> DataFrame:
+    """Every key of a stored table (a one-column DataFrame, never collected)."""
+    return store.read(spec).select(spec.key)
+
+
+def append_rows(store: TableStore, df: DataFrame, spec: TableSpec, run_id: str, now=None,
+                order_by: list[str] | None = None) -> int:
+    """Validate a batch against the declared table and append it as one run; return its row count.
+
+    A missing key column is filled with dense keys continuing the table (in
+    ``order_by`` order), a missing stamp with ``now`` cut to milliseconds. Width,
+    type, NOT NULL, key and reference rules are checked first; any violation
+    rejects the whole batch and nothing is written.
+    """
+    existing = store.read(spec, exclude_run=run_id)
+    batch = df
+    if spec.key not in batch.columns:
+        batch = assign_identity(batch, spec.key, order_by or [c for c in batch.columns], existing=existing)
+    batch = stamp_default(batch, spec.audit_column, now)
+    conformed = conform_schema(batch, spec).checkpoint(eager=True)
+    bad = conformed.where(F.size("violacoes") > 0).limit(1).collect()
+    if bad:
+        raise ValueError(f"{spec.name}: batch rejected, a row breaks {list(bad[0]['violacoes'])}; nothing written")
+    rows = conformed.drop("violacoes")
+    if check_primary_key(rows, spec.key, existing).limit(1).count():
+        raise ValueError(f"{spec.name}: batch rejected, a key is NULL or repeated; nothing written")
+    for fk in spec.foreign_keys:
+        parent = store.read(SPECS[fk.parent])
+        if check_foreign_key(rows, fk.column, parent, fk.parent_key).limit(1).count():
+            raise ValueError(f"{spec.name}: batch rejected, {fk.column} points at no {fk.parent} row; nothing written")
+    store.write_run(rows, spec, run_id)
+    return rows.count()
