@@ -313,3 +313,26 @@ SELECT id_cliente, CAST(sum(l) AS BIGINT) AS vezes_legado, CAST(sum(a) AS BIGINT
 FROM (SELECT id_cliente, 1 AS l, 0 AS a FROM clientes_legado UNION ALL SELECT id_cliente, 0, 1 FROM clientes)
 GROUP BY id_cliente HAVING id_cliente IS NULL OR sum(l) + sum(a) > 1
 """
+
+
+# --- stamp ages -----------------------------------------------------------------------------
+
+def stamp_months(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table and month of their last insert or update (NULL stamps a group of their own)."""
+    parts = [
+        tables[s.name].groupBy(F.trunc(F.col(s.audit_column).cast("date"), "month").alias("mes"))
+        .agg(F.count(F.lit(1)).alias("linhas"))
+        .select(F.lit(s.name).alias("tabela"), "mes", "linhas")
+        for s in (STORES, CUSTOMERS, ORDERS)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stamp_age_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stamp_months(_stored(spark, data_dir))
+
+
+STAMP_AGE_BY_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS tabela, CAST(date_trunc('month', updated_at) AS DATE) AS mes, count(*) AS linhas FROM {s.name} GROUP BY 2"
+    for s in (STORES, CUSTOMERS, ORDERS)
+)

@@ -435,3 +435,55 @@ FROM clientes c JOIN pedidos p ON p.id_cliente = c.id_cliente
 WHERE c.data_cadastro IS NOT NULL AND p.data_pedido IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# --- delay from signup to first order ------------------------------------------------------
+
+def signup_to_first_order(clientes: DataFrame, pedidos: DataFrame) -> DataFrame:
+    """Days from signup to a customer's first dated order (negative when the order came first)."""
+    first = (
+        pedidos.where(F.col("id_cliente").isNotNull() & F.col("data_pedido").isNotNull())
+        .groupBy("id_cliente")
+        .agg(F.min("data_pedido").alias("primeiro_pedido"))
+    )
+    return (
+        clientes.where(F.col("data_cadastro").isNotNull())
+        .select("id_cliente", "data_cadastro")
+        .join(first, "id_cliente")
+        .withColumn("dias", F.datediff("primeiro_pedido", "data_cadastro").cast("int"))
+    )
+
+
+def first_order_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signup_to_first_order(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "pedidos"))
+
+
+FIRST_ORDER_DELAY_SQL = """
+SELECT c.id_cliente, c.data_cadastro, f.primeiro_pedido, CAST(f.primeiro_pedido - c.data_cadastro AS INTEGER) AS dias
+FROM clientes c JOIN (SELECT id_cliente, min(data_pedido) AS primeiro_pedido FROM pedidos
+                      WHERE id_cliente IS NOT NULL AND data_pedido IS NOT NULL GROUP BY 1) f ON f.id_cliente = c.id_cliente
+WHERE c.data_cadastro IS NOT NULL
+"""
+
+
+# --- orders per customer --------------------------------------------------------------------
+
+def orders_per_customer(clientes: DataFrame, pedidos: DataFrame) -> DataFrame:
+    """How many customers have 0, 1, 2, ... orders (customers without orders included)."""
+    counts = pedidos.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = clientes.select("id_cliente").join(counts, "id_cliente", "left")
+    return per_customer.groupBy(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pedidos")).agg(
+        F.count(F.lit(1)).alias("clientes")
+    )
+
+
+def orders_per_customer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_per_customer(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "pedidos"))
+
+
+ORDERS_PER_CUSTOMER_HISTOGRAM_SQL = """
+SELECT CAST(coalesce(n, 0) AS BIGINT) AS pedidos, count(*) AS clientes
+FROM clientes c LEFT JOIN (SELECT id_cliente, count(*) AS n FROM pedidos WHERE id_cliente IS NOT NULL GROUP BY 1) p
+  ON p.id_cliente = c.id_cliente
+GROUP BY 1
+"""

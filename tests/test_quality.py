@@ -19,6 +19,7 @@ CASES = [
     (Q.normalize_customer_phones, Q.NORMALIZE_CUSTOMER_PHONES_SQL),
     (Q.key_gaps, Q.KEY_GAPS_SQL),
     (Q.check_customer_keys, Q.CHECK_CUSTOMER_KEYS_SQL),
+    (Q.stamp_age_by_table, Q.STAMP_AGE_BY_TABLE_SQL),
 ]
 
 

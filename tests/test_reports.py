@@ -19,6 +19,8 @@ CASES = [
     (R.amount_histogram, R.AMOUNT_HISTOGRAM_SQL),
     (R.customer_rfm, R.CUSTOMER_RFM_SQL),
     (R.customer_signup_cohorts, R.CUSTOMER_SIGNUP_COHORTS_SQL),
+    (R.first_order_delay, R.FIRST_ORDER_DELAY_SQL),
+    (R.orders_per_customer_histogram, R.ORDERS_PER_CUSTOMER_HISTOGRAM_SQL),
 ]
 
 
