@@ -36,29 +36,40 @@ def update_with_touch(
     now: str | dt.datetime | None = None,
     stamp: str = "updated_at",
     widths: dict[str, int] | None = None,
+    unique_changes: bool = False,
+    flag: str | None = None,
 ) -> DataFrame:
     """Set ``columns`` of matched target rows to the values in ``changes``.
 
-    ``changes`` holds at most one row per key; a NULL there sets NULL. Matched
+    ``changes`` holds at most one row per key (checked unless the caller
+    guarantees it with ``unique_changes``); a NULL there sets NULL. Matched
     rows get ``stamp`` = now; other rows are untouched; keys absent from the
-    target add no row. Values wider than ``widths`` reject the whole update.
+    target add no row. With ``flag``, a boolean column of that name marks
+    matched rows whose new values are wider than ``widths``, so the caller can
+    reject the update while writing it; without it, such values raise here.
     """
-    dup = changes.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise ValueError(f"more than one change for the same {key}")
-    matched = changes.join(target.select(key), key, "left_semi")
-    for c, w in (widths or {}).items():
-        if c in columns and matched.where(too_long(c, w)).limit(1).count():
-            raise ValueError(f"an update sets {c} wider than {w} characters")
+    if not unique_changes:
+        dup = changes.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
+        if dup:
+            raise ValueError(f"more than one change for the same {key}")
     new = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
     value = stamp_literal(now) if now is not None else now_stamp()
     joined = target.join(new, key, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    wide = F.lit(False)
+    for c, w in (widths or {}).items():
+        if c in columns:
+            wide = wide | too_long(f"_new_{c}", w)
     out = []
     for c in target.columns:
         if c in columns:
-            out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         elif c == stamp:
-            out.append(F.when(F.col("_hit"), value).otherwise(F.col(c)).alias(c))
+            out.append(F.when(hit, value).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
+    if flag is not None:
+        return joined.select(*out, (hit & wide).alias(flag))
+    if widths and joined.where(hit & wide).limit(1).count():
+        raise ValueError("an update sets a value wider than its declared width")
     return joined.select(*out)

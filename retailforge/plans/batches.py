@@ -204,7 +204,9 @@ def append_batches(
 
     Returns the appended rows with their line identity (id_lote, linha).
     """
-    accepted, rejected = accepted_lines(lines)
+    # Checked once and kept in the shared checkpoint folder: the split, the keys and
+    # the writes all read these rows, and a lost executor does not recompute them.
+    accepted, rejected = accepted_lines(lines.checkpoint(eager=True))
     rejected.select(*LINE, "violacoes").write.mode("append").parquet(quarantine_path)
     keyed = assign_identity(accepted, spec.key, LINE, existing=existing)
     rows = keyed.select(*LINE, spec.key, *values, stamp_literal(now).alias(spec.audit_column)).checkpoint(eager=True)

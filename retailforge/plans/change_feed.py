@@ -8,8 +8,9 @@ feed to one row per change.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audit import update_with_touch
@@ -182,20 +183,39 @@ GROUP BY 1, 2, 3
 
 # --- applying the feed --------------------------------------------------------------------
 
-def apply_changes(pedidos: DataFrame, feed: DataFrame, now: str | dt.datetime = APPLY_NOW) -> DataFrame:
+def apply_changes(pedidos: DataFrame, feed: DataFrame, now: str | dt.datetime = APPLY_NOW,
+                  flag: str | None = None) -> DataFrame:
     """pedidos with each changed order set to its last change and restamped."""
     last = latest_changes(distinct_changes(feed.drop("recebido_em"))).select("id_pedido", "status", "valor_total")
     return update_with_touch(
-        pedidos, last, "id_pedido", ["status", "valor_total"], now=now, widths={"status": ORDERS.widths["status"]}
+        pedidos, last, "id_pedido", ["status", "valor_total"], now=now,
+        widths={"status": ORDERS.widths["status"]}, unique_changes=True, flag=flag,
     )
 
 
+def write_applied(updated: DataFrame, work_root: str, flag: str = "_largo") -> DataFrame:
+    """Write the updated table in one pass under ``work_root``, counting width violations as it goes.
+
+    The table goes to a new folder this call creates; when any change breaks
+    the status width the update is rejected: that folder is removed again and
+    an error is raised.
+    """
+    path = f"{work_root.rstrip('/')}/pedidos-{uuid.uuid4().hex}"
+    observation = Observation("largura")
+    updated.observe(observation, F.count(F.when(F.col(flag), 1)).alias("largos")).drop(flag).write.parquet(path)
+    if observation.get["largos"]:
+        spark = updated.sparkSession
+        jvm = spark.sparkContext._jvm
+        written = jvm.org.apache.hadoop.fs.Path(path)
+        written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
+        raise ValueError(f"{observation.get['largos']} changes set status wider than {ORDERS.widths['status']}; update rejected")
+    return updated.sparkSession.read.parquet(path)
+
+
 def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed and write the updated table to a new location, then read it back."""
-    updated = apply_changes(read_table(spark, data_dir, "pedidos"), _feed(spark, data_dir))
-    path = new_work_path(spark, "apply_order_changes")
-    updated.write.parquet(path)
-    return spark.read.parquet(path)
+    updated = apply_changes(read_table(spark, data_dir, "pedidos"), _feed(spark, data_dir), flag="_largo")
+    return write_applied(updated, new_work_path(spark, "apply_order_changes"))
 
 
 APPLY_ORDER_CHANGES_SQL = """

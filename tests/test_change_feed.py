@@ -44,3 +44,22 @@ def test_update_with_touch_rejects_two_changes_for_one_key(spark):
     changes = spark.createDataFrame([(1, "pago"), (1, "cancelado")], "id_pedido long, status string")
     with pytest.raises(ValueError):
         update_with_touch(target, changes, "id_pedido", ["status"], now="2025-08-05 00:00:00").collect()
+
+
+def test_wide_status_rejects_the_update(spark, tmp_path):
+    import datetime as dt
+    from retailforge.plans.change_feed import apply_changes, write_applied
+    pedidos = spark.createDataFrame(
+        [(1, None, None, None, None, "pago", dt.datetime(2025, 8, 4))],
+        "id_pedido long, id_cliente long, id_loja long, data_pedido date, valor_total decimal(10,2), status string, updated_at timestamp_ntz",
+    )
+    # A made-up change whose status is wider than 20 characters.
+    feed = spark.createDataFrame(
+        [(1, 1, "x" * 21, None, dt.datetime(2025, 8, 4, 1), dt.datetime(2025, 8, 4, 1))],
+        "id_alteracao long, id_pedido long, status string, valor_total decimal(10,2), alterado_em timestamp_ntz, recebido_em timestamp_ntz",
+    )
+    root = tmp_path / "out"
+    root.mkdir()
+    with pytest.raises(ValueError):
+        write_applied(apply_changes(pedidos, feed, flag="_largo"), str(root))
+    assert list(root.iterdir()) == []
