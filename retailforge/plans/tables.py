@@ -95,7 +95,7 @@ def merge_legacy(store: TableStore, legado: DataFrame, quarantine_path: str, now
     """
     clientes = store.read(CUSTOMERS, exclude_run=run_id)
     free, taken = split_legacy(legado, clientes, now)
-    taken.write.mode("overwrite").parquet(quarantine_path)
+    taken.write.mode("errorifexists").parquet(quarantine_path)
     store.write_run(free, CUSTOMERS, run_id)
     return store.read(CUSTOMERS)
 

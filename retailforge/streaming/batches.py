@@ -86,7 +86,7 @@ class BatchIngest:
         """Largest key of the target before the stream, computed once and kept."""
         if not path_exists(self.spark, self.base_top):
             top = max_key(self.store.read(self.spec), self.spec.key)
-            self.spark.createDataFrame([(top,)], "top long").coalesce(1).write.mode("overwrite").parquet(self.base_top)
+            self.spark.createDataFrame([(top,)], "top long").coalesce(1).write.mode("errorifexists").parquet(self.base_top)
         return int(self.spark.read.parquet(self.base_top).first()[0])
 
     # --- one micro-batch --------------------------------------------------------------------
