@@ -68,9 +68,10 @@ class ChangeStream:
     def latest(self) -> DataFrame:
         if not path_exists(self.spark, self.latest_path):
             return self.spark.createDataFrame([], LATEST_SCHEMA).drop("epoch")
-        rows = self.spark.read.schema(LATEST_SCHEMA).parquet(self.latest_path)
-        # The newest entry per order; ties cannot differ, as equal maxima are equal rows.
-        best = F.max(F.struct("alterado_em", "id_alteracao", "epoch", "status", "valor_total", "aplicado_em")).alias("b")
+        rows = self.spark.read.schema(LATEST_SCHEMA).parquet(self.latest_path).withColumn("_first", -F.col("epoch"))
+        # The newest change per order. An epoch that only saw older changes of an order
+        # emits the same change again; the earliest epoch holding it keeps its apply time.
+        best = F.max(F.struct("alterado_em", "id_alteracao", "_first", "status", "valor_total", "aplicado_em")).alias("b")
         return rows.groupBy("id_pedido").agg(best).select(
             "id_pedido", "b.alterado_em", "b.id_alteracao", "b.status", "b.valor_total", "b.aplicado_em"
         )

@@ -73,3 +73,23 @@ def test_registered_customer_stream(spark, sf001):
     want = append_customer_batches(spark, sf001)
     cols = ["nome", "email", "telefone", "data_cadastro"]
     assert _values(got, cols) == _values(want, cols)
+
+
+def test_late_older_change_keeps_apply_time(spark, tmp_path):
+    import datetime as dt
+    import time
+    # Made-up feed: order 1 changes at 10:00, then an older change (09:00) arrives late.
+    schema = "id_alteracao long, id_pedido long, status string, valor_total decimal(10,2), alterado_em timestamp_ntz, recebido_em timestamp_ntz"
+    landing = tmp_path / "landing"
+    first = spark.createDataFrame([(2, 1, "pago", None, dt.datetime(2025, 8, 4, 10), dt.datetime(2025, 8, 4, 10))], schema)
+    late = spark.createDataFrame([(3, 1, "cancelado", None, dt.datetime(2025, 8, 4, 9), dt.datetime(2025, 8, 4, 12))], schema)
+    first.coalesce(1).write.parquet(str(landing / "a"))
+    stream = ChangeStream(spark, str(tmp_path / "s"), first.schema)
+    stream.run(str(landing / "*"))
+    applied = stream.latest().first().aplicado_em
+    time.sleep(0.01)
+    late.coalesce(1).write.parquet(str(landing / "b"))
+    stream.run(str(landing / "*"))
+    row = stream.latest().first()
+    assert spark.read.parquet(stream.latest_path).count() == 2  # the late change was processed
+    assert row.status == "pago" and row.id_alteracao == 2 and row.aplicado_em == applied
