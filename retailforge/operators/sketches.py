@@ -24,22 +24,35 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def frequent_values(df: DataFrame, column: str, k: int) -> DataFrame:
-    """(value, estimate) for values that may be frequent; estimates never exceed the truth."""
+def frequent_values(df: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
+    """(value, estimate) for values that may be frequent, and N, the count of non-NULL values.
+
+    Estimates never exceed the truth and are at most N/(k+1) below it. The
+    column is scanned once: each task also reports how many values it saw, and
+    the per-task summaries (at most k+1 rows each) are checkpointed so that the
+    total and the merge both read them instead of the source.
+    """
     value_type = df.schema[column].dataType.simpleString()
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
             counts = batch[column].dropna().value_counts()
+            seen += int(counts.sum())
             summary = _prune(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"value": summary.index, "n": summary.values.astype("int64")})
+        out = pd.DataFrame({"value": summary.index, "n": summary.values.astype("int64"), "total": False})
+        yield pd.concat([out, pd.DataFrame({"value": [None], "n": [seen], "total": [True]})], ignore_index=True)
 
-    partial = df.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        summarize, f"value {value_type}, n long"
+    partial = (
+        df.select(column).where(F.col(column).isNotNull())
+        .mapInPandas(summarize, f"value {value_type}, n long, total boolean")
+        .checkpoint(eager=True)
     )
-    merged = partial.groupBy("value").agg(F.sum("n").alias("n"))
+    n_total = partial.where("total").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    merged = partial.where(~F.col("total")).groupBy("value").agg(F.sum("n").alias("n"))
     # The (k+1)-th largest merged counter: a top-k of a bounded table.
     top = merged.orderBy(F.col("n").desc()).limit(k + 1).collect()
     cut = top[k]["n"] if len(top) > k else 0
-    return merged.select("value", (F.col("n") - F.lit(cut)).alias("estimate")).where(F.col("estimate") > 0)
+    estimates = merged.select("value", (F.col("n") - F.lit(cut)).alias("estimate")).where(F.col("estimate") > 0)
+    return estimates, int(n_total)

@@ -26,9 +26,8 @@ def heavy_stores(pedidos: DataFrame, counters: int = HEAVY_COUNTERS, report_shar
     (its estimate is at most 0.05% low) and no store below 0.9% (estimates are
     never high).
     """
-    stores = pedidos.select("id_loja").where(F.col("id_loja").isNotNull())
-    n = stores.count()
-    return frequent_values(stores, "id_loja", counters).where(F.col("estimate") >= F.lit(report_share * n)).select(
+    estimates, n = frequent_values(pedidos, "id_loja", counters)
+    return estimates.where(F.col("estimate") >= F.lit(report_share * n)).select(
         F.col("value").alias("id_loja"), F.col("estimate").cast("double").alias("pedidos_aprox")
     )
 

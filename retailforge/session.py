@@ -16,11 +16,34 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Start-up settings: remove checkpoint files once their DataFrames are gone.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffles start with enough partitions for about ``partition_bytes`` each
+    (at least two waves of tasks) and adaptive execution coalesces small ones;
+    scans split files at the same size; a join partition well above the
+    advisory size counts as skewed and is split.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
 
 def build_session(master: str = "local[*]", app_name: str = "retailforge", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the library expects."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

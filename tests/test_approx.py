@@ -28,8 +28,9 @@ def test_heavy_hitters_small_summary(spark):
     rows = [(1,)] * 3000 + [(2,)] * 1500 + [(i,) for i in range(10, 4000)]
     df = spark.createDataFrame(rows, "v long").repartition(7)
     from retailforge.operators.sketches import frequent_values
-    est = {r.value: r.estimate for r in frequent_values(df, "v", 20).collect()}
-    n = len(rows)
+    estimates, n = frequent_values(df, "v", 20)
+    est = {r.value: r.estimate for r in estimates.collect()}
+    assert n == len(rows)
     assert 3000 - n / 21 <= est[1] <= 3000 and 1500 - n / 21 <= est[2] <= 1500
 
 
