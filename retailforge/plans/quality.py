@@ -95,13 +95,14 @@ VERIFY_RETAIL_INTEGRITY_SQL = _integrity_sql()
 # --- key ranges ---------------------------------------------------------------------------
 
 def key_ranges(tables: dict[str, DataFrame]) -> DataFrame:
+    # Rows per key first (partial on every task), then one row per table.
     parts = [
-        tables[s.name].agg(
+        tables[s.name].groupBy(F.col(s.key).alias("k")).agg(F.count(F.lit(1)).alias("n")).agg(
             F.lit(s.name).alias("tabela"),
-            F.count(F.lit(1)).alias("linhas"),
-            F.countDistinct(s.key).alias("chaves"),
-            F.min(s.key).cast("bigint").alias("menor_id"),
-            F.max(s.key).cast("bigint").alias("maior_id"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("linhas"),
+            F.count("k").alias("chaves"),
+            F.min("k").cast("bigint").alias("menor_id"),
+            F.max("k").cast("bigint").alias("maior_id"),
         )
         for s in (STORES, CUSTOMERS, ORDERS)
     ]
@@ -143,9 +144,11 @@ def shared_emails(clientes: DataFrame) -> DataFrame:
     keyed = clientes.select(normalize_email("email").alias("email_normalizado"), "id_cliente").where(
         F.col("email_normalizado").isNotNull() & F.col("id_cliente").isNotNull()
     )
+    # Distinct (email, customer) pairs first: the grouping by email then needs no distinct aggregate.
     return (
-        keyed.groupBy("email_normalizado")
-        .agg(F.countDistinct("id_cliente").alias("clientes"), F.array_sort(F.collect_set("id_cliente")).alias("ids"))
+        keyed.distinct()
+        .groupBy("email_normalizado")
+        .agg(F.count(F.lit(1)).alias("clientes"), F.array_sort(F.collect_list("id_cliente")).alias("ids"))
         .where(F.col("clientes") > 1)
     )
 

@@ -301,10 +301,14 @@ FROM d
 # --- monthly active customers -------------------------------------------------------------
 
 def active_customers_by_month(pedidos: DataFrame) -> DataFrame:
-    return (
+    # Two phases instead of a distinct aggregate: (month, customer) pairs first, then months.
+    pairs = (
         pedidos.where(F.col("data_pedido").isNotNull())
-        .groupBy(F.trunc("data_pedido", "month").alias("mes"))
-        .agg(F.count(F.lit(1)).alias("pedidos"), F.countDistinct("id_cliente").alias("clientes_ativos"))
+        .groupBy(F.trunc("data_pedido", "month").alias("mes"), "id_cliente")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return pairs.groupBy("mes").agg(
+        F.sum("n").cast("bigint").alias("pedidos"), F.count("id_cliente").alias("clientes_ativos")
     )
 
 
