@@ -10,36 +10,50 @@ partition count) is broadcast to turn local positions into global ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PID = "_rf_pid"
 _MID = "_rf_mid"
 
 
-def dense_index(df: DataFrame, order_by: list[str | Column], index_col: str = "_idx", start: int = 0) -> DataFrame:
-    """Add ``index_col`` = start + position of the row in ``order_by`` order.
-
-    Rows equal in ``order_by`` take consecutive positions in an unspecified order.
-    The sorted rows are checkpointed to the shared checkpoint folder so that the
-    per-partition counts and the numbered rows come from the same materialised
-    partitions, even if a task is retried.
-    """
+def dense_index_counted(df: DataFrame, order_by: list[str | Column], index_col: str = "_idx",
+                        start: int = 0) -> tuple[DataFrame, int]:
+    """``dense_index`` that also returns the number of rows."""
     staged = (
         df.orderBy(*order_by)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    per_partition = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"), F.min(_MID).alias("_base"))
-    # One row per partition: an unpartitioned window here touches only that many rows.
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_partition.select(_PID, "_base", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        staged.join(F.broadcast(offsets), _PID)
+    # One row per partition reaches the driver: the offsets table is bounded by the partition count.
+    counts = sorted(
+        (r[_PID], r["_n"], r["_base"])
+        for r in staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"), F.min(_MID).alias("_base")).collect()
+    )
+    offsets, total = [], 0
+    for pid, n, base in counts:
+        offsets.append((pid, base, total))
+        total += n
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets, f"{_PID} int, _base long, _offset long")
+    indexed = (
+        staged.join(F.broadcast(table), _PID)
         .withColumn(index_col, (F.lit(start) + F.col("_offset") + F.col(_MID) - F.col("_base")).cast("bigint"))
         .drop(_PID, _MID, "_base", "_offset")
     )
+    return indexed, total
+
+
+def dense_index(df: DataFrame, order_by: list[str | Column], index_col: str = "_idx", start: int = 0) -> DataFrame:
+    """Add ``index_col`` = start + position of the row in ``order_by`` order.
+
+    Rows equal in ``order_by`` take consecutive positions in an unspecified order.
+    The sorted rows are checkpointed to the shared checkpoint folder so that the
+    per-partition counts and the numbered rows come from the same materialised
+    partitions, even if a task is retried.
+    """
+    return dense_index_counted(df, order_by, index_col, start)[0]
 
 
 def max_key(df: DataFrame, key: str) -> int:
@@ -69,8 +83,7 @@ def sample_foreign_key(child: DataFrame, parent_keys: DataFrame, key: str, draw:
     """
     out_col = out_col or key
     parents = parent_keys.select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    ranked = dense_index(parents, ["_pk"], "_rank")
-    n = ranked.count()
+    ranked, n = dense_index_counted(parents, ["_pk"], "_rank")
     if n == 0:
         raise ValueError(f"cannot draw {out_col}: the parent table has no keys")
     base = child.drop(out_col) if out_col in child.columns else child
