@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,7 +106,14 @@ def _load_table(store: TableStore, spec: TableSpec, params: LoadParams, reservat
     first, n = reservation[spec.name]
     rows = build(first, n)
     _reject_if_invalid(rows, spec, store)
-    store.write_run(rows, spec, params.run_id)
+    # Rows and key range are observed during the write itself and must match the reservation.
+    seen = Observation(f"carga_{spec.name}")
+    observed = rows.observe(seen, F.count(F.lit(1)).alias("linhas"), F.min(spec.key).alias("menor"),
+                            F.max(spec.key).alias("maior"))
+    store.write_run(observed, spec, params.run_id)
+    got = seen.get
+    if n and (got["linhas"], got["menor"], got["maior"]) != (n, first, first + n - 1):
+        raise RuntimeError(f"{spec.name}: wrote {got}, reserved {n} keys from {first}")
 
 
 def load_stores(store: TableStore, params: LoadParams, reservation) -> None:
