@@ -39,3 +39,9 @@ def test_filter_reaches_the_scan(spark, sf0001):
 def test_aggregation_is_partial_before_the_shuffle(spark, sf0001):
     plan = _plan(reports.revenue_by_store_status(spark, sf0001))
     assert plan.index("Exchange hashpartitioning") < plan.index("partial_count")
+
+
+def test_command_line_lists_jobs():
+    from retailforge.__main__ import jobs
+    names = set(jobs())
+    assert {"revenue_by_store_status", "daily_retail_load", "apply_order_changes", "stream_order_batches"} <= names
