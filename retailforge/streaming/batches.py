@@ -56,6 +56,10 @@ class BatchIngest:
     def closed(self) -> str:
         return f"{self.root}/closed"
 
+    @property
+    def late(self) -> str:
+        return f"{self.root}/late"
+
     @property
     def seen(self) -> str:
         return f"{self.root}/seen"
@@ -99,11 +103,12 @@ class BatchIngest:
         """
         base_top = self._base_top()
         mark = F.lit(epoch).cast("long").alias("epoch")
+        closed_before = self._read(self.closed, self._CLOSED).where(F.col("epoch") < epoch)
         if rows is not None:
             _overwrite_partitions(rows.select("*", mark), self.staging, ["id_lote", "epoch"])
             _overwrite_partitions(rows.select("id_lote").distinct().select("id_lote", mark), self.seen, ["epoch"])
+            self._record_late_lines(rows, closed_before, mark)
         seen = self._read(self.seen, self._SEEN).where(F.col("epoch") <= epoch).select("id_lote").distinct()
-        closed_before = self._read(self.closed, self._CLOSED).where(F.col("epoch") < epoch)
         open_batches = seen.join(closed_before.select("id_lote"), "id_lote", "left_anti")
         if not drain:
             newest = seen.agg(F.max("id_lote")).first()[0]
@@ -131,6 +136,31 @@ class BatchIngest:
         ledger = self.spark.createDataFrame([(b, int(ceiling), epoch) for b in closing], self._CLOSED)
         _overwrite_partitions(ledger, self.closed, ["epoch"])
 
+    def _record_late_lines(self, rows: DataFrame, closed_before: DataFrame, mark) -> None:
+        """Keep lines that reach an already closed batch and were not part of it.
+
+        Redelivered copies of processed lines are expected and ignored; a line
+        never seen before cannot join its batch any more (the batch was written
+        whole), so it goes to the ``late`` table instead of being lost.
+        """
+        closed_ids = closed_before.select("id_lote").distinct()
+        touched = rows.join(closed_ids, "id_lote", "left_semi")
+        if touched.limit(1).count() == 0:
+            return
+        line_schema = T.StructType([T.StructField("id_lote", T.LongType()), T.StructField("linha", T.IntegerType()),
+                                    T.StructField("epoch", T.LongType())])
+        known = (
+            self._read(self.appended, line_schema).select(*LINE)
+            .unionByName(self._read(self.quarantine, line_schema).select(*LINE))
+            .join(touched.select("id_lote").distinct(), "id_lote", "left_semi")
+        )
+        late = touched.join(known, LINE, "left_anti")
+        _overwrite_partitions(late.select("*", mark), self.late, ["epoch"])
+
+    def late_lines(self) -> DataFrame:
+        schema = T.StructType(self.raw_schema.fields + [T.StructField("epoch", T.LongType())])
+        return self._read(self.late, schema)
+
     # --- running the stream -----------------------------------------------------------------
     def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
         """Consume every file available now, then close the batches still open."""

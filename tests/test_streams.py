@@ -93,3 +93,24 @@ def test_late_older_change_keeps_apply_time(spark, tmp_path):
     row = stream.latest().first()
     assert spark.read.parquet(stream.latest_path).count() == 2  # the late change was processed
     assert row.status == "pago" and row.id_alteracao == 2 and row.aplicado_em == applied
+
+
+def test_new_line_for_closed_batch_is_kept_as_late(spark, tmp_path, sf0001):
+    import datetime as dt
+    from retailforge.spec import CUSTOMERS
+    schema = spark.read.parquet(f"{sf0001}/clientes_novos.parquet").schema
+    t = dt.datetime(2025, 8, 5, 2)
+    # Made-up customer lines: batch 1 is closed when batch 2 starts; then a new line of batch 1
+    # and a copy of an old one arrive.
+    first = [(1, 1, "Ana", "a@example.com", None, None, t), (1, 2, "Bia", "b@example.com", None, None, t),
+             (2, 1, "Caio", "c@example.com", None, None, t)]
+    second = [(1, 3, "Davi", "d@example.com", None, None, t), (1, 2, "Bia", "b@example.com", None, None, t)]
+    landing = tmp_path / "landing"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(landing / "a"))
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(landing / "b"))
+    root = str(tmp_path / "ingest")
+    ingest = S.customer_ingest(spark, TableStore(spark, f"{root}/db", base_dir=sf0001), root, schema)
+    ingest.run(str(landing / "*"))
+    appended = sorted((r.id_lote, r.linha) for r in ingest.result().collect())
+    assert appended == [(1, 1), (1, 2), (2, 1)]
+    assert [(r.id_lote, r.linha) for r in ingest.late_lines().collect()] == [(1, 3)]
