@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ..functions.text import too_long
 from ..operators.constraints import check_foreign_key
 from ..session import new_work_path
-from ..sources.tables import TableStore, ensure_table, path_exists
+from ..sources.tables import TableStore, ensure_stamp, ensure_table, path_exists
 from ..spec import CUSTOMERS, ORDERS, RETAIL_TABLES, STORES, TableSpec
 from .generate import generate_customer_rows, generate_order_rows, generate_store_rows
 
@@ -145,14 +145,18 @@ def run_report(store: TableStore, params: LoadParams) -> DataFrame:
     return read_reservation(store, params.run_id).select(*REPORT_COLUMNS)
 
 
-def ensure_schema(store: TableStore) -> None:
+def ensure_schema(store: TableStore, now: dt.datetime | None = None) -> None:
+    """Create absent tables (parents first); with ``now``, stamp base tables that lack updated_at."""
     for spec in RETAIL_TABLES:
         ensure_table(store, spec)
+    if now is not None:
+        for spec in RETAIL_TABLES:
+            ensure_stamp(store, spec, now)
 
 
 def daily_load(store: TableStore, params: LoadParams) -> DataFrame:
     """One complete run, or the rest of a stopped one; returns the run's report."""
-    ensure_schema(store)
+    ensure_schema(store, params.now)
     reservation = reserve_keys(store, params)
     load_stores(store, params, reservation)
     load_customers(store, params, reservation)
@@ -162,7 +166,7 @@ def daily_load(store: TableStore, params: LoadParams) -> DataFrame:
 
 def concurrent_loads(store: TableStore, runs: list[LoadParams], workers: int = 4) -> DataFrame:
     """Several runs at once: reserve in turn, write parents in parallel, then orders in parallel."""
-    ensure_schema(store)
+    ensure_schema(store, min(p.now for p in runs))
     reservations = {p.run_id: reserve_keys(store, p) for p in runs}
     with ThreadPoolExecutor(max_workers=workers) as pool:
         list(pool.map(lambda p: (load_stores(store, p, reservations[p.run_id]),

@@ -4,7 +4,6 @@ conform widths and extract rows changed since a watermark."""
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from ..functions.timeutil import millis_floor, stamp_literal
 from ..operators.constraints import violations
 from ..session import new_work_path
 from ..sources.parquet import read_table, table_path
-from ..sources.tables import TableStore, ensure_column, ensure_table, register_table, timestamp_ntz_literal
+from ..sources.tables import TableStore, catalog_name, ensure_column, ensure_table, register_table, timestamp_ntz_literal
 from ..spec import CUSTOMERS, LONG_RULE, ORDERS, RETAIL_TABLES, STORES
 
 MIGRATION_NOW = dt.datetime(2025, 8, 4, 0, 0, 0, 123000)
@@ -46,11 +45,6 @@ ENSURE_RETAIL_TABLES_SQL = "\nUNION ALL\n".join(
 
 # --- backfill the stamp column --------------------------------------------------------------
 
-def catalog_name(name: str, location: str) -> str:
-    """A catalog name for a table at ``location``, unique per location."""
-    return f"{name}_{hashlib.md5(location.encode()).hexdigest()[:10]}"
-
-
 def backfill_stamp(spark: SparkSession, table: str, now: dt.datetime = MIGRATION_NOW) -> DataFrame:
     """Give a catalog table the updated_at column if it lacks it.
 

@@ -11,6 +11,7 @@ whose rows count as the table's older rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir.rstrip("/") if base_dir else None
+        # Base tables read through the session catalog (after a column backfill).
+        self.base_catalog: dict[str, str] = {}
 
     # --- locations -------------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -62,7 +65,9 @@ class TableStore:
     def read(self, spec: TableSpec, exclude_run: str | None = None) -> DataFrame:
         """All rows of the table; ``exclude_run`` leaves out one run's partition."""
         parts = []
-        if self._has_base(spec.name):
+        if spec.name in self.base_catalog:
+            parts.append(self.spark.table(self.base_catalog[spec.name]))
+        elif self._has_base(spec.name):
             parts.append(self.spark.read.parquet(self.base_path(spec.name)))
         if self._has_own(spec.name):
             # The declared schema is given, so an empty table needs no data file to infer from.
@@ -168,3 +173,30 @@ def append_rows(store: TableStore, df: DataFrame, spec: TableSpec, run_id: str,
             raise ValueError(f"{spec.name}: batch rejected, {fk.column} points at no {fk.parent} row; nothing written")
     store.write_run(rows, spec, run_id)
     return rows.count()
+
+
+def catalog_name(name: str, location: str) -> str:
+    """A catalog name for a table at ``location``, unique per location."""
+    return f"{name}_{hashlib.md5(location.encode()).hexdigest()[:10]}"
+
+
+def ensure_stamp(store: TableStore, spec: TableSpec, now: dt.datetime) -> bool:
+    """Give a base table that lacks the audit column the column, stamped ``now`` for its rows.
+
+    Only catalog metadata changes (a column default); later reads of the store
+    see the stamp. Returns whether the column was added.
+    """
+    base = store.base_path(spec.name)
+    if base is None or not path_exists(store.spark, base):
+        return False
+    if spec.audit_column in store.spark.read.parquet(base).columns:
+        return False
+    table = catalog_name(spec.name, base)
+    register_table(store.spark, table, base)
+    added = ensure_column(
+        store.spark, table, spec.audit_column, "TIMESTAMP_NTZ",
+        timestamp_ntz_literal(now.replace(microsecond=now.microsecond - now.microsecond % 1000)),
+        insert_default="CAST(date_trunc('MILLISECOND', localtimestamp()) AS TIMESTAMP_NTZ)",
+    )
+    store.base_catalog[spec.name] = table
+    return added

@@ -81,3 +81,24 @@ def test_concurrent_runs_keep_keys_unique(spark, tmp_path, sf0001):
 def test_registered_load_matches_report_sql(spark, sf001):
     from .oracle import assert_same, duck
     assert_same(L.daily_retail_load(spark, sf001), duck(sf001), L.DAILY_RETAIL_LOAD_SQL)
+
+
+def test_legacy_base_table_gets_stamped(spark, tmp_path, sf0001):
+    # A made-up legacy snapshot: stores without updated_at, customers and orders as given.
+    base = tmp_path / "base"
+    base.mkdir()
+    legacy = spark.createDataFrame([(1, "Loja A", "Vila", "SP"), (2, "Loja B", None, "rj")],
+                                   "id_loja long, nome_loja string, cidade string, estado string")
+    legacy.coalesce(1).write.parquet(str(base / "lojas.parquet"))
+    for name in ("clientes", "pedidos"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "pedidos":
+            rows = rows.where("id_loja IS NULL OR id_loja <= 2")
+        rows.coalesce(1).write.parquet(str(base / f"{name}.parquet"))
+    store = TableStore(spark, str(tmp_path / "db"), base_dir=str(base))
+    params = L.LoadParams(now=dt.datetime(2025, 8, 5, 0, 0, 0, 456789))
+    report = {r.tabela: r for r in L.daily_load(store, params).collect()}
+    lojas = store.read(STORES)
+    assert lojas.count() == 4 and report["lojas"].menor_id == 3
+    stamps = {r.updated_at for r in lojas.collect()}
+    assert stamps == {dt.datetime(2025, 8, 5, 0, 0, 0, 456000)}
