@@ -16,7 +16,7 @@ from ..operators.constraints import violations
 from ..session import new_work_path
 from ..sources.parquet import read_table, table_path
 from ..sources.tables import TableStore, catalog_name, ensure_column, ensure_table, register_table, timestamp_ntz_literal
-from ..spec import CUSTOMERS, LONG_RULE, ORDERS, RETAIL_TABLES, STORES
+from ..spec import CUSTOMERS, LONG_RULE, RETAIL_TABLES, STORES
 
 MIGRATION_NOW = dt.datetime(2025, 8, 4, 0, 0, 0, 123000)
 CHANGED_SINCE = dt.datetime(2025, 8, 1, 0, 0, 0)

@@ -1,5 +1,4 @@
 import re
-import unicodedata
 
 import pytest
 
@@ -100,7 +99,6 @@ def test_duplicate_clusters_match_union_find(spark, data_root, folder):
 
 def test_status_key_strips_every_unicode_space(spark):
     # Every character Python treats as white space is removed around a status.
-    from pyspark.sql import functions as F
     from retailforge.functions.text import status_key
     spaces = [chr(c) for c in range(0x110000) if chr(c).isspace()]
     df = spark.createDataFrame([(f"{ch}Pago{ch}",) for ch in spaces], "status string")

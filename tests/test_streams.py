@@ -1,7 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from retailforge.plans import streams as S
@@ -97,7 +96,6 @@ def test_late_older_change_keeps_apply_time(spark, tmp_path):
 
 def test_new_line_for_closed_batch_is_kept_as_late(spark, tmp_path, sf0001):
     import datetime as dt
-    from retailforge.spec import CUSTOMERS
     schema = spark.read.parquet(f"{sf0001}/clientes_novos.parquet").schema
     t = dt.datetime(2025, 8, 5, 2)
     # Made-up customer lines: batch 1 is closed when batch 2 starts; then a new line of batch 1

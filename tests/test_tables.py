@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from retailforge.plans import tables as T
 from retailforge.sources.tables import TableStore, ensure_table
