@@ -24,6 +24,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     # Both directions, without repeats; self-loops carry no information.
     both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    # Labels only ever decrease, so a round changed nothing exactly when their sum did not drop.
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
     for _ in range(max_rounds):
         # Smallest label among a node and its neighbours.
@@ -43,10 +45,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .select(F.col("h.node").alias("node"), F.least(F.col("h.label"), F.coalesce(F.col("j.label"), F.col("h.label"))).alias("label"))
             .checkpoint(eager=True)
         )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
+        new_total = jumped.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         labels = jumped
-        if changed == 0:
+        if new_total == total:
             return labels.withColumnRenamed("label", "component")
+        total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
