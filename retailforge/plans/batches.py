@@ -4,7 +4,9 @@ A line is one distinct (id_lote, linha): redeliveries are identical copies.
 One aggregation per batch file both removes the copies and counts deliveries,
 so the raw rows are shuffled once. A batch is accepted only when none of its
 lines breaks a rule; accepted lines are keyed, stamped and appended in one
-write job, whose commit makes all of them visible at once or none.
+write job, as the run's own partition of the table store: the commit makes all
+of them visible at once or none, and the table then holds its old rows plus
+exactly these.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from ..operators.constraints import amount_rule, violations, with_parent_flag
 from ..operators.keys import assign_identity
 from ..session import new_work_path
 from ..sources.parquet import read_table
+from ..sources.tables import TableStore
 from ..spec import CUSTOMERS, LONG_RULE, ORDERS
 
 LOAD_NOW = dt.datetime(2025, 8, 5, 0, 0, 0, 456000)
@@ -194,32 +197,35 @@ def accepted_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def append_batches(
     lines: DataFrame,
     spec,
-    existing: DataFrame,
-    table_path: str,
+    store: TableStore,
+    run_id: str,
     quarantine_path: str,
     now: dt.datetime,
     values: list[str],
 ) -> DataFrame:
-    """Key and stamp accepted lines, append them to ``table_path``, quarantine the rest.
+    """Key and stamp accepted lines, append them to the store as run ``run_id``, quarantine the rest.
 
-    Returns the appended rows with their line identity (id_lote, linha).
+    Keys continue the largest key outside this run, so running the same run
+    again replaces its partition with the same rows. Returns the appended rows
+    with their line identity (id_lote, linha).
     """
     # Checked once and kept in the shared checkpoint folder: the split, the keys and
     # the writes all read these rows, and a lost executor does not recompute them.
     accepted, rejected = accepted_lines(lines.checkpoint(eager=True))
     rejected.select(*LINE, "violacoes").write.mode("append").parquet(quarantine_path)
-    keyed = assign_identity(accepted, spec.key, LINE, existing=existing)
+    keyed = assign_identity(accepted, spec.key, LINE, existing=store.read(spec, exclude_run=run_id))
     rows = keyed.select(*LINE, spec.key, *values, stamp_literal(now).alias(spec.audit_column)).checkpoint(eager=True)
-    rows.select(*spec.columns).write.mode("append").parquet(table_path)
+    store.write_run(rows, spec, run_id)
     return rows
 
 
 def append_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted order batches to a new pedidos increment under the shared folder."""
     lines = _order_lines(spark, data_dir).withColumn("valor_total", F.col("_valor")).drop("_valor")
-    base = new_work_path(spark, "append_order_batches")
+    root = new_work_path(spark, "append_order_batches")
+    store = TableStore(spark, f"{root}/db", base_dir=data_dir)
     rows = append_batches(
-        lines, ORDERS, read_table(spark, data_dir, "pedidos"), f"{base}/pedidos", f"{base}/quarentena", LOAD_NOW,
+        lines, ORDERS, store, "lotes", f"{root}/quarentena", LOAD_NOW,
         ["id_cliente", "id_loja", "data_pedido", "valor_total", "status"],
     )
     return rows.select(*ORDERS.columns)
@@ -288,10 +294,11 @@ CONFORM_CUSTOMER_BATCH_SQL = f"SELECT id_lote, linha, {_customer_violations_sql(
 
 def append_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted customer batches to a new clientes increment under the shared folder."""
-    base = new_work_path(spark, "append_customer_batches")
+    root = new_work_path(spark, "append_customer_batches")
+    store = TableStore(spark, f"{root}/db", base_dir=data_dir)
     rows = append_batches(
-        _customer_lines(spark, data_dir), CUSTOMERS, read_table(spark, data_dir, "clientes"),
-        f"{base}/clientes", f"{base}/quarentena", LOAD_NOW, CUSTOMER_LINE_VALUES,
+        _customer_lines(spark, data_dir), CUSTOMERS, store, "lotes", f"{root}/quarentena", LOAD_NOW,
+        CUSTOMER_LINE_VALUES,
     )
     return rows.select(*CUSTOMERS.columns)
 

@@ -51,3 +51,19 @@ def test_cents_rounding_matches_decimal(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(cents_half_up("v")).collect()]
     assert got == [_half_up(v) for v in values]
+
+
+def test_append_leaves_old_rows_plus_appended(spark, sf001, tmp_path):
+    from retailforge.plans.batches import LOAD_NOW, _order_lines, append_batches
+    from retailforge.sources.tables import TableStore
+    from retailforge.spec import ORDERS
+    from pyspark.sql import functions as F
+    store = TableStore(spark, str(tmp_path / "db"), base_dir=sf001)
+    lines = _order_lines(spark, sf001).withColumn("valor_total", F.col("_valor")).drop("_valor")
+    values = ["id_cliente", "id_loja", "data_pedido", "valor_total", "status"]
+    rows = append_batches(lines, ORDERS, store, "lotes", str(tmp_path / "q"), LOAD_NOW, values)
+    before = spark.read.parquet(f"{sf001}/pedidos.parquet").count()
+    assert store.read(ORDERS).count() == before + rows.count()
+    # The same run again replaces its own rows: nothing is added twice.
+    append_batches(lines, ORDERS, store, "lotes", str(tmp_path / "q2"), LOAD_NOW, values)
+    assert store.read(ORDERS).count() == before + rows.count()
