@@ -162,22 +162,26 @@ class BatchIngest:
         return self._read(self.late, schema)
 
     # --- running the stream -----------------------------------------------------------------
-    def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
-        """Consume every file available now, then close the batches still open."""
+    def _writer(self, source_path: str, max_files_per_trigger: int):
         stream = (
             self.spark.readStream.schema(self.raw_schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_path)
         )
-        query = (
-            stream.writeStream.foreachBatch(lambda df, epoch: self.process(df, epoch))
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
+        return stream.writeStream.foreachBatch(lambda df, epoch: self.process(df, epoch)).option(
+            "checkpointLocation", self.checkpoint
         )
+
+    def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
+        """Consume every file available now, then close the batches still open."""
+        query = self._writer(source_path, max_files_per_trigger).trigger(availableNow=True).start()
         query.awaitTermination()
         self.drain()
 
+    def start(self, source_path: str, every: str = "1 minute", max_files_per_trigger: int = 10):
+        """Keep ingesting as files land; returns the running query (stop it, then ``drain`` at end of input)."""
+        return self._writer(source_path, max_files_per_trigger).trigger(processingTime=every).start()
+
     def drain(self) -> None:
         """Close every open batch (end of input); safe to call again."""
         last = self._read(self.seen, self._SEEN).agg(F.max("epoch")).first()[0]

@@ -51,19 +51,24 @@ class ChangeStream:
         )
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.latest_path)
 
-    def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
+    def _writer(self, source_path: str, max_files_per_trigger: int):
         feed = self.spark.readStream.schema(self.feed_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
         newest = feed.groupBy("id_pedido").agg(
             F.max(F.struct("alterado_em", "id_alteracao", "status", "valor_total")).alias("last")
         )
-        query = (
+        return (
             newest.writeStream.outputMode("update")
             .foreachBatch(lambda df, epoch: self._write_epoch(df, epoch))
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+
+    def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
+        """Apply every change file available now."""
+        self._writer(source_path, max_files_per_trigger).trigger(availableNow=True).start().awaitTermination()
+
+    def start(self, source_path: str, every: str = "1 minute", max_files_per_trigger: int = 10):
+        """Keep applying changes as files land; returns the running query."""
+        return self._writer(source_path, max_files_per_trigger).trigger(processingTime=every).start()
 
     def latest(self) -> DataFrame:
         if not path_exists(self.spark, self.latest_path):

@@ -112,3 +112,19 @@ def test_new_line_for_closed_batch_is_kept_as_late(spark, tmp_path, sf0001):
     appended = sorted((r.id_lote, r.linha) for r in ingest.result().collect())
     assert appended == [(1, 1), (1, 2), (2, 1)]
     assert [(r.id_lote, r.linha) for r in ingest.late_lines().collect()] == [(1, 3)]
+
+
+def test_continuous_change_stream(spark, sf001, tmp_path):
+    landing = str(tmp_path / "landing")
+    _split(f"{sf001}/alteracoes_pedidos.parquet", landing, 3)
+    schema = spark.read.parquet(f"{sf001}/alteracoes_pedidos.parquet").schema
+    stream = ChangeStream(spark, str(tmp_path / "s"), schema)
+    query = stream.start(landing, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = stream.current(spark.read.parquet(f"{sf001}/pedidos.parquet"))
+    want = apply_order_changes(spark, sf001)
+    cols = ["id_pedido", "status", "valor_total"]
+    assert _values(got, cols) == _values(want, cols)
