@@ -33,6 +33,7 @@ def heavy_stores(pedidos: DataFrame, counters: int = HEAVY_COUNTERS, report_shar
 
 
 def approx_heavy_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores taking at least 1% of the orders, with estimated counts, from bounded-memory summaries."""
     return heavy_stores(read_table(spark, data_dir, "pedidos"))
 
 
@@ -48,6 +49,7 @@ def distinct_customers_per_store(pedidos: DataFrame, rsd: float = DISTINCT_RSD)
 
 
 def approx_distinct_customers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: exact order count and HyperLogLog estimate of distinct customers."""
     return distinct_customers_per_store(read_table(spark, data_dir, "pedidos"))
 
 
@@ -62,4 +64,5 @@ def amount_quantiles(pedidos: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status key: amount count and approximate median, 90th and 99th percentiles."""
     return amount_quantiles(read_table(spark, data_dir, "pedidos"))

@@ -85,6 +85,7 @@ def batch_report(lines: DataFrame) -> DataFrame:
 
 
 def order_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incoming order batch: rows delivered, distinct lines, violating lines, accepted."""
     return batch_report(_order_lines(spark, data_dir))
 
 
@@ -111,6 +112,7 @@ GROUP BY b.id_lote, b.linhas_recebidas
 
 
 def quarantine_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming order lines that break a write rule, with the sorted rule names."""
     return _order_lines(spark, data_dir).where(F.size("violacoes") > 0).select(*LINE, "violacoes")
 
 
@@ -127,6 +129,7 @@ def order_foreign_key_orphans(lines: DataFrame, clientes: DataFrame, lojas: Data
 
 
 def check_order_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming order lines whose customer or store reference has no parent, one row per column."""
     lines = read_table(spark, data_dir, "pedidos_novos").select(*LINE, "id_cliente", "id_loja").distinct()
     return order_foreign_key_orphans(lines, read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "lojas"))
 
@@ -149,6 +152,7 @@ def conform_orders(raw: DataFrame) -> DataFrame:
 
 
 def conform_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incoming order row with its rounded amount and its type and width violations."""
     return conform_orders(read_table(spark, data_dir, "pedidos_novos"))
 
 
@@ -168,6 +172,7 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
 
 
 def repeated_batch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming order lines delivered more than once, with the number of deliveries."""
     return repeated_lines(read_table(spark, data_dir, "pedidos_novos"))
 
 
@@ -252,6 +257,7 @@ def _customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incoming customer batch: rows delivered, distinct lines, violating lines, accepted."""
     return batch_report(_customer_lines(spark, data_dir))
 
 
@@ -279,6 +285,7 @@ GROUP BY b.id_lote, b.linhas_recebidas
 
 
 def quarantine_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming customer lines wider than the stored widths, with the sorted rule names."""
     return _customer_lines(spark, data_dir).where(F.size("violacoes") > 0).select(*LINE, "violacoes")
 
 
@@ -286,6 +293,7 @@ QUARANTINE_CUSTOMER_LINES_SQL = _CUSTOMER_LINES_SQL + "SELECT id_lote, linha, vi
 
 
 def conform_customer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incoming customer row with the width rules it breaks."""
     return read_table(spark, data_dir, "clientes_novos").select(*LINE, customer_width_violations().alias("violacoes"))
 
 
@@ -330,6 +338,7 @@ def known_customer_emails(lines: DataFrame, clientes: DataFrame) -> DataFrame:
 
 
 def incoming_customers_already_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming customer lines whose normalised email belongs to a stored customer."""
     lines = read_table(spark, data_dir, "clientes_novos").select(*LINE, "email").distinct()
     return known_customer_emails(lines, read_table(spark, data_dir, "clientes"))
 

@@ -29,6 +29,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- last change per order ------------------------------------------------------------------
 
 def latest_change_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order in the feed: its last change and how many distinct changes it had."""
     return latest_changes(distinct_changes(_feed(spark, data_dir).drop("recebido_em"))).select(
         "id_pedido", "id_alteracao", "status", "valor_total", "alterado_em", F.col("alteracoes").cast("bigint")
     )
@@ -53,6 +54,7 @@ def repeated_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def repeated_change_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes delivered more than once, with the number of deliveries."""
     return repeated_deliveries(_feed(spark, data_dir))
 
 
@@ -75,6 +77,7 @@ def late_arrivals(feed: DataFrame, limit: dt.timedelta = dt.timedelta(hours=1))
 
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that arrived more than an hour after they were made, with the delay in milliseconds."""
     return late_arrivals(_feed(spark, data_dir))
 
 
@@ -94,6 +97,7 @@ def changes_without_order(feed: DataFrame, pedidos: DataFrame) -> DataFrame:
 
 
 def changes_for_missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes naming an order the orders table does not hold."""
     return changes_without_order(_feed(spark, data_dir), read_table(spark, data_dir, "pedidos"))
 
 
@@ -122,6 +126,7 @@ def version_history(pedidos: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version history of every changed order: the stored row, then one version per change."""
     return version_history(read_table(spark, data_dir, "pedidos"), _feed(spark, data_dir))
 
 
@@ -154,6 +159,7 @@ def transitions(pedidos: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of (status before, status after) over consecutive versions of changed orders."""
     return transitions(read_table(spark, data_dir, "pedidos"), _feed(spark, data_dir))
 
 
@@ -167,6 +173,7 @@ GROUP BY 1, 2
 # --- out-of-order arrivals -------------------------------------------------------------------
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that arrived after a later-made change of the same order, with the first one that overtook them."""
     feed = _feed(spark, data_dir).select("id_alteracao", "id_pedido", "alterado_em")
     return overtaken_changes(distinct_changes(feed)).select(
         "id_alteracao", "id_pedido", "alterado_em", "ultrapassada_por"

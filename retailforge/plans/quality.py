@@ -64,6 +64,7 @@ def integrity_counts(tables: dict[str, DataFrame], specs: tuple[TableSpec, ...]
 
 
 def verify_retail_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each declared rule of the three stored tables, zeros included."""
     return integrity_counts(_stored(spark, data_dir))
 
 
@@ -110,6 +111,7 @@ def key_ranges(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct keys and key range of each stored table."""
     return key_ranges(_stored(spark, data_dir))
 
 
@@ -128,6 +130,7 @@ def stores_with_invalid_state(lojas: DataFrame) -> DataFrame:
 
 
 def invalid_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores whose state code is not a federative-unit code after trimming and upper-casing."""
     return stores_with_invalid_state(read_table(spark, data_dir, "lojas"))
 
 
@@ -154,6 +157,7 @@ def shared_emails(clientes: DataFrame) -> DataFrame:
 
 
 def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised emails held by several customers, with their sorted ids."""
     return shared_emails(read_table(spark, data_dir, "clientes"))
 
 
@@ -188,6 +192,7 @@ def duplicate_clusters(clientes: DataFrame) -> DataFrame:
 
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers linked by a shared email or phone, transitively, with their group and its size."""
     return duplicate_clusters(read_table(spark, data_dir, "clientes"))
 
 
@@ -198,6 +203,7 @@ def customers_without_orders(clientes: DataFrame, pedidos: DataFrame) -> DataFra
 
 
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers no order points at."""
     return customers_without_orders(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "pedidos"))
 
 
@@ -212,6 +218,7 @@ def stores_no_orders(lojas: DataFrame, pedidos: DataFrame) -> DataFrame:
 
 
 def stores_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores no order points at."""
     return stores_no_orders(read_table(spark, data_dir, "lojas"), read_table(spark, data_dir, "pedidos"))
 
 
@@ -230,6 +237,7 @@ def email_domains(clientes: DataFrame) -> DataFrame:
 
 
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per domain of their normalised email."""
     return email_domains(read_table(spark, data_dir, "clientes"))
 
 
@@ -247,6 +255,7 @@ def phones_normalized(clientes: DataFrame) -> DataFrame:
 
 
 def normalize_customer_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer phone with its comparable digit string."""
     return phones_normalized(read_table(spark, data_dir, "clientes"))
 
 
@@ -282,6 +291,7 @@ def gaps_in_keys(df: DataFrame, key: str, table: str) -> DataFrame:
 
 
 def key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of unused keys inside each stored table's key range."""
     tables = _stored(spark, data_dir)
     return reduce(DataFrame.unionByName, [gaps_in_keys(tables[s.name], s.key, s.name) for s in (STORES, CUSTOMERS, ORDERS)])
 
@@ -308,6 +318,7 @@ def key_collisions(legado: DataFrame, clientes: DataFrame, key: str = "id_client
 
 
 def check_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy customer keys that are NULL or occur more than once with the current keys."""
     return key_collisions(read_table(spark, data_dir, "clientes_legado"), read_table(spark, data_dir, "clientes"))
 
 
@@ -332,6 +343,7 @@ def stamp_months(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def stamp_age_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored table and month of their last insert or update."""
     return stamp_months(_stored(spark, data_dir))
 
 

@@ -40,6 +40,7 @@ def store_status_revenue(pedidos: DataFrame) -> DataFrame:
 
 
 def revenue_by_store_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amount per (store, status key)."""
     return store_status_revenue(read_table(spark, data_dir, "pedidos"))
 
 
@@ -66,6 +67,7 @@ def state_month_revenue(pedidos: DataFrame, lojas: DataFrame) -> DataFrame:
 
 
 def revenue_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders and revenue per store state and month of order."""
     return state_month_revenue(read_table(spark, data_dir, "pedidos"), read_table(spark, data_dir, "lojas"))
 
 
@@ -96,6 +98,7 @@ def order_totals_by_day(pedidos: DataFrame) -> DataFrame:
 
 
 def daily_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date: all orders, orders per status and paid revenue."""
     return order_totals_by_day(read_table(spark, data_dir, "pedidos"))
 
 
@@ -129,6 +132,7 @@ def top_stores(pedidos: DataFrame, lojas: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_stores_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stores with the highest paid revenue, with their names."""
     return top_stores(read_table(spark, data_dir, "pedidos"), read_table(spark, data_dir, "lojas"))
 
 
@@ -162,6 +166,7 @@ def customer_summary(pedidos: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders, paid orders, paid revenue, first and last order dates."""
     return customer_summary(read_table(spark, data_dir, "pedidos"))
 
 
@@ -191,6 +196,7 @@ def orders_dated_before_signup(pedidos: DataFrame, clientes: DataFrame) -> DataF
 
 
 def orders_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders dated before their customer's signup, with the number of days."""
     return orders_dated_before_signup(read_table(spark, data_dir, "pedidos"), read_table(spark, data_dir, "clientes"))
 
 
@@ -220,6 +226,7 @@ def status_shares(pedidos: DataFrame, weights: dict[str, float] = STATUS_WEIGHTS
 
 
 def status_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status key's share of orders against the generator's target weight."""
     return status_shares(read_table(spark, data_dir, "pedidos"))
 
 
@@ -250,6 +257,7 @@ def amount_profile_by_status(pedidos: DataFrame) -> DataFrame:
 
 
 def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status key: rows, amounts present, minimum, maximum, sum and mean."""
     return amount_profile_by_status(read_table(spark, data_dir, "pedidos"))
 
 
@@ -283,6 +291,7 @@ def store_daily_revenue_7day(pedidos: DataFrame) -> DataFrame:
 
 
 def store_revenue_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily paid revenue per store with its trailing seven-day total."""
     return store_daily_revenue_7day(read_table(spark, data_dir, "pedidos"))
 
 
@@ -313,6 +322,7 @@ def active_customers_by_month(pedidos: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: orders and distinct customers who ordered."""
     return active_customers_by_month(read_table(spark, data_dir, "pedidos"))
 
 
@@ -335,6 +345,7 @@ def cancellation_rate(pedidos: DataFrame) -> DataFrame:
 
 
 def cancellation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: orders, cancelled orders and their share."""
     return cancellation_rate(read_table(spark, data_dir, "pedidos"))
 
 
@@ -359,6 +370,7 @@ def amount_buckets(pedidos: DataFrame, width: int = 100) -> DataFrame:
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per amount bucket of 100 and the bucket's share."""
     return amount_buckets(read_table(spark, data_dir, "pedidos"))
 
 
@@ -390,6 +402,7 @@ def rfm(clientes: DataFrame, pedidos: DataFrame, as_of: dt.date = AS_OF) -> Data
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: days since the last order, number of orders and paid revenue."""
     return rfm(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "pedidos"))
 
 
@@ -428,6 +441,7 @@ def signup_cohorts(clientes: DataFrame, pedidos: DataFrame) -> DataFrame:
 
 
 def customer_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signup-month cohort and months since signup: customers ordering and their orders."""
     return signup_cohorts(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "pedidos"))
 
 
@@ -459,6 +473,7 @@ def signup_to_first_order(clientes: DataFrame, pedidos: DataFrame) -> DataFrame:
 
 
 def first_order_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: signup date, first order date and the days between them."""
     return signup_to_first_order(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "pedidos"))
 
 
@@ -482,6 +497,7 @@ def orders_per_customer(clientes: DataFrame, pedidos: DataFrame) -> DataFrame:
 
 
 def orders_per_customer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers have 0, 1, 2, ... orders."""
     return orders_per_customer(read_table(spark, data_dir, "clientes"), read_table(spark, data_dir, "pedidos"))
 
 

@@ -45,6 +45,7 @@ def customer_ingest(spark: SparkSession, store: TableStore, root: str, raw_schem
 
 
 def stream_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming order batches ingested as a stream; the appended lines with their keys."""
     root = new_work_path(spark, "stream_order_batches")
     store = TableStore(spark, f"{root}/db", base_dir=data_dir)
     raw_schema = read_table(spark, data_dir, "pedidos_novos").schema
@@ -54,6 +55,7 @@ def stream_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming customer batches ingested as a stream; the appended lines with their keys."""
     root = new_work_path(spark, "stream_customer_batches")
     store = TableStore(spark, f"{root}/db", base_dir=data_dir)
     raw_schema = read_table(spark, data_dir, "clientes_novos").schema
@@ -63,6 +65,7 @@ def stream_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_order_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed applied as a stream; the orders table afterwards."""
     root = new_work_path(spark, "apply_order_changes_stream")
     stream = ChangeStream(spark, root, read_table(spark, data_dir, "alteracoes_pedidos").schema)
     stream.run(table_glob(data_dir, "alteracoes_pedidos"))

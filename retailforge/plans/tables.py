@@ -35,6 +35,7 @@ def ensure_tables(store: TableStore) -> DataFrame:
 
 
 def ensure_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creates absent tables; per table whether it was created and its row count."""
     return ensure_tables(TableStore(spark, new_work_path(spark, "ensure_retail_tables"), base_dir=data_dir))
 
 
@@ -59,6 +60,7 @@ def backfill_stamp(spark: SparkSession, table: str, now: dt.datetime = MIGRATION
 
 
 def backfill_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy customer extract with the updated_at column added (metadata only)."""
     location = table_path(data_dir, "clientes_legado")
     table = catalog_name("clientes_legado", location)
     register_table(spark, table, location)
@@ -95,6 +97,7 @@ def merge_legacy(store: TableStore, legado: DataFrame, quarantine_path: str, now
 
 
 def merge_legacy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after merging the legacy extract's rows whose key is free."""
     root = new_work_path(spark, "merge_legacy_customers")
     store = TableStore(spark, root, base_dir=data_dir)
     return merge_legacy(store, read_table(spark, data_dir, "clientes_legado"), f"{root}/quarentena_legado")
@@ -120,6 +123,7 @@ def conform_stores(lojas: DataFrame) -> DataFrame:
 
 
 def conform_store_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores with short state codes padded and the rules each store breaks."""
     return conform_stores(read_table(spark, data_dir, "lojas"))
 
 
@@ -160,6 +164,7 @@ def export_changed(rows: DataFrame, out_path: str, since: dt.datetime) -> DataFr
 
 
 def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and stamps of rows changed after the watermark; the next watermark is written beside them."""
     tables = {s.name: read_table(spark, data_dir, s.name) for s in RETAIL_TABLES}
     return export_changed(rows_changed_since(tables, CHANGED_SINCE), new_work_path(spark, "changed_since"), CHANGED_SINCE)
 
