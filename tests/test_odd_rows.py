@@ -3,8 +3,6 @@
 import datetime as dt
 import decimal
 
-
-
 from retailforge.functions.text import normalize_email, normalize_phone, status_key
 from retailforge.plans.reports import amount_buckets, order_totals_by_day, store_status_revenue, top_stores
 
