@@ -74,13 +74,21 @@ def reserve_keys(store: TableStore, params: LoadParams) -> dict[str, tuple[int,
         if path_exists(spark, _ledger_path(store)):
             others = spark.read.schema(T.StructType(LEDGER_SCHEMA.fields + [T.StructField("carga", T.StringType())])).parquet(_ledger_path(store)).where(
                 F.col("carga") != params.run_id)
-        rows = []
-        for spec, size in zip(RETAIL_TABLES, params.sizes):
-            # The largest key held by rows outside this run, or reserved by another run.
-            top = store.read(spec, exclude_run=params.run_id).agg(F.max(spec.key)).first()[0] or 0
-            if others is not None:
-                top = max(top, others.where(F.col("tabela") == spec.name).agg(F.max("maior_id")).first()[0] or 0)
-            rows.append((spec.name, int(size), int(top) + 1, int(top) + int(size)))
+        # The largest key held by rows outside this run, or reserved by another run: one job for all tables.
+        tops = reduce(DataFrame.unionByName, [
+            store.read(spec, exclude_run=params.run_id).agg(F.max(spec.key).cast("long").alias("top"))
+            .select(F.lit(spec.name).alias("tabela"), "top")
+            for spec in RETAIL_TABLES
+        ])
+        if others is not None:
+            tops = tops.unionByName(others.groupBy("tabela").agg(F.max("maior_id").alias("top")))
+        top_of = {}
+        for r in tops.collect():
+            top_of[r.tabela] = max(top_of.get(r.tabela, 0), r.top or 0)
+        rows = [
+            (spec.name, int(size), top_of.get(spec.name, 0) + 1, top_of.get(spec.name, 0) + int(size))
+            for spec, size in zip(RETAIL_TABLES, params.sizes)
+        ]
         spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             _ledger_path(store, params.run_id))
         existing = read_reservation(store, params.run_id)
@@ -179,8 +187,11 @@ def concurrent_loads(store: TableStore, runs: list[LoadParams], workers: int = 4
 def sizes_for(spark: SparkSession, data_dir: str, share: float = 0.01) -> tuple[int, int, int]:
     """Run sizes proportional to the current tables, never below the daily defaults."""
     store = TableStore(spark, new_work_path(spark, "sizes"), base_dir=data_dir)
-    counts = [store.read(s).count() for s in RETAIL_TABLES]
-    return tuple(max(d, int(c * share)) for d, c in zip(LoadParams().sizes, counts))
+    counted = reduce(DataFrame.unionByName, [
+        store.read(s).agg(F.count(F.lit(1)).alias("n")).select(F.lit(s.name).alias("tabela"), "n") for s in RETAIL_TABLES
+    ])
+    counts = {r.tabela: r.n for r in counted.collect()}
+    return tuple(max(d, int(counts[s.name] * share)) for d, s in zip(LoadParams().sizes, RETAIL_TABLES))
 
 
 def daily_retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
