@@ -7,7 +7,7 @@ globally by (group, time descending), so range partitioning splits a large
 group over many tasks, and a two-pass scan carries state across partitions:
 
 1. each partition summarises itself from an empty state (one row per partition);
-2. the driver folds these summaries in partition order into the state each
+2. the Spark driver folds these summaries in partition order into the state each
    partition starts from (work proportional to the partition count);
 3. each partition scans its rows again, starting from that state.
 
@@ -127,7 +127,7 @@ def min_over_later(df: DataFrame, group: str, time_col: str, value: str, out: st
 
     summary_schema = ("pid int, rows long, first_g long, first_t long, single boolean, one_block boolean, "
                       "g long, t long, before long, last long")
-    # One row per partition reaches the driver.
+    # One row per partition reaches the Spark driver.
     summaries = sorted((r.asDict() for r in staged.mapInPandas(summarize, summary_schema).collect()), key=lambda r: r["pid"])
     starts: dict[int, _State | None] = {}
     state = None

@@ -1,7 +1,7 @@
 """Generators of related retail tables.
 
 Rows come from ``spark.range``, so every executor builds its own slice and no
-row passes through the driver. Every value is a draw keyed by (seed, column,
+row passes through the Spark driver. Every value is a draw keyed by (seed, column,
 row key): the same seed gives the same rows whatever the partitioning, and a
 retried task recomputes exactly what it lost. Orders take their parents with
 the rank-and-join sampler, uniform over all parent keys, gaps allowed.

@@ -8,7 +8,7 @@ tables already written and rewrites nothing, so each row of the run exists
 exactly once, with the same keys and values as an uninterrupted run.
 
 Reservations are made one run at a time by one coordinator per store; runs
-started together from one driver (``concurrent_loads``) reserve disjoint
+started together from one Spark driver (``concurrent_loads``) reserve disjoint
 ranges in turn and then write in parallel.
 """
 
