@@ -234,3 +234,33 @@ SELECT p.id_pedido, p.id_cliente, p.id_loja, p.data_pedido,
        CASE WHEN l.id_pedido IS NULL THEN p.updated_at ELSE TIMESTAMP '2025-08-05 00:00:00.456' END AS updated_at
 FROM pedidos p LEFT JOIN l ON l.id_pedido = p.id_pedido
 """
+
+
+# --- time spent in each status --------------------------------------------------------------
+
+def dwell_times(pedidos: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per status (as written): closed versions, and mean and longest hours until the next change.
+
+    Only versions with a start and an end count: the stored version has no
+    start, an order's last version has no end yet.
+    """
+    history = version_history(pedidos, feed).where(F.col("valido_de").isNotNull() & F.col("valido_ate").isNotNull())
+    hours = F.timestamp_diff("MICROSECOND", F.col("valido_de"), F.col("valido_ate")) / F.lit(3_600_000_000.0)
+    return history.groupBy("status").agg(
+        F.count(F.lit(1)).alias("versoes"),
+        F.avg(hours).alias("media_horas"),
+        F.max(hours).alias("max_horas"),
+    )
+
+
+def status_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status: how many changed-order versions ended, and their mean and longest duration in hours."""
+    return dwell_times(read_table(spark, data_dir, "pedidos"), _feed(spark, data_dir))
+
+
+STATUS_DWELL_TIME_SQL = _HISTORY_SQL + """
+SELECT status, count(*) AS versoes,
+       avg((epoch_us(valido_ate) - epoch_us(valido_de)) / 3600000000.0) AS media_horas,
+       max((epoch_us(valido_ate) - epoch_us(valido_de)) / 3600000000.0) AS max_horas
+FROM h WHERE valido_de IS NOT NULL AND valido_ate IS NOT NULL GROUP BY status
+"""

@@ -13,6 +13,7 @@ CASES = [
     (C.status_transitions, C.STATUS_TRANSITIONS_SQL),
     (C.out_of_order_changes, C.OUT_OF_ORDER_CHANGES_SQL),
     (C.apply_order_changes, C.APPLY_ORDER_CHANGES_SQL),
+    (C.status_dwell_time, C.STATUS_DWELL_TIME_SQL),
 ]
 
 
