@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _PID = "_rf_pid"
 _MID = "_rf_mid"
 
@@ -20,6 +22,7 @@ _MID = "_rf_mid"
 def dense_index_counted(df: DataFrame, order_by: list[str | Column], index_col: str = "_idx",
                         start: int = 0) -> tuple[DataFrame, int]:
     """``dense_index`` that also returns the number of rows."""
+    shared_dir(df.sparkSession)
     staged = (
         df.orderBy(*order_by)
         .withColumn(_PID, F.spark_partition_id())

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timeutil import epoch_micros
+from ..session import shared_dir
 
 _NONE = np.iinfo(np.int64).max
 _G, _T, _V = "_scan_g", "_scan_t", "_scan_v"
@@ -88,6 +89,7 @@ def _fold(state: _State | None, summary: dict) -> _State | None:
 
 def min_over_later(df: DataFrame, group: str, time_col: str, value: str, out: str) -> DataFrame:
     """Add ``out``: min of ``value`` over same-group rows with a strictly later ``time_col``."""
+    shared_dir(df.sparkSession)
     kind = dict(df.dtypes)[time_col]
     if kind == "timestamp_ntz":
         time_us = epoch_micros(time_col)

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
@@ -32,6 +34,7 @@ def frequent_values(df: DataFrame, column: str, k: int) -> tuple[DataFrame, int]
     the per-task summaries (at most k+1 rows each) are checkpointed so that the
     total and the merge both read them instead of the source.
     """
+    shared_dir(df.sparkSession)
     value_type = df.schema[column].dataType.simpleString()
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

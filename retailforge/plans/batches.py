@@ -23,7 +23,7 @@ from ..functions.timeutil import stamp_literal
 from ..operators.audit import stamp_default
 from ..operators.constraints import amount_rule, violations, with_parent_flag
 from ..operators.keys import assign_identity
-from ..session import new_work_path
+from ..session import new_work_path, shared_dir
 from ..sources.parquet import read_table
 from ..sources.tables import TableStore
 from ..spec import CUSTOMERS, LONG_RULE, ORDERS
@@ -214,6 +214,7 @@ def append_batches(
     again replaces its partition with the same rows. Returns the appended rows
     with their line identity (id_lote, linha).
     """
+    shared_dir(lines.sparkSession)
     # Checked once and kept in the shared checkpoint folder: the split, the keys and
     # the writes all read these rows, and a lost executor does not recompute them.
     accepted, rejected = accepted_lines(lines.checkpoint(eager=True))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall time for timestamp_ntz stamps, adaptive
 # execution for join choice, partition coalescing and skewed-partition splits.
@@ -58,13 +59,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their written tables, checkpoints and stream progress under it, so
-    every executor can read them after a task or executor is lost.
+    every executor can read them after a task or executor is lost. When it is
+    unset, a single-machine (local master) session gets a fresh scratch folder;
+    any other session must name a shared folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and spark.sparkContext.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="run-")
         if path:
             spark.sparkContext.setCheckpointDir(path)
+            path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -72,6 +78,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_path(spark: SparkSession, job: str) -> str:
     """A fresh, never-used location under the shared folder for one job run."""
     return f"{shared_dir(spark)}/retailforge/{job}/{uuid.uuid4().hex}"

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..operators.audit import stamp_default
 from ..operators.constraints import check_foreign_key, check_primary_key, conform_schema
 from ..operators.keys import assign_identity
+from ..session import shared_dir
 from ..spec import SPECS, TableSpec
 
 RUN_COLUMN = "carga"
@@ -155,6 +156,7 @@ def append_rows(store: TableStore, df: DataFrame, spec: TableSpec, run_id: str,
     type, NOT NULL, key and reference rules are checked first; any violation
     rejects the whole batch and nothing is written.
     """
+    shared_dir(store.spark)
     existing = store.read(spec, exclude_run=run_id)
     batch = df
     if spec.key not in batch.columns:

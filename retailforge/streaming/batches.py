@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..operators.keys import max_key
 from ..operators.keys import dense_index
+from ..session import shared_dir
 from ..sources.tables import TableStore, path_exists
 from ..spec import TableSpec
 
@@ -101,6 +102,7 @@ class BatchIngest:
         with the key ceiling reached); the staged lines of closing batches are
         read through partition pruning on id_lote.
         """
+        shared_dir(self.spark)
         base_top = self._base_top()
         mark = F.lit(epoch).cast("long").alias("epoch")
         closed_before = self._read(self.closed, self._CLOSED).where(F.col("epoch") < epoch)
