@@ -16,12 +16,13 @@ Inside a task the work is vectorised over Arrow batches with numpy.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,10 @@ from pyspark.sql import types as T
 from ..functions.timeutil import epoch_micros
 from ..session import shared_dir
 
+# The functions below run in Python workers; shipping this module by value with
+# them means workers need numpy and pandas, not an installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NONE = np.iinfo(np.int64).max
 _G, _T, _V = "_scan_g", "_scan_t", "_scan_v"
 

@@ -9,15 +9,21 @@ true frequency f among N counted values.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
 
+# The functions below run in Python workers; shipping this module by value with
+# them means workers need numpy and pandas, not an installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
         return counts
