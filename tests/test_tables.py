@@ -47,3 +47,21 @@ def test_state_padding(spark):
                  "TIMESTAMP_NTZ '2025-08-04 00:00:00' AS updated_at")
     out = {r.id_loja: (r.estado, list(r.violacoes)) for r in T.conform_stores(lojas).collect()}
     assert out[1] == ("S ", []) and out[2] == ("SP", []) and out[3] == ("SPX", ["estado_longo"])
+
+
+def test_successive_watermarks_export_each_stamp_once(spark, sf001, tmp_path):
+    from retailforge.spec import RETAIL_TABLES
+    tables = {s.name: spark.read.parquet(f"{sf001}/{s.name}.parquet") for s in RETAIL_TABLES}
+    marks = [dt.datetime(2025, 6, 1), None, None]
+    exported = []
+    for i in range(3):
+        since = marks[i]
+        out = str(tmp_path / f"x{i}")
+        rows = T.export_changed(T.rows_changed_since(tables, since), out, since)
+        exported += [(r.tabela, r.id, r.updated_at) for r in rows.collect()]
+        nxt = spark.read.parquet(f"{out}/marca").first()[0]
+        if i + 1 < len(marks):
+            marks[i + 1] = nxt
+    assert len(exported) == len(set(exported))
+    everything = T.rows_changed_since(tables, dt.datetime(2025, 6, 1)).count()
+    assert len(exported) == everything
