@@ -98,3 +98,19 @@ def test_registered_generators_match_table_sizes(spark, sf001):
     distinct = spark.read.parquet(f"{sf001}/pedidos_novos.parquet").select("id_lote", "linha").distinct().count()
     assert lines.count() == distinct
     assert lines.join(spark.read.parquet(f"{sf001}/clientes.parquet"), "id_cliente", "left_anti").count() == 0
+
+
+def test_registered_customer_and_order_generators(spark, sf0001):
+    clientes = spark.read.parquet(f"{sf0001}/clientes.parquet")
+    pedidos = spark.read.parquet(f"{sf0001}/pedidos.parquet")
+    lojas = spark.read.parquet(f"{sf0001}/lojas.parquet")
+    customers = G.generate_customers(spark, sf0001)
+    assert customers.count() == clientes.count()
+    assert customers.columns == clientes.columns
+    orders = G.generate_orders(spark, sf0001)
+    assert orders.count() == pedidos.count()
+    assert orders.columns == pedidos.columns
+    assert orders.join(clientes, "id_cliente", "left_anti").count() == 0
+    assert orders.join(lojas, "id_loja", "left_anti").count() == 0
+    keys = [r.id_pedido for r in orders.select("id_pedido").collect()]
+    assert sorted(keys) == list(range(1, len(keys) + 1))
