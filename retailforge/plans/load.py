@@ -221,3 +221,18 @@ def _report_sql() -> str:
 
 # The report of one run of default size over the given tables.
 DAILY_RETAIL_LOAD_SQL = _report_sql()
+
+
+def run_audit(store: TableStore) -> DataFrame:
+    """Per run and table: rows written, key range and stamp range, read back from the run partitions."""
+    parts = [
+        store.read_runs(spec).groupBy("carga").agg(
+            F.count(F.lit(1)).alias("linhas"),
+            F.min(spec.key).cast("bigint").alias("menor_id"),
+            F.max(spec.key).cast("bigint").alias("maior_id"),
+            F.min(spec.audit_column).alias("primeiro_carimbo"),
+            F.max(spec.audit_column).alias("ultimo_carimbo"),
+        ).select("carga", F.lit(spec.name).alias("tabela"), "linhas", "menor_id", "maior_id", "primeiro_carimbo", "ultimo_carimbo")
+        for spec in RETAIL_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)

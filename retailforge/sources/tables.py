@@ -84,6 +84,13 @@ class TableStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
+    def read_runs(self, spec: TableSpec) -> DataFrame:
+        """Rows this store wrote, with the run (``carga``) that wrote them."""
+        schema = T.StructType(spec.schema.fields + [T.StructField(RUN_COLUMN, T.StringType())])
+        if not self._has_own(spec.name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(spec.name)).where(F.col(RUN_COLUMN).isNotNull())
+
     # --- writing -----------------------------------------------------------------------
     def create_empty(self, spec: TableSpec) -> None:
         empty = self.spark.createDataFrame([], spec.schema).withColumn(RUN_COLUMN, F.lit(None).cast("string"))
