@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.parquet import read_table
 from .positions import with_positions
 from .words import WORD
@@ -77,6 +78,6 @@ def word_count(text: str = "text") -> Column:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes from it, repeats counted."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("words"))
+    docs = checkpointed(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("words")))
     return mix_sources(docs, F.col("words"), F.col("source")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
