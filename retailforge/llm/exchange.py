@@ -31,7 +31,10 @@ CHUNK_BYTES = 8 << 20
 
 
 class Question(NamedTuple):
-    """Distinct keys of a chunk with a number for each; ``home`` picks a key's part (default: the key itself)."""
+    """Distinct keys of a chunk with a number for each; ``home`` picks a key's part (default: the key itself).
+
+    Keys of fewer bits travel lighter; those that then coincide within a part get one answer.
+    """
 
     keys: np.ndarray
     values: np.ndarray
@@ -75,22 +78,22 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
     parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(table: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"part": [], "chunk": [], "kind": [], "keys": [], "vals": []}
+        out: dict[str, list] = {"part": [], "chunk": [], "kind": [], "type": [], "keys": [], "vals": []}
         chunk = table[CHUNK][0].as_py()
         for kind, question in enumerate(ask(table)):
             order, begins = _part_order(question, parts)
             keys, values = question.keys[order], question.values[order]
             for part in range(parts):
                 span = slice(begins[part], begins[part + 1])
-                for name, x in zip(out, (part, chunk, kind, keys[span].tobytes(), values[span].astype(np.int64).tobytes()), strict=True):
+                for name, x in zip(out, (part, chunk, kind, keys.dtype.str, keys[span].tobytes(), values[span].astype(np.int64).tobytes()), strict=True):
                     out[name].append(x)
-        return pa.table(out, pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("vals", pa.binary())]))
+        return pa.table(out, pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("kind", pa.int32()), ("type", pa.string()), ("keys", pa.binary()), ("vals", pa.binary())]))
 
     def reply(table: pa.Table) -> pa.Table:
         out = []
         for kind, answer in enumerate(answers):
             own = table.filter(pc.equal(table["kind"], kind))
-            keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in own["keys"]]
+            keys = [np.frombuffer(x.as_buffer(), own["type"][0].as_py()) for x in own["keys"]]
             values = [np.frombuffer(x.as_buffer(), np.int64) for x in own["vals"]]
             ends = np.cumsum([len(x) for x in keys])
             replies, sums = answer(np.concatenate(keys), np.concatenate(values))
@@ -112,6 +115,6 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
             totals.append(np.sum([np.frombuffer(x.as_buffer(), np.float64) for x in own["sums"]], axis=0))
         return finish(table, answered, totals)
 
-    asked = docs.groupBy(CHUNK).applyInArrow(send, "part int, chunk int, kind int, keys binary, vals binary")
+    asked = docs.groupBy(CHUNK).applyInArrow(send, "part int, chunk int, kind int, type string, keys binary, vals binary")
     replied = asked.groupBy("part").applyInArrow(reply, "chunk int, part int, kind int, replies binary, type string, sums binary")
     return docs.groupBy(CHUNK).cogroup(replied.groupBy("chunk")).applyInArrow(conclude, schema)

@@ -48,7 +48,8 @@ def shared_shingles(docs: DataFrame, length: int, percent: int, id_col: str, tex
     def ask(table: pa.Table) -> list[Question]:
         _, keys = shingles(split_words(table[text_col], lower=True), length, len(table))
         distinct, counts = np.unique(keys, return_counts=True)
-        return [Question(distinct, counts)]
+        # Half a hash will do: a coincidence only makes a shingle seem more frequent, to all alike.
+        return [Question((distinct >> np.uint64(32)).astype(np.uint32), counts, distinct)]
 
     def answer(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         _, index = np.unique(keys, return_inverse=True)
@@ -136,7 +137,7 @@ def adaptive_join(sizes: np.ndarray, sets: list[np.ndarray], percent: int, side:
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) that connect all similar sets of (node, n_shingles, shared)."""
+    """Links (src, dst) that connect all similar sets of (node, n_shingles, shared, held); ``held`` is the size of ``shared``."""
     shortest = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 - (F.col("n_shingles") - F.size("shared"))
     # Sets that never share a token of their shortest prefixes are never compared, so
     # neighbourhoods of such tokens can be joined apart. Frequent tokens are salted.
@@ -147,10 +148,9 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     near = sets.join(connected_components(edges.where("src != dst").distinct()), "node")
 
     # Neighbourhoods are dealt into groups; one too large for a task is cut into blocks, and every two blocks meet.
-    held = F.size("shared").cast("long")
-    total = near.agg(F.sum(held)).first()[0] or 0
+    total = sets.agg(F.sum("held")).first()[0] or 0
     groups = 1 + total // GROUP_TOKENS
-    blocks = near.groupBy("component").agg(F.ceil(F.sum(held) / GROUP_TOKENS).cast("int").alias("blocks"))
+    blocks = near.groupBy("component").agg(F.ceil(F.sum("held") / GROUP_TOKENS).cast("int").alias("blocks"))
     placed = near.join(blocks, "component").withColumn("side", F.pmod("node", "blocks").cast("int"))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "node", "n_shingles", "shared", "side", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(groups)))
@@ -182,7 +182,7 @@ def link_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT,
     """
     texts = checkpointed(shared_shingles(docs, length, percent, id_col, text_col))
     sets = checkpointed(texts.where("shared IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared")))
+        F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared")).withColumn("held", F.size("shared").cast("long")))
     found = class_components(sets, similar_sets(sets, percent))
     return texts.drop("shared").join(found, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
