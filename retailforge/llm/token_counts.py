@@ -166,8 +166,8 @@ def token_counts(docs: DataFrame, tokenizer: str, budgets: list[int] | None = No
 
 
 def tokens_at(prefix_tokens: Column, characters: Column) -> Column:
-    """Tokens of the first ``characters`` of a text, from its ``prefix_tokens``."""
-    return F.element_at(prefix_tokens, (characters + 1).cast("int"))
+    """Tokens of the first ``characters`` of a text, from its ``prefix_tokens``; null beyond its end."""
+    return F.try_element_at(prefix_tokens, (characters + 1).cast("int"))
 
 
 def longest_within(prefix_tokens: Column, budget: Column) -> Column:
