@@ -32,11 +32,15 @@ def with_parent_flag(df: DataFrame, column: str, parent_keys: DataFrame, parent_
     """Add ``flag`` = true when a non-NULL ``column`` matches no parent key.
 
     Parent keys are reduced to distinct values first; the left join then keeps
-    every child row once. NULL references are never orphans.
+    every child row once. NULL references are never orphans; a second join key
+    spreads them over many tasks.
     """
     keys = parent_keys.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    keys = keys.withColumn(f"_{flag}_hit", F.lit(True))
-    joined = df.join(keys, df[column] == keys["_pk"], "left").drop("_pk")
+    keys = keys.withColumn(f"_{flag}_hit", F.lit(True)).withColumn("_pk_spread", F.hash("_pk").bitwiseAND(F.lit(0)))
+    spread = F.when(F.col(column).isNull(), F.monotonically_increasing_id() % 1000 + 1).otherwise(0).cast("int")
+    child = df.withColumn("_spread", spread)
+    joined = child.join(keys, (child[column] == keys["_pk"]) & (child["_spread"] == keys["_pk_spread"]), "left")
+    joined = joined.drop("_pk", "_pk_spread", "_spread")
     return joined.withColumn(flag, F.col(column).isNotNull() & F.col(f"_{flag}_hit").isNull()).drop(f"_{flag}_hit")
 
 

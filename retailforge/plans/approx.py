@@ -6,30 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import status_key
-from ..operators.sketches import frequent_values
 from ..sources.parquet import read_table
 
-# Misra-Gries counters: estimates are within N/(k+1) < 0.0005 N of the truth.
-HEAVY_COUNTERS = 2000
+# Items that the frequent-values sketch tracks: its counts are off by less than 0.0005 of all orders.
+HEAVY_TRACKED = 16384
+HEAVY_MOST = 110  # no more stores can hold 0.95% of the orders
 HEAVY_SHARE = 0.01
 HEAVY_REPORT_SHARE = 0.0095
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# The distinct-count sketches have 2**14 registers at most: a relative standard deviation of 0.8%.
+DISTINCT_LOG_REGISTERS = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def heavy_stores(pedidos: DataFrame, counters: int = HEAVY_COUNTERS, report_share: float = HEAVY_REPORT_SHARE) -> DataFrame:
+def heavy_stores(pedidos: DataFrame, tracked: int = HEAVY_TRACKED, report_share: float = HEAVY_REPORT_SHARE) -> DataFrame:
     """Stores with at least 1% of orders, none below 0.9%, with estimated counts.
 
-    Reporting estimates of at least 0.95% of N keeps every store at 1% or more
-    (its estimate is at most 0.05% low) and no store below 0.9% (estimates are
-    never high).
+    Reporting estimates of at least 0.95% of all orders with a store keeps both
+    promises, as estimates are off by less than 0.05%.
     """
-    estimates, n = frequent_values(pedidos, "id_loja", counters)
-    return estimates.where(F.col("estimate") >= F.lit(report_share * n)).select(
-        F.col("value").alias("id_loja"), F.col("estimate").cast("double").alias("pedidos_aprox")
-    )
+    known = pedidos.where(F.col("id_loja").isNotNull())
+    sketch = known.agg(F.expr(f"approx_top_k(id_loja, {HEAVY_MOST}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return sketch.select("n", F.inline("top")).where(F.col("count") >= F.lit(report_share) * F.col("n")).select(
+        F.col("item").alias("id_loja"), F.col("count").cast("double").alias("pedidos_aprox"))
 
 
 def approx_heavy_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +36,13 @@ def approx_heavy_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_stores(read_table(spark, data_dir, "pedidos"))
 
 
-def distinct_customers_per_store(pedidos: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_customers_per_store(pedidos: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     return (
         pedidos.where(F.col("id_loja").isNotNull())
         .groupBy("id_loja")
         .agg(
             F.count(F.lit(1)).alias("pedidos"),
-            F.approx_count_distinct("id_cliente", rsd).cast("double").alias("clientes_aprox"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id_cliente", log_registers)), F.lit(0)).cast("double").alias("clientes_aprox"),
         )
     )
 

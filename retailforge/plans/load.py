@@ -2,10 +2,11 @@
 
 A run is identified by its parameters. Before writing anything it reserves a
 key range per table in a small ledger (``_cargas``); each table write then puts
-the run's rows in the run's own partition. Running the same parameters again
+the run's rows in the run's own partition, and a record of completion follows
+once the rows read back match the reservation. Running the same parameters again
 (a restart after a stop at any point) reads the reservation back, skips the
-tables already written and rewrites nothing, so each row of the run exists
-exactly once, with the same keys and values as an uninterrupted run.
+completed tables and replaces what an incomplete write left, so each row of the
+run exists exactly once, with the same keys and values as an uninterrupted run.
 
 Reservations are made one run at a time by one coordinator per store; runs
 started together from one Spark driver (``concurrent_loads``) reserve disjoint
@@ -19,18 +20,19 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import too_long
 from ..operators.constraints import check_foreign_key
-from ..session import new_work_path
+from ..session import checkpointed, new_work_path
 from ..sources.tables import TableStore, ensure_stamp, ensure_table, path_exists
 from ..spec import CUSTOMERS, ORDERS, RETAIL_TABLES, STORES, TableSpec
 from .generate import generate_customer_rows, generate_order_rows, generate_store_rows
 
 LEDGER = "_cargas"
+COMPLETED = "_concluidas"
 LEDGER_SCHEMA = T.StructType([
     T.StructField("tabela", T.StringType()),
     T.StructField("linhas", T.LongType()),
@@ -95,33 +97,42 @@ def reserve_keys(store: TableStore, params: LoadParams) -> dict[str, tuple[int,
     return {r.tabela: (r.menor_id, r.linhas) for r in existing.collect()}
 
 
-def _reject_if_invalid(df: DataFrame, spec: TableSpec, store: TableStore) -> None:
-    """Refuse the table's batch when any row breaks a declared rule."""
+def _reject_if_invalid(df: DataFrame, spec: TableSpec, store: TableStore, first: int, n: int) -> None:
+    """Refuse the table's batch when any row breaks a declared rule, repeated keys included.
+
+    The keys must fill the reserved range, which lies beyond all other keys, so no
+    look at the stored keys is needed.
+    """
     rules = [F.col(spec.key).isNull(), F.col(spec.audit_column).isNull()]
     rules += [too_long(c, w) for c, w in spec.widths.items()]
     bad = df.where(reduce(lambda a, b: a | b, rules)).limit(1).count()
     if bad:
         raise ValueError(f"{spec.name}: generated rows break a declared rule; nothing written")
+    keys = df.agg(F.count(F.lit(1)), F.countDistinct(spec.key), F.min(spec.key), F.max(spec.key)).first()
+    if n and tuple(keys) != (n, n, first, first + n - 1) or not n and keys[0]:
+        raise ValueError(f"{spec.name}: keys {tuple(keys)} do not fill the {n} reserved from {first}; nothing written")
     for fk in spec.foreign_keys:
         parent = store.read(next(s for s in RETAIL_TABLES if s.name == fk.parent))
         if check_foreign_key(df, fk.column, parent, fk.parent_key).limit(1).count():
             raise ValueError(f"{spec.name}: {fk.column} points at no {fk.parent} row; nothing written")
 
 
+def _completed(store: TableStore, spec: TableSpec, run_id: str) -> str:
+    return f"{store.root}/{COMPLETED}/carga={run_id}/tabela={spec.name}"
+
+
 def _load_table(store: TableStore, spec: TableSpec, params: LoadParams, reservation, build) -> None:
-    if store.run_written(spec.name, params.run_id):
+    done = _completed(store, spec, params.run_id)
+    if path_exists(store.spark, f"{done}/_SUCCESS"):
         return
     first, n = reservation[spec.name]
-    rows = build(first, n)
-    _reject_if_invalid(rows, spec, store)
-    # Rows and key range are observed during the write itself and must match the reservation.
-    seen = Observation(f"carga_{spec.name}")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("linhas"), F.min(spec.key).alias("menor"),
-                            F.max(spec.key).alias("maior"))
-    store.write_run(observed, spec, params.run_id)
-    got = seen.get
-    if n and (got["linhas"], got["menor"], got["maior"]) != (n, first, first + n - 1):
-        raise RuntimeError(f"{spec.name}: wrote {got}, reserved {n} keys from {first}")
+    rows = checkpointed(build(first, n))
+    _reject_if_invalid(rows, spec, store, first, n)
+    store.write_run(rows, spec, params.run_id)
+    written = store.read_runs(spec).where(F.col("carga") == params.run_id).agg(F.count(F.lit(1)).alias("linhas"))
+    if written.first()["linhas"] != n:
+        raise RuntimeError(f"{spec.name}: {written.first()['linhas']} rows were written of {n} reserved; run the load again")
+    written.write.mode("overwrite").parquet(done)
 
 
 def load_stores(store: TableStore, params: LoadParams, reservation) -> None:

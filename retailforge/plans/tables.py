@@ -6,17 +6,18 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sql import trimmed_length_sql
 from ..functions.text import too_long, trimmed_length
-from ..functions.timeutil import millis_floor, stamp_literal
+from ..functions.timeutil import stamp_literal
+from ..operators.audit import update_with_touch
 from ..operators.constraints import violations
-from ..session import new_work_path
+from ..session import new_work_path, shared_dir
 from ..sources.parquet import read_table, table_path
-from ..sources.tables import TableStore, catalog_name, ensure_column, ensure_table, register_table, timestamp_ntz_literal
-from ..spec import CUSTOMERS, LONG_RULE, RETAIL_TABLES, STORES
+from ..sources.tables import UTC_NOW, TableStore, catalog_name, ensure_column, ensure_table, lasting_stamp, register_table, timestamp_ntz_literal
+from ..spec import CUSTOMERS, LONG_RULE, RETAIL_TABLES, STORES, TableSpec
 
 MIGRATION_NOW = dt.datetime(2025, 8, 4, 0, 0, 0, 123000)
 CHANGED_SINCE = dt.datetime(2025, 8, 1, 0, 0, 0)
@@ -50,11 +51,13 @@ def backfill_stamp(spark: SparkSession, table: str, now: dt.datetime = MIGRATION
     """Give a catalog table the updated_at column if it lacks it.
 
     Existing rows read ``now`` cut to milliseconds; rows inserted later without
-    the column get their insert time. Calling again changes nothing.
+    the column get their insert time. Calling again changes nothing: the first
+    time is kept in the folder that ``spark.checkpoint.dir`` names, so another
+    session with a later ``now`` gives the same stamps.
     """
+    kept = f"{shared_dir(spark).rpartition('/')[0]}/retailforge/stamps/{table}"
     ensure_column(
-        spark, table, "updated_at", "TIMESTAMP_NTZ", timestamp_ntz_literal(millis_floor(now)),
-        insert_default="CAST(date_trunc('MILLISECOND', localtimestamp()) AS TIMESTAMP_NTZ)",
+        spark, table, "updated_at", "TIMESTAMP_NTZ", timestamp_ntz_literal(lasting_stamp(spark, kept, now)), insert_default=UTC_NOW,
     )
     return spark.table(table)
 
@@ -70,6 +73,39 @@ def backfill_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILL_UPDATED_AT_SQL = "SELECT *, TIMESTAMP '2025-08-04 00:00:00.123' AS updated_at FROM clientes_legado"
 
 
+# --- restamped corrections ------------------------------------------------------------------
+
+def correct_rows(target: DataFrame, spec: TableSpec, corrected: dict[str, Column], now: dt.datetime = MIGRATION_NOW) -> DataFrame:
+    """The table with ``corrected`` values; exactly the rows that these change are restamped."""
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(value) for c, value in corrected.items()])
+    changes = target.where(differs).select(spec.key, *[value.alias(c) for c, value in corrected.items()])
+    return update_with_touch(target, changes, spec.key, list(corrected), now, spec.audit_column)
+
+
+def correct_store_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores with their state codes in capitals; corrected rows carry the time of correction."""
+    return correct_rows(read_table(spark, data_dir, "lojas"), STORES, {"estado": F.upper("estado")})
+
+
+CORRECT_STORE_STATES_SQL = """
+SELECT id_loja, nome_loja, cidade, upper(estado) AS estado,
+       CASE WHEN estado <> upper(estado) THEN TIMESTAMP '2025-08-04 00:00:00.123' ELSE updated_at END AS updated_at
+FROM lojas
+"""
+
+
+def correct_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with emails in lower case and without outer spaces; corrected rows carry the time of correction."""
+    return correct_rows(read_table(spark, data_dir, "clientes"), CUSTOMERS, {"email": F.lower(F.trim("email"))})
+
+
+CORRECT_CUSTOMER_EMAILS_SQL = """
+SELECT id_cliente, nome, lower(trim(email)) AS email, telefone, data_cadastro,
+       CASE WHEN email <> lower(trim(email)) THEN TIMESTAMP '2025-08-04 00:00:00.123' ELSE updated_at END AS updated_at
+FROM clientes
+"""
+
+
 # --- legacy migration -----------------------------------------------------------------------
 
 def split_legacy(legado: DataFrame, clientes: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:

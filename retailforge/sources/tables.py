@@ -24,6 +24,8 @@ from ..session import shared_dir
 from ..spec import SPECS, TableSpec
 
 RUN_COLUMN = "carga"
+# SQL for the current UTC wall time in whole milliseconds, whatever the session's zone.
+UTC_NOW = "CAST(date_trunc('MILLISECOND', convert_timezone(current_timezone(), 'UTC', localtimestamp())) AS TIMESTAMP_NTZ)"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -96,20 +98,25 @@ class TableStore:
         empty = self.spark.createDataFrame([], spec.schema).withColumn(RUN_COLUMN, F.lit(None).cast("string"))
         empty.write.mode("errorifexists").partitionBy(RUN_COLUMN).parquet(self.path(spec.name))
 
-    def run_written(self, name: str, run_id: str) -> bool:
-        return path_exists(self.spark, self.run_path(name, run_id))
-
     def write_run(self, df: DataFrame, spec: TableSpec, run_id: str) -> None:
         """Write one run's rows as its own partition, replacing an earlier attempt."""
+        self.write_runs(df.withColumn(RUN_COLUMN, F.lit(run_id)), spec)
+
+    def write_runs(self, df: DataFrame, spec: TableSpec) -> None:
+        """Write the rows of several runs, named in the run column, each as its own partition."""
         (
-            df.select(*spec.columns)
-            .withColumn(RUN_COLUMN, F.lit(run_id))
+            df.select(*spec.columns, RUN_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RUN_COLUMN)
             .parquet(self.path(spec.name))
         )
 
+    def empty_run(self, spec: TableSpec, run_id: str) -> None:
+        """Replace a run's rows by none."""
+        none = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        none.write.mode("overwrite").parquet(self.run_path(spec.name, run_id))
+
 
 def ensure_table(store: TableStore, spec: TableSpec) -> bool:
     """Create the table empty, with its declared schema, when absent; report whether created.
@@ -184,6 +191,15 @@ def append_rows(store: TableStore, df: DataFrame, spec: TableSpec, run_id: str,
     return rows.count()
 
 
+def lasting_stamp(spark: SparkSession, path: str, now: dt.datetime) -> dt.datetime:
+    """The time first given for ``path``, cut to milliseconds: later calls, in any session, get it back."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        first = now.replace(microsecond=now.microsecond - now.microsecond % 1000)
+        row = spark.range(1).select(F.lit(first.isoformat()).alias("stamp"))
+        row.coalesce(1).write.mode("overwrite").parquet(path)
+    return dt.datetime.fromisoformat(spark.read.parquet(path).first()["stamp"])
+
+
 def catalog_name(name: str, location: str) -> str:
     """A catalog name for a table at ``location``, unique per location."""
     return f"{name}_{hashlib.md5(location.encode()).hexdigest()[:10]}"
@@ -193,7 +209,8 @@ def ensure_stamp(store: TableStore, spec: TableSpec, now: dt.datetime) -> bool:
     """Give a base table that lacks the audit column the column, stamped ``now`` for its rows.
 
     Only catalog metadata changes (a column default); later reads of the store
-    see the stamp. Returns whether the column was added.
+    see the stamp. The store keeps the first stamp, so a later session gives the
+    same rows the same one. Returns whether the column was added.
     """
     base = store.base_path(spec.name)
     if base is None or not path_exists(store.spark, base):
@@ -204,8 +221,8 @@ def ensure_stamp(store: TableStore, spec: TableSpec, now: dt.datetime) -> bool:
     register_table(store.spark, table, base)
     added = ensure_column(
         store.spark, table, spec.audit_column, "TIMESTAMP_NTZ",
-        timestamp_ntz_literal(now.replace(microsecond=now.microsecond - now.microsecond % 1000)),
-        insert_default="CAST(date_trunc('MILLISECOND', localtimestamp()) AS TIMESTAMP_NTZ)",
+        timestamp_ntz_literal(lasting_stamp(store.spark, f"{store.root}/_carimbos/{spec.name}", now)),
+        insert_default=UTC_NOW,
     )
     store.base_catalog[spec.name] = table
     return added

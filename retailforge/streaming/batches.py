@@ -1,12 +1,12 @@
 """Incoming batches ingested as a stream, appended exactly once across restarts.
 
-Lines of one batch may arrive in several files. Every micro-batch first lands
-in a staging table partitioned by (id_lote, epoch); a batch is closed once a
-later batch has started to arrive, or when the stream is drained. Closed
-batches are checked as a whole: accepted ones are keyed and appended,
-rejected ones go to quarantine. Every write of an epoch replaces that epoch's
-own partitions, and the file source's checkpoint replays an interrupted epoch
-with the same files, so a restart neither loses nor repeats lines.
+Lines of one batch may arrive in several files, at any time. Every micro-batch
+first lands in a staging table; then each batch it touched is checked again as a
+whole, from all lines staged so far, and its result replaced: an accepted batch
+is appended, one that now holds a violation is withdrawn and goes to quarantine.
+Lines keep the keys they were given first. Every write of an epoch replaces that
+epoch's own partitions, and the file source's checkpoint replays an interrupted
+epoch with the same files, so a restart neither loses nor repeats lines.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..operators.keys import max_key
 from ..operators.keys import dense_index
 from ..session import shared_dir
-from ..sources.tables import TableStore, path_exists
+from ..sources.tables import RUN_COLUMN, TableStore, path_exists
 from ..spec import TableSpec
 
 LINE = ["id_lote", "linha"]
@@ -54,16 +54,8 @@ class BatchIngest:
         return f"{self.root}/quarantine"
 
     @property
-    def closed(self) -> str:
-        return f"{self.root}/closed"
-
-    @property
-    def late(self) -> str:
-        return f"{self.root}/late"
-
-    @property
-    def seen(self) -> str:
-        return f"{self.root}/seen"
+    def settled(self) -> str:
+        return f"{self.root}/settled"
 
     @property
     def base_top(self) -> str:
@@ -82,11 +74,19 @@ class BatchIngest:
         schema = T.StructType(self.raw_schema.fields + [T.StructField("epoch", T.LongType())])
         return self._read(self.staging, schema)
 
-    _SEEN = T.StructType([T.StructField("id_lote", T.LongType()), T.StructField("epoch", T.LongType())])
-    _CLOSED = T.StructType([
-        T.StructField("id_lote", T.LongType()), T.StructField("maior_id", T.LongType()), T.StructField("epoch", T.LongType()),
+    _SETTLED = T.StructType([
+        T.StructField("id_lote", T.LongType()), T.StructField("aceito", T.BooleanType()), T.StructField("maior_id", T.LongType()),
+        T.StructField("epoch", T.LongType()),
     ])
 
+    def _result_schema(self) -> T.StructType:
+        return T.StructType(
+            [f for f in self.raw_schema.fields if f.name in LINE]
+            + [self.spec.schema[self.spec.key]]
+            + [self.spec.schema[v] for v in self.values]
+            + [self.spec.schema[self.spec.audit_column], T.StructField("epoch", T.LongType())]
+        )
+
     def _base_top(self) -> int:
         """Largest key of the target before the stream, computed once and kept."""
         if not path_exists(self.spark, self.base_top):
@@ -95,73 +95,49 @@ class BatchIngest:
         return int(self.spark.read.parquet(self.base_top).first()[0])
 
     # --- one micro-batch --------------------------------------------------------------------
-    def process(self, rows: DataFrame | None, epoch: int, drain: bool = False) -> None:
-        """Stage an epoch's rows, then close and load every batch that is complete.
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        """Stage an epoch's rows and settle every batch they belong to.
 
-        Only small ledgers are scanned per epoch (batches seen, batches closed
-        with the key ceiling reached); the staged lines of closing batches are
-        read through partition pruning on id_lote.
+        Only state of earlier epochs is read, so a replay gives the same result.
         """
         shared_dir(self.spark)
         base_top = self._base_top()
         mark = F.lit(epoch).cast("long").alias("epoch")
-        closed_before = self._read(self.closed, self._CLOSED).where(F.col("epoch") < epoch)
-        if rows is not None:
-            _overwrite_partitions(rows.select("*", mark), self.staging, ["id_lote", "epoch"])
-            _overwrite_partitions(rows.select("id_lote").distinct().select("id_lote", mark), self.seen, ["epoch"])
-            self._record_late_lines(rows, closed_before, mark)
-        seen = self._read(self.seen, self._SEEN).where(F.col("epoch") <= epoch).select("id_lote").distinct()
-        open_batches = seen.join(closed_before.select("id_lote"), "id_lote", "left_anti")
-        if not drain:
-            newest = seen.agg(F.max("id_lote")).first()[0]
-            if newest is None:
-                return
-            open_batches = open_batches.where(F.col("id_lote") < F.lit(newest))
-        closing = [r.id_lote for r in open_batches.collect()]
-        if not closing:
-            return
-        lines = self._staged().where(F.col("id_lote").isin(closing) & (F.col("epoch") <= epoch))
+        _overwrite_partitions(rows.select("*", mark), self.staging, ["epoch"])
+        staged = self._staged().where(F.col("epoch") <= epoch)
+        touched = staged.where(F.col("epoch") == epoch).select("id_lote").distinct()
+        lines = staged.join(touched, "id_lote", "left_semi")
         checked = self.check(lines).checkpoint(eager=True)
         rejected_batches = checked.where(F.size("violacoes") > 0).select("id_lote").distinct()
         accepted = checked.join(rejected_batches, "id_lote", "left_anti")
         rejected = checked.join(rejected_batches, "id_lote", "left_semi")
         _overwrite_partitions(rejected.select(*LINE, "violacoes", mark), self.quarantine, ["epoch"])
-        run_id = f"stream-{epoch:012d}"
-        top = max(base_top, closed_before.agg(F.max("maior_id")).first()[0] or 0)
-        keyed = dense_index(accepted, LINE, self.spec.key, top + 1)
+
+        earlier = self._read(self.appended, self._result_schema()).where(F.col("epoch") < epoch)
+        # A line keeps its first key and stamp when its batch is written again.
+        given = earlier.groupBy(*LINE).agg(F.min(self.spec.key).alias(self.spec.key), F.min(self.spec.audit_column).alias(self.spec.audit_column))
+        known = accepted.join(given, LINE)
+        settled = self._read(self.settled, self._SETTLED).where(F.col("epoch") < epoch)
+        top = max(base_top, settled.agg(F.max("maior_id")).first()[0] or 0)
+        keyed = dense_index(accepted.join(given, LINE, "left_anti"), LINE, self.spec.key, top + 1)
         stamp = F.lit(self.stamp().isoformat(sep=" ", timespec="milliseconds")).cast("timestamp_ntz")
-        rows_out = keyed.select(*LINE, self.spec.key, *self.values, stamp.alias(self.spec.audit_column)).checkpoint(eager=True)
-        ceiling = rows_out.agg(F.max(self.spec.key)).first()[0] or top
+        columns = [*LINE, self.spec.key, *self.values, self.spec.audit_column]
+        rows_out = keyed.withColumn(self.spec.audit_column, stamp).select(*columns).unionByName(known.select(*columns)).checkpoint(eager=True)
+        ceiling = max(top, rows_out.agg(F.max(self.spec.key)).first()[0] or 0)
         _overwrite_partitions(rows_out.select("*", mark), self.appended, ["epoch"])
-        self.store.write_run(rows_out, self.spec, run_id)
+        self.store.write_runs(rows_out.withColumn(RUN_COLUMN, F.concat(F.lit("stream-"), "id_lote")), self.spec)
+        withdrawn = rejected_batches.join(self._latest(settled).where("aceito"), "id_lote", "left_semi")
+        for row in withdrawn.toLocalIterator():  # rare: batches accepted before a violating line arrived
+            self.store.empty_run(self.spec, f"stream-{row.id_lote}")
         # Recorded last: a replayed epoch recomputes and rewrites the same partitions.
-        ledger = self.spark.createDataFrame([(b, int(ceiling), epoch) for b in closing], self._CLOSED)
-        _overwrite_partitions(ledger, self.closed, ["epoch"])
+        ledger = touched.join(rejected_batches.withColumn("_bad", F.lit(True)), "id_lote", "left").select(
+            "id_lote", F.col("_bad").isNull().alias("aceito"), F.lit(int(ceiling)).cast("long").alias("maior_id"), mark)
+        _overwrite_partitions(ledger, self.settled, ["epoch"])
 
-    def _record_late_lines(self, rows: DataFrame, closed_before: DataFrame, mark) -> None:
-        """Keep lines that reach an already closed batch and were not part of it.
-
-        Redelivered copies of processed lines are expected and ignored; a line
-        never seen before cannot join its batch any more (the batch was written
-        whole), so it goes to the ``late`` table instead of being lost.
-        """
-        closed_ids = closed_before.select("id_lote").distinct()
-        touched = rows.join(closed_ids, "id_lote", "left_semi")
-        if touched.limit(1).count() == 0:
-            return
-        line_schema = T.StructType([T.StructField("id_lote", T.LongType()), T.StructField("linha", T.IntegerType()),
-                                    T.StructField("epoch", T.LongType())])
-        known = (
-            self._read(self.appended, line_schema).select(*LINE)
-            .unionByName(self._read(self.quarantine, line_schema).select(*LINE))
-            .join(touched.select("id_lote").distinct(), "id_lote", "left_semi")
-        )
-        late = touched.join(known, LINE, "left_anti")
-        _overwrite_partitions(late.select("*", mark), self.late, ["epoch"])
-
-    def late_lines(self) -> DataFrame:
-        schema = T.StructType(self.raw_schema.fields + [T.StructField("epoch", T.LongType())])
-        return self._read(self.late, schema)
+    @staticmethod
+    def _latest(settled: DataFrame) -> DataFrame:
+        """The last settlement of every batch."""
+        return settled.groupBy("id_lote").agg(F.max("epoch").alias("epoch"), F.max_by("aceito", "epoch").alias("aceito"))
 
     # --- running the stream -----------------------------------------------------------------
     def _writer(self, source_path: str, max_files_per_trigger: int):
@@ -175,27 +151,23 @@ class BatchIngest:
         )
 
     def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
-        """Consume every file available now, then close the batches still open."""
-        query = self._writer(source_path, max_files_per_trigger).trigger(availableNow=True).start()
-        query.awaitTermination()
-        self.drain()
+        """Consume every file available now; later files may still add to any batch."""
+        self._writer(source_path, max_files_per_trigger).trigger(availableNow=True).start().awaitTermination()
 
     def start(self, source_path: str, every: str = "1 minute", max_files_per_trigger: int = 10):
-        """Keep ingesting as files land; returns the running query (stop it, then ``drain`` at end of input)."""
+        """Keep ingesting as files land; returns the running query."""
         return self._writer(source_path, max_files_per_trigger).trigger(processingTime=every).start()
 
-    def drain(self) -> None:
-        """Close every open batch (end of input); safe to call again."""
-        last = self._read(self.seen, self._SEEN).agg(F.max("epoch")).first()[0]
-        if last is None:
-            return
-        self.process(None, int(last) + 1, drain=True)
+    def _current(self, path: str, schema: T.StructType) -> DataFrame:
+        latest = self._latest(self._read(self.settled, self._SETTLED)).select("id_lote", "epoch")
+        return self._read(path, schema).join(latest, ["id_lote", "epoch"], "left_semi").drop("epoch")
 
     def result(self) -> DataFrame:
-        schema = T.StructType(
-            [f for f in self.raw_schema.fields if f.name in LINE]
-            + [self.spec.schema[self.spec.key]]
-            + [self.spec.schema[v] for v in self.values]
-            + [self.spec.schema[self.spec.audit_column], T.StructField("epoch", T.LongType())]
-        )
-        return self._read(self.appended, schema).drop("epoch")
+        """The lines of all batches accepted as of now, with their keys."""
+        return self._current(self.appended, self._result_schema())
+
+    def quarantined(self) -> DataFrame:
+        """The lines of all batches rejected as of now, with the rules they break."""
+        fields = [f for f in self.raw_schema.fields if f.name in LINE]
+        return self._current(self.quarantine, T.StructType([
+            *fields, T.StructField("violacoes", T.ArrayType(T.StringType())), T.StructField("epoch", T.LongType())]))

@@ -23,17 +23,6 @@ def test_heavy_stores_bounds(spark, data_root, folder):
         assert abs(est - exact[store]) <= 0.001 * n
 
 
-def test_heavy_hitters_small_summary(spark):
-    # Few counters over many partitions: estimates stay low by at most N/(k+1).
-    rows = [(1,)] * 3000 + [(2,)] * 1500 + [(i,) for i in range(10, 4000)]
-    df = spark.createDataFrame(rows, "v long").repartition(7)
-    from retailforge.operators.sketches import frequent_values
-    estimates, n = frequent_values(df, "v", 20)
-    est = {r.value: r.estimate for r in estimates.collect()}
-    assert n == len(rows)
-    assert 3000 - n / 21 <= est[1] <= 3000 and 1500 - n / 21 <= est[2] <= 1500
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_distinct_customers_within_error(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"

@@ -102,3 +102,23 @@ def test_legacy_base_table_gets_stamped(spark, tmp_path, sf0001):
     assert lojas.count() == 4 and report["lojas"].menor_id == 3
     stamps = {r.updated_at for r in lojas.collect()}
     assert stamps == {dt.datetime(2025, 8, 5, 0, 0, 0, 456000)}
+
+
+def test_restart_replaces_an_incomplete_write(spark, sf0001, tmp_path):
+    from retailforge.plans.generate import generate_store_rows
+    p = L.LoadParams()
+    store = TableStore(spark, str(tmp_path / "db"), base_dir=sf0001)
+    L.ensure_schema(store, p.now)
+    first, n = L.reserve_keys(store, p)["lojas"]
+    store.write_run(generate_store_rows(spark, n - 1, seed=p.seed, first_id=first, now=p.now), STORES, p.run_id)
+    L.daily_load(store, p)
+    assert sorted(r.id_loja for r in store.read_runs(STORES).collect()) == list(range(first, first + n))
+
+
+def test_first_stamp_lasts(spark, tmp_path):
+    import datetime as dt
+    from retailforge.sources.tables import lasting_stamp
+    first = dt.datetime(2025, 8, 4, 0, 0, 0, 123456)
+    path = str(tmp_path / "stamp")
+    assert lasting_stamp(spark, path, first) == dt.datetime(2025, 8, 4, 0, 0, 0, 123000)
+    assert lasting_stamp(spark.newSession(), path, first + dt.timedelta(days=1)) == dt.datetime(2025, 8, 4, 0, 0, 0, 123000)

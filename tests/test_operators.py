@@ -106,3 +106,19 @@ def test_append_valid_batch(spark, tmp_path, sf0001):
     assert store.read(ORDERS).count() == before + 20
     keys = sorted(r.id_pedido for r in scan_keys(store, ORDERS).where(F.col("id_pedido") > top).collect())
     assert keys == list(range(top + 1, top + 21))
+
+
+def test_huge_amounts_are_reported_not_fatal(spark):
+    from retailforge.functions.money import beyond_amount_limit, cents_half_up, to_stored_amount
+    values = [1e20, -1e300, float("inf"), float("nan"), 2.675, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double").select("i", cents_half_up("v").alias("c"))
+    rows = df.select("i", beyond_amount_limit(F.col("c")).alias("beyond"), to_stored_amount(F.col("c")).cast("string").alias("kept")).orderBy("i").collect()
+    assert [(r.beyond, r.kept) for r in rows] == [(True, None)] * 3 + [(False, None), (False, "2.68"), (False, None)]
+
+
+def test_wide_statuses_are_not_sent(spark):
+    import pytest
+    from retailforge.plans.transfer import reject_wide_statuses
+    reject_wide_statuses(spark.createDataFrame([("pago",), (None,)], "status string"))
+    with pytest.raises(ValueError):
+        reject_wide_statuses(spark.createDataFrame([("x" * 21,)], "status string"))

@@ -94,24 +94,30 @@ def test_late_older_change_keeps_apply_time(spark, tmp_path):
     assert row.status == "pago" and row.id_alteracao == 2 and row.aplicado_em == applied
 
 
-def test_new_line_for_closed_batch_is_kept_as_late(spark, tmp_path, sf0001):
+def test_late_pieces_settle_their_whole_batch_again(spark, tmp_path, sf0001):
     import datetime as dt
     schema = spark.read.parquet(f"{sf0001}/clientes_novos.parquet").schema
     t = dt.datetime(2025, 8, 5, 2)
-    # Made-up customer lines: batch 1 is closed when batch 2 starts; then a new line of batch 1
-    # and a copy of an old one arrive.
-    first = [(1, 1, "Ana", "a@example.com", None, None, t), (1, 2, "Bia", "b@example.com", None, None, t),
-             (2, 1, "Caio", "c@example.com", None, None, t)]
-    second = [(1, 3, "Davi", "d@example.com", None, None, t), (1, 2, "Bia", "b@example.com", None, None, t)]
-    landing = tmp_path / "landing"
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(landing / "a"))
-    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(landing / "b"))
-    root = str(tmp_path / "ingest")
-    ingest = S.customer_ingest(spark, TableStore(spark, f"{root}/db", base_dir=sf0001), root, schema)
-    ingest.run(str(landing / "*"))
-    appended = sorted((r.id_lote, r.linha) for r in ingest.result().collect())
-    assert appended == [(1, 1), (1, 2), (2, 1)]
-    assert [(r.id_lote, r.linha) for r in ingest.late_lines().collect()] == [(1, 3)]
+    line = lambda lote, linha, nome: (lote, linha, nome, f"{linha}@example.com", None, None, t)
+    landing, root = tmp_path / "landing", str(tmp_path / "ingest")
+
+    def arrive(name, *lines):
+        """Made-up customer lines land; the stream starts anew, takes them and stops."""
+        spark.createDataFrame(list(lines), schema).coalesce(1).write.parquet(str(landing / name))
+        ingest = S.customer_ingest(spark, TableStore(spark, f"{root}/db", base_dir=sf0001), root, schema)
+        ingest.run(str(landing / "*"))
+        lines = {(r.id_lote, r.linha): r.id_cliente for r in ingest.result().collect()}
+        stored = ingest.store.read_runs(ingest.spec).select("id_cliente").collect()
+        assert sorted(r.id_cliente for r in stored) == sorted(lines.values())
+        return lines, {(r.id_lote, r.linha) for r in ingest.quarantined().collect() if r.violacoes}
+
+    first, _ = arrive("a", line(1, 1, "Ana"), line(2, 1, "Caio"))
+    assert set(first) == {(1, 1), (2, 1)}
+    # A new line, and an old one delivered again, after the stop and after a later batch began.
+    second, _ = arrive("b", line(1, 2, "Bia"), line(1, 1, "Ana"))
+    assert set(second) == {(1, 1), (1, 2), (2, 1)} and first.items() <= second.items() and len(set(second.values())) == 3
+    third, bad = arrive("c", line(1, 3, "D" * 101), line(3, 1, "Eva"))
+    assert set(third) == {(2, 1), (3, 1)} and bad == {(1, 3)} and third[3, 1] not in second.values()
 
 
 def test_continuous_change_stream(spark, sf001, tmp_path):
