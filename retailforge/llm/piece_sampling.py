@@ -38,7 +38,7 @@ class Lattice:
         model = SentencePieceProcessor(model_file=path)
         scores = np.array([model.get_score(i) for i in range(model.get_piece_size())])
         ranked = scores.min() < -1000
-        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.text, self.pieces = [b""] * len(scores), {}
         for i, score in enumerate(scores.tolist()):
             if model.is_byte(i):
@@ -54,7 +54,8 @@ class Lattice:
         self.keys = keys[order]
         self.likely = np.zeros(1 << 20, bool)  # by a key's top bits: rules out most strings at once
         self.likely[self.keys >> _TOP] = True
-        self.ids, self.weights = (np.array(x)[order] for x in zip(*self.pieces.values(), strict=True))
+        ids, weights = zip(*self.pieces.values(), strict=True)
+        self.ids, self.weights = np.array(ids, np.int32)[order], np.array(weights, np.float32)[order]
         self.spans = sorted({len(t) for t in self.pieces})
         self.lengths = np.array([len(t) for t in self.text])
         self.flat = np.frombuffer(b"".join(self.text), np.uint8)
@@ -66,8 +67,8 @@ class Lattice:
         Returns the edges by end node: (end, bytes spanned, piece, chance that at most this
         edge ends there). Each unit has one node more than bytes.
         """
-        unit = np.repeat(np.arange(len(sizes)), sizes)
-        depth = np.arange(1, len(data) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)  # of the node behind each byte
+        unit = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        depth = (np.arange(1, len(data) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)  # of the node behind each byte
         up, total = powers(len(data)), np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_CODES[data] * up[0], dtype=np.uint64, out=total[1:])
         lead = data & 0xC0 != 0x80
@@ -87,9 +88,9 @@ class Lattice:
                 whole = last[(width[last] == length) & lead[last + 1 - length]]
                 for back in range(length):
                     bare[whole - back] = False
-            found.append((last, np.full(len(last), length), self.ids[at], self.weights[at]))
+            found.append((last.astype(np.int32), np.full(len(last), length, np.int32), self.ids[at], self.weights[at]))
         single = np.flatnonzero(bare)
-        found.append((single, np.ones(len(single), np.int64), self.bytes[data[single]], np.full(len(single), RARE)))
+        found.append((single.astype(np.int32), np.ones(len(single), np.int32), self.bytes[data[single]], np.full(len(single), RARE, np.float32)))
         last, length, piece, weight = map(np.concatenate, zip(*found, strict=True))
 
         order = np.lexsort((last, depth[last]))
