@@ -65,3 +65,10 @@ def test_successive_watermarks_export_each_stamp_once(spark, sf001, tmp_path):
     assert len(exported) == len(set(exported))
     everything = T.rows_changed_since(tables, dt.datetime(2025, 6, 1)).count()
     assert len(exported) == everything
+
+
+def test_corrections_restamp_exactly_the_corrected_rows(spark, sf001):
+    from retailforge.plans import tables
+    from tests.oracle import assert_same, duck
+    assert_same(tables.correct_store_states(spark, sf001), duck(sf001), tables.CORRECT_STORE_STATES_SQL)
+    assert_same(tables.correct_customer_emails(spark, sf001), duck(sf001), tables.CORRECT_CUSTOMER_EMAILS_SQL)
