@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..sources.parquet import read_table
-from .words import slices
+from .words import byte_letters, slices
 
 BUDGET = 1024
 REMEMBERED = 200_000  # words whose counts a worker keeps at hand
@@ -28,13 +28,6 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 UNITS = regex.compile(r"\s*(?<! )'(?:s|t|re|ve|m|ll|d)|\s*(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+")
 
 
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte in the vocabulary: itself if it prints, else the next free one from 256."""
-    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    free = iter(range(256, 512))
-    return [chr(b) if b in printing else chr(next(free)) for b in range(256)]
-
-
 class _Units(dict):
     """Counts of units met before, packed; worked out when first asked for."""
 
@@ -67,7 +60,7 @@ class PrefixCounter:
         self.special = regex.compile("|".join(map(regex.escape, specials)) or r"(?!)")
         self.vocabulary = set(tokenizer.get_vocab(with_added_tokens=False))
         self.longest = max(map(len, self.vocabulary))
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         merge = tokenizer.model.tokenize
         self.stays = lru_cache(500_000)(lambda a, b: [t.value for t in merge(a + b)] == [a, b])
         self.known: dict[str, tuple[int, int]] = {}

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..session import new_work_path
 from ..sources.parquet import read_table
@@ -111,24 +112,26 @@ def decode_block(block: Block, model: Frequencies, checkpoint: int = 0) -> np.nd
     return out
 
 
-def token_frequencies(docs: DataFrame, tokenizer: str, end_id: int, text_col: str) -> np.ndarray:
-    """How often each id occurs in all texts: one number per id of the vocabulary."""
+def token_frequencies(staged: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` ids occurs in the staged blocks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer)
-        total = np.zeros(max(words.size, end_id + 1), np.int64)
-        for batch in slices(batches, "text"):
-            total[:words.size] += words.count(batch["text"])
-            total[end_id] += len(batch)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["token", "n"])
-
-    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "token int, n long").where("n > 0")
-    rows = found.groupBy("token").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(1 + max((r["token"] for r in rows), default=end_id), np.int64)
-    for r in rows:
-        counts[r["token"]] = r["n"]
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                total += np.bincount(np.frombuffer(ids.as_buffer(), _id_type(size)), minlength=size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype=np.int32)), pa.array(total)], names=["token", "n"])
+
+    counts = np.zeros(size, np.int64)
+    for token, n in staged.select("ids").mapInArrow(count, "token int, n long").where("n > 0").groupBy("token").agg(F.sum("n")).collect():
+        counts[token] = n
     return counts
 
 
+def _id_type(size: int) -> str:
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+_STAGED = "part int, block int, doc_ids array<long>, lengths array<int>, ids binary"
 _BLOCKS = ("part int, block int, doc_ids array<long>, lengths array<int>, tokens int, lanes int, stream binary, "
            "states binary, places array<int>, crc32 long")
 
@@ -138,38 +141,51 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     Returns the token counts, the files' shared model. Null and empty texts hold the end
     alone; rows without an id come first; equal ids follow one another. A text longer than
-    a block makes a block of its own. ``path`` must not exist yet.
+    a block makes a block of its own. ``path`` must not exist yet. Texts are tokenised once:
+    the ids wait in the shared folder until all of them are counted.
     """
+    spark = docs.sparkSession
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    counts = token_frequencies(narrow, tokenizer, end_id, "text")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_docs = narrow.repartitionByRange(parts, "id").sortWithinPartitions("id", F.xxhash64("text")).withColumn("part", F.spark_partition_id())
+    size = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, model, block = encoder(tokenizer), frequencies(counts), 0
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, block, part = encoder(tokenizer), 0, 0
         held: list[tuple] = []
 
-        def packed(part: int) -> pa.RecordBatch:
-            ids = np.concatenate([x[0] for x in held])
-            names = [i for x in held for i in x[2]]
-            row = {"part": part, "block": block, "doc_ids": names, "lengths": np.concatenate([x[1] for x in held])}
-            return pa.RecordBatch.from_pylist([row | encode_block(ids, model)._asdict()], schema)
+        def packed() -> pa.RecordBatch:
+            ids, lengths, names = zip(*held, strict=True)
+            columns = [[part], [block], [np.concatenate(names)], [np.concatenate(lengths)], [np.concatenate(ids).astype(_id_type(size)).tobytes()]]
+            return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, staged_schema, strict=True)], schema=staged_schema)
 
-        part = 0
         for batch in slices(batches, "text", 2 << 20):
             part = batch["part"][0].as_py()
-            held.append((*words.encode(batch["text"], end_id), batch["id"].to_pylist()))
+            held.append((*words.encode(batch["text"], end_id), np.array(batch["id"].to_pylist(), object)))
             if sum(len(x[0]) for x in held) >= BLOCK_TOKENS:
-                yield packed(part)
+                yield packed()
                 held.clear()
                 block += 1
         if held:
-            yield packed(part)
+            yield packed()
 
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())),
-                        ("tokens", pa.int32()), ("lanes", pa.int32()), ("stream", pa.binary()), ("states", pa.binary()),
-                        ("places", pa.list_(pa.int32())), ("crc32", pa.int64())])
-    sorted_docs.mapInArrow(encode, _BLOCKS).write.option("compression", "none").parquet(path)
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = frequencies(counts)
+        for batch in batches:
+            for row in range(len(batch)):
+                own = batch.slice(row, 1)
+                ids = np.frombuffer(own["ids"][0].as_buffer(), _id_type(size)).astype(np.uint32)
+                block = [pa.array([x], f.type) for x, f in zip(encode_block(ids, model), block_fields, strict=True)]
+                yield pa.RecordBatch.from_arrays([*own.columns[:4], *block], names=[*own.schema.names[:4], *Block._fields])
+
+    staged_schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("ids", pa.binary())])
+    block_fields = pa.schema([("tokens", pa.int32()), ("lanes", pa.int32()), ("stream", pa.binary()), ("states", pa.binary()),
+                              ("places", pa.list_(pa.int32())), ("crc32", pa.int64())])
+    waiting = new_work_path(spark, "token_ids")
+    sorted_docs.mapInArrow(tokenize, _STAGED).write.option("compression", "zstd").parquet(waiting)
+    staged = spark.read.schema(_STAGED).parquet(waiting)
+    counts = token_frequencies(staged, size)
+    staged.mapInArrow(compress, _BLOCKS).write.option("compression", "none").parquet(path)
     return counts
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
-from .words import split_words
+from .words import byte_letters, split_words
 
-REMEMBERED = 300_000
+REMEMBERED = 400_000
+#: Words that NFC leaves as they are and that hold no white space or special token.
+PLAIN = regex.compile(r"[!-;=-~\u00a1-\u024f]+")
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -19,6 +24,33 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _pattern(path: str) -> regex.Pattern | None:
+    """How a byte-level tokenizer cuts lower-case text before it merges; None if it works otherwise."""
+    with open(path, encoding="utf-8") as f:
+        config = json.load(f)
+    changes = [x["type"] for x in (config["normalizer"] or {}).get("normalizers", [])]
+    cuts = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if changes != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in cuts] != ["Split", "ByteLevel"]:
+        return None
+    return regex.compile(cuts[0]["pattern"]["Regex"])
+
+
+class _Pieces(dict):
+    """Ids of the pieces met before, packed; worked out when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merge = tokenizer.model.tokenize
+        self.letters = dict(enumerate(byte_letters()))
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        packed = self[piece] = array("I", [t.id for t in self.merge(spelled)]).tobytes()
+        return packed
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file whose tokens never reach across white space."""
 
@@ -26,20 +58,26 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
         self.known: dict[int, bytes] = {}
+        self.pattern, self.pieces = _pattern(path), _Pieces(self.tokenizer)
+
+    def word(self, text: str) -> bytes:
+        """A word's ids, packed. Most words go to the merges at once; the tokenizer's other steps would not change them."""
+        if self.pattern and PLAIN.fullmatch(text):
+            return b"".join([self.pieces[p] for p in self.pattern.findall(text.lower())])
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def distinct(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(row of each word, its number among the distinct words, their ids end to end, and how many each has)."""
         words = split_words(column)
         hashes, first, index = np.unique(words.hashes, return_index=True, return_inverse=True)
-        names = hashes.tolist()
-        new = [i for i, h in enumerate(names) if h not in self.known]
+        names, known = hashes.tolist(), self.known
         text, starts, ends = words.data.tobytes(), words.starts[first].tolist(), words.ends[first].tolist()
-        if len(self.known) + len(new) > REMEMBERED:
-            new, self.known = list(range(len(names))), {}
-        found = self.tokenizer.encode_batch_fast([text[starts[i]:ends[i]].decode() for i in new], add_special_tokens=False)
-        for i, encoding in zip(new, found, strict=True):
-            self.known[names[i]] = np.array(encoding.ids, np.uint32).tobytes()
-        packed = [self.known[h] for h in names]
+        if len(known) > REMEMBERED:  # words that still occur stay
+            known = self.known = {h: known[h] for h in names if h in known}
+        for h, a, b in zip(names, starts, ends, strict=True):
+            if h not in known:
+                known[h] = self.word(text[a:b].decode())
+        packed = [known[h] for h in names]
         return words.rows, index, np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
 
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +92,6 @@ class WordEncoder:
         out[inner] = ids[ragged(starts[index], taken)]
         return out, held + 1
 
-    def count(self, column: pa.Array) -> np.ndarray:
-        """How often each id occurs in the column."""
-        _, index, ids, lengths = self.distinct(column)
-        times = np.repeat(np.bincount(index, minlength=len(lengths)), lengths)
-        return np.bincount(ids, times, minlength=self.size).astype(np.int64)
-
 
 @lru_cache(2)
 def encoder(path: str) -> WordEncoder:

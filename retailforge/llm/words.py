@@ -58,6 +58,13 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return (_UP[:n], _DOWN[:n]) if n <= _BLOCK else (_steps(n, _BYTE_STEP), _steps(n, pow(_BYTE_STEP, -1, 1 << 64)))
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it prints, else the next free one from 256."""
+    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return [chr(b) if b in printing else chr(next(free)) for b in range(256)]
+
+
 class Words(NamedTuple):
     """All words of a column, in order: their hash, row, and byte range in ``data``."""
 
