@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from .keys import dense_index
 from .scan import min_over_later
 
+_STRETCH_BITS = 20
+
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
     """One row per change: redeliveries are identical copies of the whole row.
@@ -33,27 +35,27 @@ def latest_changes(changes: DataFrame, entity: str = "id_pedido", order: tuple[s
     )
 
 
-def sequence_changes(changes: DataFrame, entity: str = "id_pedido", order: tuple[str, ...] = ("alterado_em", "id_alteracao")) -> DataFrame:
-    """Number each entity's changes 1, 2, ... in ``order`` and attach the next change's time.
+def sequence_changes(changes: DataFrame, entity: str = "id_pedido", order: tuple[str, ...] = ("alterado_em", "id_alteracao"),
+                     carry: tuple[str, ...] = ()) -> DataFrame:
+    """Number each entity's changes 1, 2, ... in ``order`` and attach what follows each of them.
 
-    Adds ``versao`` (position within the entity), ``_g`` (global position) and
-    ``next_at`` (time of the entity's next change, NULL for the last). The work
-    is a global range-partitioned sort, so one entity with very many changes is
-    spread over several tasks; the per-entity first position is a partial
-    aggregation and the successor lookup joins on the evenly spread position.
+    Adds ``versao`` (position within the entity), ``has_next``, ``next_at`` (time of
+    the entity's next change, NULL for the last) and ``next_<column>`` for each column
+    in ``carry``. Positions come from a global range-partitioned sort. The position of
+    an entity's first change is looked up by entity and stretch of positions, so even
+    an entity with most of all changes meets no more than a stretch of them in one task.
     """
-    indexed = dense_index(changes, [entity, *order], "_g")
-    first = indexed.groupBy(entity).agg(F.min("_g").alias("_g0"))
+    indexed = dense_index(changes, [entity, *order], "_g").withColumn("_stretch", F.shiftright("_g", _STRETCH_BITS))
+    ends = indexed.groupBy(entity).agg(F.min("_g").alias("_g0"), F.max("_g").alias("_g1"))
+    first = ends.select(entity, "_g0", F.explode(F.sequence(F.shiftright("_g0", _STRETCH_BITS), F.shiftright("_g1", _STRETCH_BITS))).alias("_stretch"))
+    follow = {"next_at": order[0], **{f"next_{c}": c for c in carry}}
     successor = indexed.select(
-        (F.col("_g") - 1).alias("_g"), F.col(entity).alias("_next_entity"), F.col(order[0]).alias("_next_at")
-    )
-    return (
-        indexed.join(first, entity)
-        .withColumn("versao", (F.col("_g") - F.col("_g0") + 1).cast("int"))
-        .join(successor, "_g", "left")
-        .withColumn("next_at", F.when(F.col("_next_entity") == F.col(entity), F.col("_next_at")))
-        .drop("_g0", "_next_entity", "_next_at")
-    )
+        (F.col("_g") - 1).alias("_g"), F.col(entity).alias("_next_entity"), *[F.col(c).alias(f"_{name}") for name, c in follow.items()])
+    joined = indexed.join(first, [entity, "_stretch"]).join(successor, "_g", "left").withColumn(
+        "has_next", F.coalesce(F.col("_next_entity") == F.col(entity), F.lit(False)))
+    return joined.select(
+        *changes.columns, (F.col("_g") - F.col("_g0") + 1).cast("int").alias("versao"), "has_next",
+        *[F.when(F.col("has_next"), F.col(f"_{name}")).alias(name) for name in follow])
 
 
 def overtaken_changes(changes: DataFrame, entity: str = "id_pedido", time_col: str = "alterado_em",

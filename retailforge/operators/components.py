@@ -38,9 +38,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .agg(F.min("nl").alias("nl"))
             .withColumnRenamed("a", "node")
         )
+        # Written out, so that the jump below shuffles both sides and a label held by very many nodes can be split.
         hooked = labels.join(from_neighbours, "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
+        ).checkpoint(eager=True)
         # Pointer jumping: take the label of the label.
         jumped = (
             hooked.alias("h")

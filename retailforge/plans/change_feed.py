@@ -149,13 +149,12 @@ ORDER_STATUS_HISTORY_SQL = _HISTORY_SQL + "SELECT id_pedido, CAST(versao AS INTE
 
 def transitions(pedidos: DataFrame, feed: DataFrame) -> DataFrame:
     """Count (status before, status after) over consecutive versions of each order."""
-    history = version_history(pedidos, feed)
-    nxt = history.select("id_pedido", (F.col("versao") - 1).alias("versao"), F.col("status").alias("para"))
-    return (
-        history.join(nxt, ["id_pedido", "versao"])
-        .groupBy(F.col("status").alias("de"), "para")
-        .agg(F.count(F.lit(1)).alias("vezes"))
-    )
+    changes = distinct_changes(feed.drop("recebido_em")).join(pedidos.select("id_pedido"), "id_pedido", "left_semi")
+    seq = sequence_changes(changes, carry=("status",))
+    firsts = seq.where(F.col("versao") == 1).select("id_pedido", F.col("status").alias("para"))
+    from_stored = pedidos.select("id_pedido", F.col("status").alias("de")).join(firsts, "id_pedido").select("de", "para")
+    between = seq.where("has_next").select(F.col("status").alias("de"), F.col("next_status").alias("para"))
+    return from_stored.union(between).groupBy("de", "para").agg(F.count(F.lit(1)).alias("vezes"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.sql import email_key_sql, phone_key_sql, strip_space_sql, trimmed_length_sql
@@ -269,25 +269,18 @@ SELECT id_cliente, telefone, {phone_key_sql('telefone')} AS telefone_normalizado
 def gaps_in_keys(df: DataFrame, key: str, table: str) -> DataFrame:
     """Maximal runs of unused integers between the smallest and largest key.
 
-    A gap starts at k+1 for a key k whose successor is unused, and ends at k-1
-    for a key k whose predecessor is unused; two anti-joins on the key find
-    these edges without sorting the table. Sorted together, the edges read
-    (min-1, s1, e1, s2, e2, ..., max+1): each start pairs with the next edge,
-    and the two outer edges have no partner. Only the edges, few for dense
-    tables, are ranked.
+    Keys are compared with their successor within stretches of about a million
+    integers, which takes one shuffle of the keys; a second, small step compares
+    the last key of each stretch with the first of the next one in use.
     """
-    keys = _distinct_keys(df, key).select(F.col(key).alias("k"))
-    starts = keys.select((F.col("k") + 1).alias("k")).join(keys, "k", "left_anti").select(F.col("k").alias("v"), F.lit(0).alias("tag"))
-    ends = keys.select((F.col("k") - 1).alias("k")).join(keys, "k", "left_anti").select(F.col("k").alias("v"), F.lit(1).alias("tag"))
-    edges = dense_index(starts.unionByName(ends), ["v", "tag"], "i")
-    first = edges.where(F.col("tag") == 0).select("i", F.col("v").alias("de"))
-    last = edges.where(F.col("tag") == 1).select((F.col("i") - 1).alias("i"), F.col("v").alias("ate"))
-    return first.join(last, "i").select(
-        F.lit(table).alias("tabela"),
-        F.col("de").cast("bigint").alias("de"),
-        F.col("ate").cast("bigint").alias("ate"),
-        (F.col("ate") - F.col("de") + 1).cast("bigint").alias("faltam"),
-    )
+    keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"), F.shiftright(F.col(key).cast("bigint"), 20).alias("stretch"))
+    inner = keys.select("k", F.lead("k").over(Window.partitionBy("stretch").orderBy("k")).alias("following"))
+    stretches = dense_index(keys.groupBy("stretch").agg(F.min("k").alias("low"), F.max("k").alias("high")), ["stretch"], "i")
+    outer = stretches.select("i", F.col("high").alias("k")).join(
+        stretches.select((F.col("i") - 1).alias("i"), F.col("low").alias("following")), "i").select("k", "following")
+    return inner.union(outer).where(F.col("following") > F.col("k") + 1).select(
+        F.lit(table).alias("tabela"), (F.col("k") + 1).alias("de"), (F.col("following") - 1).alias("ate"),
+        (F.col("following") - F.col("k") - 1).alias("faltam"))
 
 
 def key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

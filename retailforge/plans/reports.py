@@ -507,3 +507,91 @@ FROM clientes c LEFT JOIN (SELECT id_cliente, count(*) AS n FROM pedidos WHERE i
   ON p.id_cliente = c.id_cliente
 GROUP BY 1
 """
+
+
+# --- customer value -------------------------------------------------------------------------
+
+def lifetime_value(pedidos: DataFrame, as_of: dt.date = AS_OF, horizon: int = 12) -> DataFrame:
+    """Paid revenue per customer and active month, and the revenue of the next ``horizon`` months at an unchanged pace.
+
+    The pace is measured from the month of the first paid order to that of ``as_of``,
+    or of the last paid order if that is later. NULL amounts count as 0.
+    """
+    month = F.year("data_pedido") * 12 + F.month("data_pedido")
+    monthly = (
+        pedidos.where(is_paid() & F.col("id_cliente").isNotNull() & F.col("data_pedido").isNotNull())
+        .groupBy("id_cliente", month.alias("mes"))
+        .agg(F.coalesce(F.sum("valor_total"), F.lit(0)).alias("receita"))
+    )
+    value = monthly.groupBy("id_cliente").agg(
+        F.sum("receita").cast("decimal(20,2)").alias("receita_paga"), F.count(F.lit(1)).cast("int").alias("meses_ativos"),
+        (F.greatest(F.max("mes"), F.lit(as_of.year * 12 + as_of.month)) - F.min("mes") + 1).cast("int").alias("meses_observados"),
+    )
+    revenue = F.col("receita_paga").cast("double")
+    return value.select(
+        "id_cliente", "receita_paga", "meses_ativos", (revenue / F.col("meses_ativos")).alias("receita_por_mes_ativo"),
+        "meses_observados", (horizon * revenue / F.col("meses_observados")).alias("valor_projetado"),
+    )
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid revenue per active month and the value projected for the next twelve months, per customer."""
+    return lifetime_value(read_table(spark, data_dir, "pedidos"))
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH p AS (
+  SELECT id_cliente, CAST(coalesce(sum(valor_total), 0) AS DECIMAL(20,2)) AS receita_paga,
+         CAST(count(DISTINCT date_trunc('month', data_pedido)) AS INTEGER) AS meses_ativos,
+         CAST(greatest(max(year(data_pedido) * 12 + month(data_pedido)), 2025 * 12 + 8) - min(year(data_pedido) * 12 + month(data_pedido)) + 1 AS INTEGER) AS meses_observados
+  FROM pedidos WHERE {_SK} = 'pago' AND id_cliente IS NOT NULL AND data_pedido IS NOT NULL GROUP BY 1
+)
+SELECT id_cliente, receita_paga, meses_ativos, CAST(receita_paga AS DOUBLE) / meses_ativos AS receita_por_mes_ativo,
+       meses_observados, 12 * CAST(receita_paga AS DOUBLE) / meses_observados AS valor_projetado
+FROM p
+"""
+
+
+# --- unusual amounts ------------------------------------------------------------------------
+
+def amount_outliers(pedidos: DataFrame) -> DataFrame:
+    """Paid orders outside 1.5 interquartile ranges around the quartiles of their store and month.
+
+    Orders are first counted per store, month and amount. Quartiles and the test need
+    only these counts; the orders themselves are then looked up by all three columns,
+    so a store with a large share of all orders stays spread.
+    """
+    paid = pedidos.where(is_paid() & F.col("id_loja").isNotNull() & F.col("data_pedido").isNotNull() & F.col("valor_total").isNotNull()).select(
+        "id_pedido", "id_loja", F.trunc("data_pedido", "month").alias("mes"), "valor_total")
+    counts = paid.groupBy("id_loja", "mes", "valor_total").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = counts.groupBy("id_loja", "mes").agg(F.percentile("valor_total", [0.25, 0.75], F.col("n")).alias("q"))
+    # Quartiles of cents lie on quarters of a cent, so four decimals hold them exactly.
+    low, high = (F.round(F.col("q")[i], 4).cast("decimal(14,4)") for i in (0, 1))
+    fence = (high - low) * F.lit("1.5").cast("decimal(2,1)")
+    limits = quartiles.select("id_loja", "mes", (low - fence).cast("decimal(16,5)").alias("limite_inferior"),
+                              (high + fence).cast("decimal(16,5)").alias("limite_superior"))
+    unusual = counts.drop("n").join(limits, ["id_loja", "mes"]).where("valor_total < limite_inferior OR valor_total > limite_superior")
+    return paid.join(unusual, ["id_loja", "mes", "valor_total"]).select(
+        "id_pedido", "id_loja", "mes", "valor_total", "limite_inferior", "limite_superior")
+
+
+def order_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders whose amount is unusual for their store and month, with the limits."""
+    return amount_outliers(read_table(spark, data_dir, "pedidos"))
+
+
+ORDER_AMOUNT_OUTLIERS_SQL = f"""
+WITH p AS (
+  SELECT id_pedido, id_loja, CAST(date_trunc('month', data_pedido) AS DATE) AS mes, valor_total FROM pedidos
+  WHERE {_SK} = 'pago' AND id_loja IS NOT NULL AND data_pedido IS NOT NULL AND valor_total IS NOT NULL
+),
+q AS (
+  SELECT id_loja, mes, CAST(round(quantile_cont(CAST(valor_total AS DOUBLE), 0.25), 4) AS DECIMAL(14,4)) AS q1,
+         CAST(round(quantile_cont(CAST(valor_total AS DOUBLE), 0.75), 4) AS DECIMAL(14,4)) AS q3
+  FROM p GROUP BY 1, 2
+),
+l AS (SELECT id_loja, mes, CAST(q1 - 1.5 * (q3 - q1) AS DECIMAL(16,5)) AS limite_inferior, CAST(q3 + 1.5 * (q3 - q1) AS DECIMAL(16,5)) AS limite_superior FROM q)
+SELECT p.id_pedido, p.id_loja, p.mes, p.valor_total, l.limite_inferior, l.limite_superior
+FROM p JOIN l ON l.id_loja = p.id_loja AND l.mes = p.mes
+WHERE p.valor_total < l.limite_inferior OR p.valor_total > l.limite_superior
+"""

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.sql import trimmed_length_sql
-from ..functions.text import too_long, trimmed_length
+from ..functions.sql import email_key_sql, phone_key_sql, trimmed_length_sql
+from ..functions.text import normalize_email, normalize_phone, too_long, trimmed_length
 from ..functions.timeutil import stamp_literal
 from ..operators.audit import update_with_touch
 from ..operators.constraints import violations
@@ -20,6 +20,7 @@ from ..sources.tables import UTC_NOW, TableStore, catalog_name, ensure_column, e
 from ..spec import CUSTOMERS, LONG_RULE, RETAIL_TABLES, STORES, TableSpec
 
 MIGRATION_NOW = dt.datetime(2025, 8, 4, 0, 0, 0, 123000)
+CONTACTS_NOW = dt.datetime(2025, 8, 5, 0, 0, 0, 456000)
 CHANGED_SINCE = dt.datetime(2025, 8, 1, 0, 0, 0)
 
 
@@ -106,6 +107,26 @@ FROM clientes
 """
 
 
+def standard_contacts() -> dict[str, Column]:
+    """One spelling of emails and phones; a value that has none stays as it is."""
+    return {"email": F.coalesce(normalize_email("email"), F.col("email")), "telefone": F.coalesce(normalize_phone("telefone"), F.col("telefone"))}
+
+
+def standardize_customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with one spelling of emails and phones, written to a new place; changed rows carry the time of the update."""
+    path = f"{new_work_path(spark, 'standardize_customer_contacts')}/clientes"
+    correct_rows(read_table(spark, data_dir, "clientes"), CUSTOMERS, standard_contacts(), CONTACTS_NOW).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+STANDARDIZE_CUSTOMER_CONTACTS_SQL = f"""
+WITH n AS (SELECT *, coalesce({email_key_sql()}, email) AS e, coalesce({phone_key_sql()}, telefone) AS t FROM clientes)
+SELECT id_cliente, nome, e AS email, t AS telefone, data_cadastro,
+       CASE WHEN e <> email OR t <> telefone THEN TIMESTAMP '2025-08-05 00:00:00.456' ELSE updated_at END AS updated_at
+FROM n
+"""
+
+
 # --- legacy migration -----------------------------------------------------------------------
 
 def split_legacy(legado: DataFrame, clientes: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:

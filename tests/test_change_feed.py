@@ -64,3 +64,15 @@ def test_wide_status_rejects_the_update(spark, tmp_path):
     with pytest.raises(ValueError):
         write_applied(apply_changes(pedidos, feed, flag="_largo"), str(root))
     assert list(root.iterdir()) == []
+
+
+def test_changes_are_numbered_across_stretches(spark, monkeypatch):
+    from retailforge.operators import changes
+    monkeypatch.setattr(changes, "_STRETCH_BITS", 2)
+    rows = [(i, 7 if i % 3 else i, i * 10, f"s{i}") for i in range(1, 30)]
+    df = spark.createDataFrame(rows, "id_alteracao long, id_pedido long, alterado_em long, status string")
+    got = {r.id_alteracao: r for r in changes.sequence_changes(df, carry=("status",)).collect()}
+    hot = [r[0] for r in rows if r[1] == 7]
+    assert [got[i].versao for i in hot] == list(range(1, len(hot) + 1))
+    assert [got[i].next_status for i in hot] == [f"s{i}" for i in hot[1:]] + [None]
+    assert not got[3].has_next and got[3].versao == 1 and got[3].next_at is None

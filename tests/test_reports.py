@@ -21,6 +21,8 @@ CASES = [
     (R.customer_signup_cohorts, R.CUSTOMER_SIGNUP_COHORTS_SQL),
     (R.first_order_delay, R.FIRST_ORDER_DELAY_SQL),
     (R.orders_per_customer_histogram, R.ORDERS_PER_CUSTOMER_HISTOGRAM_SQL),
+    (R.customer_lifetime_value, R.CUSTOMER_LIFETIME_VALUE_SQL),
+    (R.order_amount_outliers, R.ORDER_AMOUNT_OUTLIERS_SQL),
 ]
 
 

@@ -72,3 +72,11 @@ def test_corrections_restamp_exactly_the_corrected_rows(spark, sf001):
     from tests.oracle import assert_same, duck
     assert_same(tables.correct_store_states(spark, sf001), duck(sf001), tables.CORRECT_STORE_STATES_SQL)
     assert_same(tables.correct_customer_emails(spark, sf001), duck(sf001), tables.CORRECT_CUSTOMER_EMAILS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_standard_contacts_match_sql(spark, data_root, folder):
+    from retailforge.plans import tables
+    from tests.oracle import assert_same, duck
+    data_dir = f"{data_root}/{folder}"
+    assert_same(tables.standardize_customer_contacts(spark, data_dir), duck(data_dir), tables.STANDARDIZE_CUSTOMER_CONTACTS_SQL)
