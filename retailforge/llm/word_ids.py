@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 from .words import byte_letters, split_words
 
 REMEMBERED = 400_000
-#: Words that NFC leaves as they are and that hold no white space or special token.
-PLAIN = regex.compile(r"[!-;=-~\u00a1-\u024f]+")
+#: What NFC or more than lower case may change, white space other than that between words, and how special tokens begin.
+ODD = regex.compile(r"[^\n!-~\u00a1-\u024f]|<\|")
+_END = b"."  # of a word; ids take four bytes each
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -25,14 +26,14 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _pattern(path: str) -> regex.Pattern | None:
-    """How a byte-level tokenizer cuts lower-case text before it merges; None if it works otherwise."""
+    """How a byte-level tokenizer cuts lower-case text before it merges, or the end of a line; None if it works otherwise."""
     with open(path, encoding="utf-8") as f:
         config = json.load(f)
     changes = [x["type"] for x in (config["normalizer"] or {}).get("normalizers", [])]
     cuts = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
     if changes != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in cuts] != ["Split", "ByteLevel"]:
         return None
-    return regex.compile(cuts[0]["pattern"]["Regex"])
+    return regex.compile(cuts[0]["pattern"]["Regex"] + r"|\n")
 
 
 class _Pieces(dict):
@@ -44,6 +45,9 @@ class _Pieces(dict):
         self.letters = dict(enumerate(byte_letters()))
 
     def __missing__(self, piece: str) -> bytes:
+        if piece == "\n":
+            self[piece] = _END
+            return _END
         if len(self) >= REMEMBERED:
             self.clear()
         spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
@@ -60,23 +64,44 @@ class WordEncoder:
         self.known: dict[int, bytes] = {}
         self.pattern, self.pieces = _pattern(path), _Pieces(self.tokenizer)
 
-    def word(self, text: str) -> bytes:
-        """A word's ids, packed. Most words go to the merges at once; the tokenizer's other steps would not change them."""
-        if self.pattern and PLAIN.fullmatch(text):
-            return b"".join([self.pieces[p] for p in self.pattern.findall(text.lower())])
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def slowly(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def spell(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The ids of each of the given words, packed.
+
+        Most words are cut and merged all at once; the tokenizer's other steps would not change them.
+        """
+        lines = np.full(int(sizes.sum()) + len(sizes), ord("\n"), np.uint8)
+        lines[ragged(np.cumsum(sizes + 1) - sizes - 1, sizes)] = data[ragged(starts, sizes)]
+        text = lines.tobytes().decode()
+        words = text.split("\n")[:-1]
+        if self.pattern is None:
+            return [self.slowly(w) for w in words]
+        pieces = self.pieces
+        found = [pieces[p] for p in self.pattern.findall(text.lower())]
+        length = np.fromiter(map(len, found), np.int64, len(found))
+        ends = np.cumsum(length)[length == len(_END)].tolist()
+        packed = b"".join(found)
+        out = [packed[a:b - 1] for a, b in zip([0, *ends], ends, strict=False)]
+        odd = [m.start() for m in ODD.finditer(text)]
+        if odd:
+            last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            for i in np.unique(np.searchsorted(last, odd, side="right")).tolist():
+                out[i] = self.slowly(words[i])
+        return out
 
     def distinct(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(row of each word, its number among the distinct words, their ids end to end, and how many each has)."""
         words = split_words(column)
         hashes, first, index = np.unique(words.hashes, return_index=True, return_inverse=True)
         names, known = hashes.tolist(), self.known
-        text, starts, ends = words.data.tobytes(), words.starts[first].tolist(), words.ends[first].tolist()
         if len(known) > REMEMBERED:  # words that still occur stay
             known = self.known = {h: known[h] for h in names if h in known}
-        for h, a, b in zip(names, starts, ends, strict=True):
-            if h not in known:
-                known[h] = self.word(text[a:b].decode())
+        new = [i for i, h in enumerate(names) if h not in known]
+        if new:
+            at = first[new]
+            known.update(zip([names[i] for i in new], self.spell(words.data, words.starts[at], words.ends[at] - words.starts[at]), strict=True))
         packed = [known[h] for h in names]
         return words.rows, index, np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
 
