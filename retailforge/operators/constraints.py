@@ -20,10 +20,6 @@ def violations(rules: list[tuple[str, Column]]) -> Column:
     return F.array_sort(F.array_compact(F.array(*named)))
 
 
-def width_rules(widths: dict[str, int], names: dict[str, str]) -> list[tuple[str, Column]]:
-    return [(names[c], too_long(c, w)) for c, w in widths.items()]
-
-
 def amount_rule(rounded: Column, name: str = "valor_fora_do_limite") -> tuple[str, Column]:
     return (name, beyond_amount_limit(rounded))
 

@@ -17,11 +17,11 @@ from ..functions.vocab import STATE_CODES
 from ..functions.text import normalize_email, normalize_phone, strip_space, too_long
 from ..operators.components import connected_components
 from ..operators.keys import dense_index
+from ..session import checkpointed
 from ..sources.parquet import read_table
 from ..spec import CUSTOMERS, LONG_RULE, ORDERS, STORES, TableSpec
 
 
-
 def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {s.name: read_table(spark, data_dir, s.name) for s in (STORES, CUSTOMERS, ORDERS)}
 
@@ -168,15 +168,18 @@ GROUP BY e HAVING count(DISTINCT id_cliente) > 1
 """
 
 
-def _star_edges(keyed: DataFrame, link: str, node: str) -> DataFrame:
-    """Link every member of a group to the group's smallest member.
+def _star_edges(keyed: DataFrame, link: str, node: str, slices: int = 256) -> DataFrame:
+    """Connect the members of each group through their smallest ones.
 
-    This yields one edge per member instead of every pair; the group minimum is
-    a partial aggregation, so a very large group costs no more than its rows.
+    Every member is linked to the smallest of its slice of the group, and those to the
+    smallest of all: one edge per member instead of every pair, and no task holds more
+    than a slice of a very large group.
     """
-    members = keyed.where(F.col(link).isNotNull()).select(link, node)
-    smallest = members.groupBy(link).agg(F.min(node).alias("_root"))
-    return members.join(smallest, link).select(F.col(node).alias("src"), F.col("_root").alias("dst"))
+    members = keyed.where(F.col(link).isNotNull()).select(link, node, F.pmod(F.xxhash64(node), F.lit(slices)).alias("_slice"))
+    nearest = members.groupBy(link, "_slice").agg(F.min(node).alias("_near"))
+    smallest = nearest.groupBy(link).agg(F.min("_near").alias("_root"))
+    return members.join(nearest, [link, "_slice"]).select(F.col(node).alias("src"), F.col("_near").alias("dst")).union(
+        nearest.join(smallest, link).select("_near", "_root"))
 
 
 def duplicate_clusters(clientes: DataFrame) -> DataFrame:
@@ -185,7 +188,8 @@ def duplicate_clusters(clientes: DataFrame) -> DataFrame:
     ).where(F.col("id_cliente").isNotNull())
     edges = _star_edges(keyed, "_email", "id_cliente").union(_star_edges(keyed, "_phone", "id_cliente"))
     labels = connected_components(edges.where(F.col("src") != F.col("dst")))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
+    # Written out, so that the join shuffles both sides and can split a very large group.
+    sizes = checkpointed(labels.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho")))
     return labels.join(sizes, "component").select(
         F.col("node").alias("id_cliente"), F.col("component").alias("grupo"), "tamanho"
     )

@@ -54,6 +54,9 @@ class TableStore:
     def run_path(self, name: str, run_id: str) -> str:
         return f"{self.path(name)}/{RUN_COLUMN}={run_id}"
 
+    def catalog_table(self, name: str) -> str:
+        return catalog_name(name, self.path(name))
+
     def _has_base(self, name: str) -> bool:
         bp = self.base_path(name)
         return bp is not None and path_exists(self.spark, bp)
@@ -121,15 +124,31 @@ class TableStore:
 def ensure_table(store: TableStore, spec: TableSpec) -> bool:
     """Create the table empty, with its declared schema, when absent; report whether created.
 
+    A created table is also declared in the session catalog, as ``store.catalog_table``.
     An existing table keeps its schema and rows, even if they differ from the
     declaration.
     """
     if store.exists(spec.name):
         return False
     store.create_empty(spec)
+    declare_table(store, spec)
     return True
 
 
+def declare_table(store: TableStore, spec: TableSpec) -> str:
+    """Make a table that the store wrote known to the session catalog; return its name there.
+
+    The catalog holds the declared types and widths, so an SQL insert of a longer value
+    fails. Calling again only adds the runs written since; a new session whose catalog
+    does not last calls it once.
+    """
+    table = store.catalog_table(spec.name)
+    store.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({spec.ddl()}, {RUN_COLUMN} STRING) USING parquet "
+                    f"PARTITIONED BY ({RUN_COLUMN}) LOCATION '{store.path(spec.name)}'")
+    store.spark.catalog.recoverPartitions(table)
+    return table
+
+
 def ensure_column(spark: SparkSession, table: str, column: str, sql_type: str, existing_value: str,
                   insert_default: str | None = None) -> bool:
     """Add ``column`` to a catalog table when absent; report whether it was added.

@@ -121,3 +121,13 @@ def test_key_gaps_edge_cases(spark):
     assert gaps_in_keys(dense, "id", "t").count() == 0
     empty = spark.createDataFrame([], "id long")
     assert gaps_in_keys(empty, "id", "t").count() == 0
+
+
+def test_a_shared_email_is_linked_in_slices(spark):
+    """Half of all customers share one address; no slice of it, and so no task, holds many of them."""
+    keyed = spark.range(20_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'a@b' ELSE concat('c', id) END AS email")
+    edges = Q._star_edges(keyed, "email", "id").where("src != dst")
+    assert edges.count() == 9_999
+    assert {r.component for r in Q.connected_components(edges).select("component").distinct().collect()} == {0}
+    busiest = edges.groupBy("dst").count().agg({"count": "max"}).first()[0]
+    assert busiest < 400

@@ -1,10 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailforge.plans import tables as T
-from retailforge.sources.tables import TableStore, ensure_table
-from retailforge.spec import ORDERS
+from retailforge.sources.tables import TableStore, declare_table, ensure_table
+from retailforge.spec import ORDERS, STORES
 
 from .oracle import assert_same, duck
 
@@ -39,6 +40,24 @@ def test_ensure_creates_once(spark, tmp_path):
     assert store.read(ORDERS).columns == ORDERS.columns
 
 
+def test_created_table_is_declared_in_the_catalog(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "db"))
+    ensure_table(store, STORES)
+    table = store.catalog_table("lojas")
+    declared = spark.sql(f"SHOW CREATE TABLE {table}").first()[0]
+    assert "VARCHAR(80)" in declared and "CHAR(2)" in declared
+    insert = f"INSERT INTO {table} PARTITION (carga = 'a') VALUES (1, '{{}}', 'Natal', 'RN', TIMESTAMP_NTZ '2025-08-04 00:00:00')"
+    with pytest.raises(Exception, match="(?i)exceed"):
+        spark.sql(insert.format("x" * 81))
+    assert store.read(STORES).count() == 0
+    spark.sql(insert.format("x" * 80))
+    assert ensure_table(store, STORES) is False
+    assert store.read(STORES).count() == spark.table(table).count() == 1
+    store.write_run(store.read(STORES).withColumn("id_loja", F.lit(2)), STORES, "b")
+    assert declare_table(store, STORES) == table
+    assert sorted(r.id_loja for r in spark.table(table).collect()) == [1, 2]
+
+
 def test_state_padding(spark):
     lojas = spark.createDataFrame(
         [(1, "S", None), (2, "SP", None), (3, "SPX", None), (4, "x" * 81, None)],
