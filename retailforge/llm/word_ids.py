@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from .words import byte_letters, split_words
 
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000  # words a worker keeps at hand, about 150 bytes each
 #: What NFC or more than lower case may change, white space other than that between words, and how special tokens begin.
 ODD = regex.compile(r"[^\n!-~\u00a1-\u024f]|<\|")
 _END = b"."  # of a word; ids take four bytes each
