@@ -16,24 +16,28 @@ from ..sources.parquet import read_table
 from .classes import class_components
 
 COSINE = 0.9
-FILTERS_EACH = 24
+FILTERS_EACH = 24  # of each set
+MISSED = 1 / 1500  # the chance that two vectors just at the limit share no filter, at most
+PAIRS = 5000  # tried to measure that chance
 MEMBERS = 16  # unrelated vectors that share a filter, about
 BLOCK = 2048  # vectors of one filter compared at once
 
 
 def filter_codes(dim: int, vectors: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray, float]:
-    """Two sets of random unit vectors for the halves of ``dim``, and the least sum that passes.
+    """Random unit vectors in either half of the space, and the least sum that passes.
 
-    Every pair of one code from each set is a filter direction. There are so many that a
+    Every pair of one code from each half is a filter direction. There are so many that a
     vector passes ``FILTERS_EACH`` of them and a filter holds ``MEMBERS`` unrelated vectors
-    on average, however many vectors there are.
+    on average, however many vectors there are. The space is cut in half at random, so that
+    all pairs of vectors with one cosine have the same chance to share a filter.
     """
     rng = np.random.default_rng([seed, dim])
     side = max(8, int(np.ceil(np.sqrt(vectors * FILTERS_EACH / MEMBERS))))
+    axes, _ = np.linalg.qr(rng.standard_normal((dim, dim)))
     codes = []
-    for width in (dim // 2, dim - dim // 2):
-        c = rng.standard_normal((side, max(1, width)))
-        codes.append(c / np.linalg.norm(c, axis=1, keepdims=True))
+    for half in (axes[:dim // 2], axes[dim // 2:]):
+        c = rng.standard_normal((side, len(half)))
+        codes.append(c / np.linalg.norm(c, axis=1, keepdims=True) @ half)
     share = min(0.5, FILTERS_EACH / side**2)
     return codes[0], codes[1], NormalDist().inv_cdf(1 - share) * float(np.sqrt(2 / dim))
 
@@ -46,9 +50,7 @@ def passed_filters(vectors: np.ndarray, codes: tuple[np.ndarray, np.ndarray, flo
     that miss the limit even with the best second half are skipped.
     """
     first, second, limit = codes
-    half = vectors.shape[1] // 2
-    a = vectors[:, :half] @ first.T if half else np.zeros((len(vectors), len(first)))
-    b = vectors[:, half:] @ second.T
+    a, b = vectors @ first.T, vectors @ second.T
     # The k-th largest sum is that of an i-th and a j-th largest part with i * j <= k.
     best_a, best_b = (-np.sort(-x, axis=1)[:, :FILTERS_EACH] for x in (a, b))
     i, j = np.nonzero(np.outer(np.arange(1, best_a.shape[1] + 1), np.arange(1, best_b.shape[1] + 1)) <= FILTERS_EACH)
@@ -63,8 +65,49 @@ def passed_filters(vectors: np.ndarray, codes: tuple[np.ndarray, np.ndarray, flo
     return (np.concatenate(rows), np.concatenate(filters)) if rows else (row, i)
 
 
-def new_links(vectors: np.ndarray, filters: list[np.ndarray], here: int, apart: np.ndarray | None, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors of one filter are linked, and which of these links no smaller common filter finds."""
+def shared_filter(x: np.ndarray, y: np.ndarray, codes: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
+    """Whether each row of ``x`` passes a filter that the same row of ``y`` passes."""
+    row, found = passed_filters(np.concatenate([x, y]), codes)
+    _, first, times = np.unique(np.stack([row % len(x), found]), axis=1, return_index=True, return_counts=True)
+    return np.bincount(row[first[times > 1]] % len(x), minlength=len(x)) > 0
+
+
+def random_pairs(rng: np.random.Generator, count: int, dim: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in random directions, and for each another one at ``cosine``."""
+    x, away = rng.standard_normal((2, count, dim))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    return x, cosine * x + np.sqrt(max(0.0, 1 - cosine**2)) * away
+
+
+def sets_needed(dim: int, vectors: int, cosine: float) -> int:
+    """How many sets of filters keep the chance to miss a pair at ``cosine`` within ``MISSED``.
+
+    The more vectors, the narrower the filters and the more pairs one set misses. Sets miss
+    a pair independently of each other, so the chance falls as a power of their number. That
+    of one set is measured on random pairs and taken two standard errors higher.
+    """
+    if dim == 1 or vectors < 2:
+        return 1
+    codes, rng, missed = filter_codes(dim, vectors, 0), np.random.default_rng(dim), 0
+    for _ in range(0, PAIRS, 125):
+        missed += 125 - np.count_nonzero(shared_filter(*random_pairs(rng, 125, dim, cosine), codes))
+    chance = min((missed + 2 * np.sqrt(missed + 1) + 1) / PAIRS, 1 - 1 / PAIRS)
+    return int(np.ceil(np.log(MISSED) / np.log(chance)))
+
+
+def unit_vectors(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def new_links(vectors: np.ndarray, filters: list[np.ndarray], apart: np.ndarray | None, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors of one filter are linked, and which of these links no smaller common filter finds.
+
+    ``filters``: the smaller ones that each vector passes.
+    """
     linked = vectors @ vectors.T >= cosine
     np.fill_diagonal(linked, False)
     if apart is not None:
@@ -73,7 +116,6 @@ def new_links(vectors: np.ndarray, filters: list[np.ndarray], here: int, apart:
         return linked, linked
     member = np.repeat(np.arange(len(filters)), [len(x) for x in filters])
     smaller = np.concatenate(filters)
-    member, smaller = member[smaller < here], smaller[smaller < here]
     _, column, times = np.unique(smaller, return_inverse=True, return_counts=True)
     both = times[column] > 1
     table = np.zeros((len(vectors), int(column.max(initial=-1)) + 1), np.float32)
@@ -86,8 +128,9 @@ def link_vectors(df: DataFrame, cosine: float = COSINE, id_col: str = "vec_id",
 
     ``n_links`` counts the other rows found with a cosine of at least ``cosine`` in double
     precision, ``component_id`` is the smallest id that links reach and ``kept`` marks it.
-    No pair below the limit is linked. A pair just at 0.9 is missed about once in 1,500,
-    closer pairs hardly ever; tests measure this against all pairs.
+    No pair below the limit is linked. A pair just at the limit is missed once in 1,500
+    times at most, however many vectors there are, and closer pairs hardly ever: larger
+    tables get more sets of filters.
 
     Vectors that are null, empty or zero, or hold null or non-finite numbers, link with
     nothing; neither do vectors of different lengths. Equal vectors are compared once and
@@ -96,11 +139,14 @@ def link_vectors(df: DataFrame, cosine: float = COSINE, id_col: str = "vec_id",
     """
     number = F.col("vector")
     sound = F.coalesce(F.forall(number, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(number, lambda x: x != 0), F.lit(False))
-    rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    # Every vector is sent to all its filters: as it came, single precision takes half the room.
+    kind = "array<float>" if dict(df.dtypes)[vector_col] == "array<float>" else "array<double>"
+    rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
     rows = rows.withColumn("node", F.when(sound, F.xxhash64("vector")))
     classes = checkpointed(rows.where("node IS NOT NULL").groupBy("node").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")))
-    count = classes.count()
+    counts = {r["dim"]: r["n"] for r in classes.groupBy(F.size("vector").alias("dim")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    sets = {dim: sets_needed(dim, n, cosine) for dim, n in counts.items()}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = {}
@@ -111,43 +157,47 @@ def link_vectors(df: DataFrame, cosine: float = COSINE, id_col: str = "vec_id",
                 own = np.flatnonzero(lengths == dim)
                 for at in range(0, len(own), 1024):
                     part = batch.take(pa.array(own[at:at + 1024]))
-                    x = part["vector"].flatten().to_numpy().reshape(-1, dim)
-                    x = x / np.abs(x).max(axis=1, keepdims=True)
-                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    x = unit_vectors(part["vector"].flatten().to_numpy().reshape(-1, dim))
                     if dim not in codes:
-                        codes[dim] = filter_codes(int(dim), count)
-                    row, found = passed_filters(x, codes[dim])
-                    ends = np.searchsorted(row, np.arange(len(part) + 1))
-                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int64()))
-                    unit = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * dim, pa.int32()), pa.array(x.ravel()))
+                        codes[dim] = [filter_codes(int(dim), counts[dim], 1 + k) for k in range(sets[dim])]
+                    passed = [passed_filters(x, own_set) for own_set in codes[dim]]
+                    row = np.concatenate([rows for rows, _ in passed])
+                    found = np.concatenate([k * len(codes[dim][0][0])**2 + filters for k, (_, filters) in enumerate(passed)])
+                    order = np.argsort(row, kind="stable")
+                    row, found = row[order], found[order]
+                    begins = np.searchsorted(row, np.arange(len(part)))[row]
+                    smaller = np.arange(len(row)) - begins  # how many; a row's filters are in order
+                    ends = np.r_[0, np.cumsum(smaller)]
+                    inside = np.arange(ends[-1]) + np.repeat(begins - ends[:-1], smaller)
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[inside], pa.int64()))
                     taken = pa.array(row)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found, pa.int64()), pa.array(np.full(len(row), dim), pa.int32()), part["node"].take(taken),
-                         part["copies"].take(taken), unit.take(taken), lists.take(taken)],
-                        names=["filter", "dim", "node", "copies", "vector", "filters"])
+                         part["copies"].take(taken), part["vector"].take(taken), lists],
+                        names=["filter", "dim", "node", "copies", "vector", "smaller"])
 
     sent = classes.select("node", "copies", "vector").mapInArrow(
-        send, "filter long, dim int, node long, copies long, vector array<double>, filters array<long>")
+        send, f"filter long, dim int, node long, copies long, vector {kind}, smaller array<long>")
     large = sent.groupBy("filter", "dim").count().where(F.col("count") > BLOCK).select(
         "filter", "dim", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    bins = 1 + count * FILTERS_EACH // 20_000
+    bins = 1 + sum(n * sets[dim] for dim, n in counts.items()) * FILTERS_EACH // 20_000
     placed = sent.join(large, ["filter", "dim"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     placed = placed.withColumn("side", F.pmod("node", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = placed.select("filter", "dim", "node", "copies", "vector", "filters", "side", F.least("side", "other").alias("low"),
+    met = placed.select("filter", "dim", "node", "copies", "vector", "smaller", "side", F.least("side", "other").alias("low"),
                         F.greatest("side", "other").alias("high"), F.pmod(F.xxhash64("filter", "dim"), F.lit(bins)).alias("bin"))
 
     def compare(table: pa.Table) -> pa.Table:
         node, copies, side, place = (table[c].to_numpy() for c in ("node", "copies", "side", "filter"))
         dims = table["dim"].to_numpy()
         apart = table["low"][0].as_py() != table["high"][0].as_py()
-        vectors, filters = table["vector"].to_pandas().to_numpy(), table["filters"].to_pandas().to_numpy()
+        vectors, smaller = table["vector"].to_pandas().to_numpy(), table["smaller"].to_pandas().to_numpy()
         order = np.lexsort((dims, place))
         edges = np.flatnonzero((np.diff(place[order]) != 0) | (np.diff(dims[order]) != 0)) + 1
         out = []
         for own in np.split(order, edges):
             if len(own) < 2:
                 continue
-            linked, new = new_links(np.stack(vectors[own]), list(filters[own]), place[own[0]], side[own] if apart else None, cosine)
+            linked, new = new_links(unit_vectors(np.stack(vectors[own])), list(smaller[own]), side[own] if apart else None, cosine)
             if not linked.any():
                 continue
             label = np.arange(len(own))

@@ -3,12 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from retailforge.llm.mixing import mix_sources, word_count
 from retailforge.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
-from retailforge.llm.similar_vectors import link_vectors
+from retailforge.llm.similar_vectors import filter_codes, link_vectors, random_pairs, sets_needed, shared_filter
 
 
 def test_shards_are_even_gapless_and_repeatable(odd_docs, no_docs):
@@ -67,6 +68,18 @@ def test_vector_links_match_all_pairs(spark):
     assert link_vectors(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("vectors", [5_000, 200_000, 10_000_000])
+def test_near_vectors_share_a_filter_in_tables_of_any_size(vectors):
+    """Of 3,000 pairs just at the limit, two are missed on average at most."""
+    x, y = random_pairs(np.random.default_rng(8), 3000, 64, 0.9)
+    assert np.allclose((x * y).sum(axis=1), 0.9)
+    for k in range(sets_needed(64, vectors, 0.9)):
+        codes = filter_codes(64, vectors, 1 + k)
+        met = np.concatenate([shared_filter(x[at:at + 250], y[at:at + 250], codes) for at in range(0, len(x), 250)])
+        x, y = x[~met], y[~met]
+    assert len(x) <= 6
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
