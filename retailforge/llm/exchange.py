@@ -66,14 +66,32 @@ def _part_order(question: Question, parts: int) -> tuple[np.ndarray, np.ndarray]
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
+def _packed(x: np.ndarray, dense: bool) -> bytes:
+    """The array's bytes; if ``dense``, all first bytes, then all second ones and so on, compressed."""
+    if not dense:
+        return x.tobytes()
+    planes = np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(x: pa.Scalar, kind: str, dense: bool) -> np.ndarray:
+    if not dense:
+        return np.frombuffer(x.as_buffer(), kind)
+    buffer, width = x.as_buffer(), np.dtype(kind).itemsize
+    size = int.from_bytes(buffer[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(buffer[8:], size, codec="zstd"), np.uint8).reshape(width, size // width)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
 def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callable[..., pa.Table], schema: str,
-               parts: int | None = None) -> DataFrame:
+               parts: int | None = None, dense: bool = False) -> DataFrame:
     """Run the three steps over documents from ``in_chunks``.
 
     ``finish(table, replies, sums)`` gets a chunk's documents, an answer array per
     question aligned with its keys, and the summed part numbers per question.
     ``parts``: pieces of the key space, each of which one task must hold; default
-    twice the session's shuffle partitions.
+    twice the session's shuffle partitions. ``dense`` spends time on compression
+    to write less, which pays for many sorted keys.
     """
     parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -85,7 +103,7 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
             keys, values = question.keys[order], question.values[order]
             for part in range(parts):
                 span = slice(begins[part], begins[part + 1])
-                for name, x in zip(out, (part, chunk, kind, keys.dtype.str, keys[span].tobytes(), values[span].astype(np.int64).tobytes()), strict=True):
+                for name, x in zip(out, (part, chunk, kind, keys.dtype.str, _packed(keys[span], dense), _packed(values[span].astype(np.int64), dense)), strict=True):
                     out[name].append(x)
         return pa.table(out, pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("kind", pa.int32()), ("type", pa.string()), ("keys", pa.binary()), ("vals", pa.binary())]))
 
@@ -93,12 +111,12 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
         out = []
         for kind, answer in enumerate(answers):
             own = table.filter(pc.equal(table["kind"], kind))
-            keys = [np.frombuffer(x.as_buffer(), own["type"][0].as_py()) for x in own["keys"]]
-            values = [np.frombuffer(x.as_buffer(), np.int64) for x in own["vals"]]
+            keys = [_unpacked(x, own["type"][0].as_py(), dense) for x in own["keys"]]
+            values = [_unpacked(x, "<i8", dense) for x in own["vals"]]
             ends = np.cumsum([len(x) for x in keys])
             replies, sums = answer(np.concatenate(keys), np.concatenate(values))
             for chunk, x in zip(own["chunk"].to_pylist(), np.split(replies, ends[:-1]), strict=True):
-                out.append({"chunk": chunk, "part": own["part"][0].as_py(), "kind": kind, "replies": x.tobytes(),
+                out.append({"chunk": chunk, "part": own["part"][0].as_py(), "kind": kind, "replies": _packed(x, dense),
                             "type": x.dtype.str, "sums": sums.astype(np.float64).tobytes()})
         return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int32()), ("part", pa.int32()), ("kind", pa.int32()), ("replies", pa.binary()), ("type", pa.string()), ("sums", pa.binary())]))
 
@@ -108,7 +126,7 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
         for kind, question in enumerate(ask(table)):
             own = replied.filter(pc.equal(replied["kind"], kind))
             order, _ = _part_order(question, parts)
-            found = np.concatenate([np.frombuffer(x.as_buffer(), own["type"][0].as_py()) for x in own["replies"]])
+            found = np.concatenate([_unpacked(x, own["type"][0].as_py(), dense) for x in own["replies"]])
             back = np.empty_like(found)
             back[order] = found
             answered.append(back)

@@ -1,8 +1,8 @@
 """Score texts with a byte model trained on the corpus: prediction by partial matching.
 
-Every byte of a word is predicted from the up to seven bytes before it, the mark in
-front of the word included. The mark is a space, or a byte that stands for the text's
-kind, such as its language. A byte unseen after the longest context is predicted from
+A text is read as its words with one mark before, between and behind them. Every byte is
+predicted from the up to seven bytes before it, those of earlier words included. The mark
+is a space, or a byte that stands for the text's kind, such as its language. A byte unseen after the longest context is predicted from
 the next shorter one, at the price of an escape, and so on; symbols that the longer
 context had offered no longer count there.
 
@@ -26,32 +26,61 @@ from .words import LOWER, Words, scrambled, slices, split_words
 
 ORDER = 7
 SMOOTHING = 0.1
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
+BLOCK = 2 << 20  # bytes predicted at once
 SPACE, END = 0x20, 0x0A
 ESCAPE = 0.5  # what each distinct symbol of a context leaves to unseen ones (method D)
 _END_WORD = scrambled(np.array([END]))  # in place of a hash
 
 
-def byte_contexts(words: Words, which: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The predictions of the given words: (number of the word, predecessors and byte as one number).
+def inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges."""
+    edge = np.zeros(size + 1, np.int8)
+    edge[starts] += 1
+    edge[ends] -= 1
+    return np.cumsum(edge[:-1], dtype=np.int8) > 0
 
-    Each word has a mark in front and a space behind.
+
+def byte_contexts(words: Words, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The predictions of all texts, block by block: (row, predecessors and byte as one number).
+
+    Marks are predicted as spaces, but for the first, which is given. Each text closes with an end.
     """
-    length = (words.ends - words.starts)[which]
-    begins = np.r_[0, np.cumsum(length + 2)]
-    text = np.full(begins[-1], SPACE, np.uint8)
-    inside = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    text[np.repeat(begins[:-1] + 1, length) + inside] = LOWER[words.data[np.repeat(words.starts[which], length) + inside]]
-    text[begins[:-1]] = marks
-    word = np.repeat(np.arange(len(which)), length + 2)
-    at = np.arange(len(text)) - begins[word]  # the mark is not predicted
-    key = text.astype(np.uint64)
-    for back in range(1, ORDER + 1):
-        before = np.zeros(len(text), np.uint64)
-        before[back:] = text[:-back]
-        before[at < back] = 0
-        key |= before << np.uint64(8 * (8 - back))
-    return word[at > 0], key[at > 0]
+    length = words.ends - words.starts
+    sizes = np.bincount(words.rows, length + 1, minlength=len(marks)).astype(np.int64) + ORDER + 2
+    ends = np.cumsum(sizes)
+    begins = ends - sizes  # of seven zeros, so that no text sees the one before
+    starts = np.cumsum(length + 1) - length - 1 + (ORDER + 2) * words.rows.astype(np.int64) + ORDER + 1
+    text = np.repeat(marks.astype(np.uint8), sizes)
+    word = inside(starts, starts + length, len(text))
+    text[word] = LOWER[words.data[inside(words.starts, words.ends, len(words.data))]]
+    byte = np.where(word, text, np.uint8(SPACE))
+    byte[ends - 1] = END
+    text[(begins[:, None] + np.arange(ORDER)).ravel()] = 0
+    predicted = ~inside(begins, begins + ORDER + 1, len(text))
+    before = np.ndarray(len(text) - ORDER - 1, "<u8", text, strides=(1,))  # the eight bytes before each
+    for at in range(ORDER + 1, len(text), BLOCK):
+        span = slice(at, at + BLOCK)
+        own = predicted[span]
+        keys = before[at - ORDER - 1:at - ORDER - 1 + BLOCK] & ~np.uint64(255) | byte[span]
+        a, b = np.searchsorted(ends, [at, at + len(own) - 1], side="right")
+        rows = np.repeat(np.arange(a, b + 1), np.diff(np.minimum(ends[a:b + 1], at + len(own)), prepend=at))
+        yield rows[own], keys[own]
+
+
+def count_contexts(words: Words, marks: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct predictions, sorted, and how often training texts have each."""
+    keys, counts = [], []
+    for rows, found in byte_contexts(words, marks):
+        for own, weight in ((train[rows], 1), (~train[rows], 0)):
+            distinct, times = np.unique(found[own], return_counts=True)
+            keys.append(distinct)
+            counts.append((weight * times).astype(np.int32))
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
 
 
 def byte_pairs(docs: DataFrame) -> np.ndarray:
@@ -133,7 +162,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     just an end. Returns id_col, held_out, n_tokens (words and end), n_known (tokens that
     training text has), train_tokens, ``base_score``: log10 of the text's probability by
     smoothed token frequencies, and ``score``: by the byte model. With ``kind_col``, a
-    text's kind is predicted first and its words then within that kind. A null
+    text's kind is predicted first and its words, in their order, then within that kind. A null
     ``held_out`` counts as false. Without training rows both models know nothing and
     still score.
     """
@@ -146,14 +175,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         words, marks, train = split_words(table["text"], lower=True), table["mark"].to_numpy(), ~table["held_out"].to_numpy()
         hashes, index = np.unique(words.hashes, return_inverse=True)
         counts = np.r_[np.bincount(index, train[words.rows], minlength=len(hashes)), np.count_nonzero(train)]
-        _, first, marked = np.unique(words.hashes ^ scrambled(marks[words.rows]), return_index=True, return_inverse=True)
-        word, contexts = byte_contexts(words, first, marks[words.rows[first]])
-        ends = np.arange(256, dtype=np.uint64) << np.uint64(56) | np.uint64(END)
-        times = np.r_[np.bincount(marked, train[words.rows], minlength=len(first)), np.bincount(marks[train], minlength=256)]
-        word, contexts = np.r_[word, len(first) + np.arange(256)], np.r_[contexts, ends]
-        keys, place = np.unique(contexts, return_inverse=True)
-        questions = [Question(np.r_[hashes, _END_WORD], counts), Question(keys, np.bincount(place, times[word]), scrambled(keys >> np.uint64(48)))]
-        return questions, words, index, marked, marks, word, place
+        return words, marks, train, hashes, index, counts
+
+    asked = {}  # the keys of the chunk at hand: each is asked about right before it is finished
+
+    def ask(table: pa.Table) -> list[Question]:
+        words, marks, train, hashes, _, counts = read(table)
+        keys, times = count_contexts(words, marks, train)
+        asked["keys"] = keys
+        return [Question(np.r_[hashes, _END_WORD], counts), Question(keys, times, scrambled(keys >> np.uint64(48)))]
 
     def count_words(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         _, index = np.unique(keys, return_inverse=True)
@@ -162,21 +192,26 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def predict(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distinct, index = np.unique(keys, return_inverse=True)
-        return log_chances(distinct, np.bincount(index, values, minlength=len(distinct)), pairs)[index], np.zeros(1)
+        chances = log_chances(distinct, np.bincount(index, values, minlength=len(distinct)), pairs)
+        return chances.astype(np.float32)[index], np.zeros(1)  # travels in half the room; sums are in double precision
 
     def finish(table: pa.Table, replies: list[np.ndarray], sums: list[np.ndarray]) -> pa.Table:
-        _, words, index, marked, marks, word, place = read(table)
+        words, marks, _, _, index, _ = read(table)
         counts, (tokens, distinct) = replies[0], sums[0]
         base = np.log10(counts + SMOOTHING) - np.log10(tokens + SMOOTHING * (distinct + 1))
-        cost = np.bincount(word, replies[1][place])
+        keys, score = asked.pop("keys"), of_kind[marks]
+        for rows, found in byte_contexts(words, marks):
+            distinct, place = np.unique(found, return_inverse=True)
+            score += np.bincount(rows, replies[1][np.searchsorted(keys, distinct)][place], minlength=len(table))
         total = lambda x: np.bincount(words.rows, x, minlength=len(table))
         return pa.table({
             id_col: table[id_col], "held_out": table["held_out"], "n_tokens": np.bincount(words.rows, minlength=len(table)) + 1,
             "n_known": total(counts[index] > 0).astype(np.int64) + int(counts[-1] > 0), "train_tokens": np.full(len(table), int(tokens)),
-            "base_score": total(base[index]) + base[-1], "score": total(cost[marked]) + cost[len(cost) - 256 + marks] + of_kind[marks]})
+            "base_score": total(base[index]) + base[-1], "score": score})
 
     schema = f"`{id_col}` {dict(docs.dtypes)[id_col]}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return ask_corpus(in_chunks(narrow, id_col, "text", CHUNK_BYTES), lambda table: read(table)[0], [count_words, predict], finish, schema)
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ask_corpus(in_chunks(narrow, id_col, "text", CHUNK_BYTES), ask, [count_words, predict], finish, schema, parts, dense=True)
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,6 +136,20 @@ def test_scores(odd_docs):
     assert all(r.score < 0 and r.train_tokens == total for r in found)
 
 
+def test_shuffled_words_score_lower(spark):
+    """Made-up texts in which most words have a usual successor, some held out, and these again in random order."""
+    rng = np.random.default_rng(2)
+    names = "the old cat sat on a red mat and ate its fish".split()
+    texts = []
+    for _ in range(60):
+        at = np.cumsum(np.where(rng.random(60) < 0.9, 1, rng.integers(2, 9, 60))) % len(names)
+        texts.append([names[k] for k in at])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(100 + i, " ".join(rng.permutation(texts[i]))) for i in range(10)]
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.expr("doc_id < 10 OR doc_id >= 100")).collect()}
+    for i in range(10):
+        assert math.isclose(found[i].base_score, found[100 + i].base_score) and found[i].score > found[100 + i].score + 10
+
+
 def test_byte_model_is_a_distribution(spark):
     """After any known context, the chances of all 256 bytes sum up to one."""
     from retailforge.llm.language_model import log_chances
