@@ -19,7 +19,7 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 FEWEST_WORDS = 50
 MOST_REPEATED = 50  # percent of the words
-HOST_LIMIT = 0.02
+HOST_LIMIT = 0.02  # above the rate usual among hosts
 
 
 def base_failed() -> Column:
@@ -27,6 +27,11 @@ def base_failed() -> Column:
     return (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
+def mostly_symbols() -> Column:
+    """More than one symbol in four words: junk wherever it comes from, even if all hosts have such texts."""
+    return F.col("n_symbols") * 4 > F.col("n_words")
+
+
 def strict_rules() -> dict[str, Column]:
     """Signs of junk that a clean text may show now and then; they count where the host has a bad record."""
     words = F.greatest("n_words", F.lit(1))
@@ -74,7 +79,7 @@ def measure_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def distrusted_hosts(measured: DataFrame, host_col: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
-    """Hosts whose rate of failures of any rule, shrunk towards the rate usual among hosts, exceeds ``limit``.
+    """Hosts whose rate of failures of any rule, shrunk towards the rate usual among hosts, exceeds that by more than ``limit``.
 
     Failures are summed per host and rule. The prior of each rule is a beta distribution
     fitted to the mean and variance of all hosts' rates; a host with few documents stays
@@ -84,27 +89,27 @@ def distrusted_hosts(measured: DataFrame, host_col: str = "source", limit: float
     hosts = measured.where(F.col(host_col).isNotNull()).groupBy(host_col).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(rule.cast("int")).alias(name) for name, rule in rules.items()])
     prior = hosts.agg(*[F.struct(F.avg(F.col(name) / F.col("n")).alias("mean"), F.coalesce(F.var_pop(F.col(name) / F.col("n")), F.lit(0.0)).alias("variance")).alias("p_" + name) for name in rules])
-    shrunk = []
+    excess = []
     for name in rules:
         mean, variance = F.col("p_" + name)["mean"], F.col("p_" + name)["variance"]
         # Method of moments; hosts that hardly differ give a strong prior.
         strength = F.least(F.lit(1e6), F.greatest(F.lit(1.0), mean * (1 - mean) / F.greatest(variance, F.lit(1e-12)) - 1))
-        shrunk.append((F.col(name) + mean * strength) / (F.col("n") + strength))
-    return hosts.join(F.broadcast(prior)).where(F.greatest(*shrunk) > limit).select(F.col(host_col).alias("__host"))
+        excess.append((F.col(name) + mean * strength) / (F.col("n") + strength) - mean)
+    return hosts.join(F.broadcast(prior)).where(F.greatest(*excess) > limit).select(F.col(host_col).alias("__host"))
 
 
 def judge_documents(df: DataFrame, host_col: str = "source", text_col: str = "text", limit: float = HOST_LIMIT) -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept``.
 
-    A document goes if its text fails the base rules, or if its host is distrusted and
-    the text shows any sign of junk; a clean text stays whatever its host. Rows without
-    a host are judged by the base rules alone. Texts are read twice, once for the hosts'
+    A document goes if its text fails the base rules or is full of symbols, or if its host
+    is distrusted and the text shows any sign of junk; a clean text stays whatever its host.
+    Rows without a host are judged by their text alone. Texts are read twice, once for the hosts'
     record and once for the verdicts, which costs less than storing them in between.
     Only distrusted hosts' names are joined.
     """
     measured = measure_texts(df.drop("base_failed", "kept"), text_col)
     bad = distrusted_hosts(measure_texts(df.select(host_col, text_col), text_col), host_col, limit)
-    junk = base_failed()
+    junk = base_failed() | mostly_symbols()
     for rule in strict_rules().values():
         junk = junk | (F.col("__host").isNotNull() & rule)
     joined = measured.join(bad, F.col(host_col) == F.col("__host"), "left")

@@ -125,6 +125,17 @@ def test_quality_verdicts(odd_docs):
         assert r.base_failed == (len(own) < 50 or 100 * r.n_repeat_words > 50 * len(own)) and not (r.base_failed and r.kept)
 
 
+def test_hosts_decide_on_doubtful_texts(spark):
+    """Made-up texts: a few symbols pass on a host with a usual record only, many on none."""
+    clean = " ".join(f"word{i}" for i in range(60))
+    doubtful, junk = clean + " | | | | | | | |", clean + " #" * 40
+    rows = [(host, clean) for host in ("good", "fair", "bad") for _ in range(40)] + [("fair", "too short")] * 2 + [("good", "too short")] * 2
+    rows += [("bad", junk)] * 30 + [(host, text) for host in ("good", "bad") for text in (doubtful, junk)]
+    found = {(r.source, r.text): r.kept for r in judge_documents(spark.createDataFrame(rows, "source string, text string")).collect()}
+    assert found["good", doubtful] and not found["bad", doubtful]
+    assert found["good", clean] and found["bad", clean] and not found["good", junk]
+
+
 def test_scores(odd_docs):
     held = F.col("doc_id") % 4 == 1
     found = score_texts(odd_docs, held).collect()
