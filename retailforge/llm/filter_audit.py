@@ -14,6 +14,7 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.parquet import read_table
 from .words import SPACES
 
@@ -42,12 +43,13 @@ def text_failures(text: Column) -> Column:
 def copies_of_earlier(docs: DataFrame) -> DataFrame:
     """Ids of rows (id, text) whose exact text a row with a smaller id also holds.
 
-    Texts meet by their hash and are then compared in full. Only the smallest id of each
-    text stands on the other side, so a text with very many copies makes no pairs of them.
+    Texts meet by their hash and are then compared in full. Only texts that occur again stand
+    on the other side, each once with its smallest id, so very many copies make no pairs. They
+    are written out first: that lets Spark split the copies of one text among tasks.
     """
     hashed = docs.select("id", "text", F.xxhash64("text").alias("hash"))
-    first = hashed.groupBy("hash", "text").agg(F.min("id").alias("first"))
-    a, b = hashed.alias("a"), first.alias("b")
+    first = hashed.groupBy("hash", "text").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    a, b = hashed.alias("a"), checkpointed(first.drop("last")).alias("b")
     same = (F.col("a.hash") == F.col("b.hash")) & (F.col("a.text") == F.col("b.text")) & (F.col("b.first") < F.col("a.id"))
     return a.join(b, same, "left_semi").select("id")
 
