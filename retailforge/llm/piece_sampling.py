@@ -183,7 +183,7 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 1, sharpness: float =
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = lattice(model, sharpness)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             ids, counts = pieces.sample(batch["text"], batch["key"].to_numpy().view(np.uint64), seed)
             decoded, lengths = pieces.decode(ids, counts)
             data, offsets = utf8(batch["text"])
