@@ -8,6 +8,7 @@ as an AFTER UPDATE trigger does: rows are restamped even when no value differs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def stamp_default(df: DataFrame, column: str = "updated_at", now: str | dt.datet
     return df.withColumn(column, value)
 
 
+def split_by_width(changes: DataFrame, widths: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    """Changes that fit the declared widths, and those refused because a value is too wide.
+
+    A refused change is refused whole, with all its values, and alone: the others stay in
+    force, as when a database refuses one UPDATE statement and goes on with the next.
+    """
+    wide = reduce(lambda a, b: a | b, [too_long(c, w) for c, w in widths.items()])
+    return changes.where(~wide), changes.where(wide)
+
+
 def update_with_touch(
     target: DataFrame,
     changes: DataFrame,
@@ -35,18 +46,15 @@ def update_with_touch(
     columns: list[str],
     now: str | dt.datetime | None = None,
     stamp: str = "updated_at",
-    widths: dict[str, int] | None = None,
     unique_changes: bool = False,
-    flag: str | None = None,
 ) -> DataFrame:
     """Set ``columns`` of matched target rows to the values in ``changes``.
 
     ``changes`` holds at most one row per key (checked unless the caller
-    guarantees it with ``unique_changes``); a NULL there sets NULL. Matched
+    guarantees it with ``unique_changes``), without values too wide for the
+    table (``split_by_width`` takes them out); a NULL there sets NULL. Matched
     rows get ``stamp`` = now; other rows are untouched; keys absent from the
-    target add no row. With ``flag``, a boolean column of that name marks
-    matched rows whose new values are wider than ``widths``, so the caller can
-    reject the update while writing it; without it, such values raise here.
+    target add no row.
     """
     if not unique_changes:
         dup = changes.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
@@ -54,22 +62,7 @@ def update_with_touch(
             raise ValueError(f"more than one change for the same {key}")
     new = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
     value = stamp_literal(now) if now is not None else now_stamp()
-    joined = target.join(new, key, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    wide = F.lit(False)
-    for c, w in (widths or {}).items():
-        if c in columns:
-            wide = wide | too_long(f"_new_{c}", w)
-    out = []
-    for c in target.columns:
-        if c in columns:
-            out.append(F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == stamp:
-            out.append(F.when(hit, value).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    if flag is not None:
-        return joined.select(*out, (hit & wide).alias(flag))
-    if widths and joined.where(hit & wide).limit(1).count():
-        raise ValueError("an update sets a value wider than its declared width")
-    return joined.select(*out)
+    set_to = {**{c: F.col(f"_new_{c}") for c in columns}, stamp: value}
+    return target.join(new, key, "left").select(
+        *[F.when(hit, set_to[c]).otherwise(F.col(c)).alias(c) if c in set_to else F.col(c) for c in target.columns])

@@ -8,18 +8,18 @@ feed to one row per change.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.audit import update_with_touch
+from ..operators.audit import split_by_width, update_with_touch
 from ..operators.changes import distinct_changes, latest_changes, overtaken_changes, sequence_changes
 from ..session import new_work_path
 from ..sources.parquet import read_table
-from ..spec import ORDERS
+from ..spec import LONG_RULE, ORDERS
 
 APPLY_NOW = dt.datetime(2025, 8, 5, 0, 0, 0, 456000)
+STATUS_WIDTH = {"status": ORDERS.widths["status"]}
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,43 +189,33 @@ GROUP BY 1, 2, 3
 
 # --- applying the feed --------------------------------------------------------------------
 
-def apply_changes(pedidos: DataFrame, feed: DataFrame, now: str | dt.datetime = APPLY_NOW,
-                  flag: str | None = None) -> DataFrame:
-    """pedidos with each changed order set to its last change and restamped."""
-    last = latest_changes(distinct_changes(feed.drop("recebido_em"))).select("id_pedido", "status", "valor_total")
-    return update_with_touch(
-        pedidos, last, "id_pedido", ["status", "valor_total"], now=now,
-        widths={"status": ORDERS.widths["status"]}, unique_changes=True, flag=flag,
-    )
+def apply_changes(pedidos: DataFrame, feed: DataFrame, now: str | dt.datetime = APPLY_NOW) -> DataFrame:
+    """pedidos with each changed order set to its last accepted change and restamped.
 
+    A change with too wide a status is refused alone, its amount included, as a database
+    refuses one UPDATE and goes on: the order's other changes apply.
+    """
+    last = latest_changes(distinct_changes(split_by_width(feed.drop("recebido_em"), STATUS_WIDTH)[0])).select("id_pedido", "status", "valor_total")
+    return update_with_touch(pedidos, last, "id_pedido", ["status", "valor_total"], now=now, unique_changes=True)
 
-def write_applied(updated: DataFrame, work_root: str, flag: str = "_largo") -> DataFrame:
-    """Write the updated table in one pass under ``work_root``, counting width violations as it goes.
 
-    The table goes to a new folder this call creates; when any change breaks
-    the status width the update is rejected: that folder is removed again and
-    an error is raised.
-    """
-    path = f"{work_root.rstrip('/')}/pedidos-{uuid.uuid4().hex}"
-    observation = Observation("largura")
-    updated.observe(observation, F.count(F.when(F.col(flag), 1)).alias("largos")).drop(flag).write.parquet(path)
-    if observation.get["largos"]:
-        spark = updated.sparkSession
-        jvm = spark.sparkContext._jvm
-        written = jvm.org.apache.hadoop.fs.Path(path)
-        written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
-        raise ValueError(f"{observation.get['largos']} changes set status wider than {ORDERS.widths['status']}; update rejected")
-    return updated.sparkSession.read.parquet(path)
+def write_applied(pedidos: DataFrame, feed: DataFrame, work_root: str, now: str | dt.datetime = APPLY_NOW) -> DataFrame:
+    """Write the updated table and the refused changes, each once, to new folders under ``work_root``; returns the table."""
+    root = work_root.rstrip("/")
+    refused = distinct_changes(split_by_width(feed.drop("recebido_em"), STATUS_WIDTH)[1])
+    refused.withColumn("violacoes", F.array(F.lit(LONG_RULE["status"]))).write.parquet(f"{root}/quarentena")
+    apply_changes(pedidos, feed, now).write.parquet(f"{root}/pedidos")
+    return pedidos.sparkSession.read.parquet(f"{root}/pedidos")
 
 
 def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed and write the updated table to a new location, then read it back."""
-    updated = apply_changes(read_table(spark, data_dir, "pedidos"), _feed(spark, data_dir), flag="_largo")
-    return write_applied(updated, new_work_path(spark, "apply_order_changes"))
+    return write_applied(read_table(spark, data_dir, "pedidos"), _feed(spark, data_dir), new_work_path(spark, "apply_order_changes"))
 
 
 APPLY_ORDER_CHANGES_SQL = """
-WITH d AS (SELECT DISTINCT id_alteracao, id_pedido, status, valor_total, alterado_em FROM alteracoes_pedidos),
+WITH d AS (SELECT DISTINCT id_alteracao, id_pedido, status, valor_total, alterado_em FROM alteracoes_pedidos
+           WHERE coalesce(length(rtrim(status, ' ')), 0) <= 20),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_pedido ORDER BY alterado_em DESC, id_alteracao DESC) AS rn FROM d) WHERE rn = 1)
 SELECT p.id_pedido, p.id_cliente, p.id_loja, p.data_pedido,
        CASE WHEN l.id_pedido IS NULL THEN p.valor_total ELSE l.valor_total END AS valor_total,

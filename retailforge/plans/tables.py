@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.sql import email_key_sql, phone_key_sql, trimmed_length_sql
-from ..functions.text import normalize_email, normalize_phone, too_long, trimmed_length
+from ..functions.sql import email_key_sql, phone_key_sql, strip_space_sql, trimmed_length_sql
+from ..functions.text import normalize_email, normalize_phone, strip_space, too_long, trimmed_length
 from ..functions.timeutil import stamp_literal
+from ..functions.vocab import STATE_CODES
 from ..operators.audit import update_with_touch
 from ..operators.constraints import violations
 from ..session import new_work_path, shared_dir
@@ -83,15 +84,25 @@ def correct_rows(target: DataFrame, spec: TableSpec, corrected: dict[str, Column
     return update_with_touch(target, changes, spec.key, list(corrected), now, spec.audit_column)
 
 
+def repaired_state() -> Column:
+    """The state code in capitals and without outer white space where that makes it a valid one; else as it is."""
+    code = F.upper(strip_space("estado"))
+    return F.when(code.isin(STATE_CODES), code).otherwise(F.col("estado"))
+
+
 def correct_store_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores with their state codes in capitals; corrected rows carry the time of correction."""
-    return correct_rows(read_table(spark, data_dir, "lojas"), STORES, {"estado": F.upper("estado")})
+    """Stores with misspelt state codes repaired, written to a new place; repaired rows carry the time of the update."""
+    path = f"{new_work_path(spark, 'correct_store_states')}/lojas"
+    correct_rows(read_table(spark, data_dir, "lojas"), STORES, {"estado": repaired_state()}, CONTACTS_NOW).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-CORRECT_STORE_STATES_SQL = """
-SELECT id_loja, nome_loja, cidade, upper(estado) AS estado,
-       CASE WHEN estado <> upper(estado) THEN TIMESTAMP '2025-08-04 00:00:00.123' ELSE updated_at END AS updated_at
-FROM lojas
+CORRECT_STORE_STATES_SQL = f"""
+WITH n AS (SELECT *, upper({strip_space_sql('estado')}) AS code FROM lojas),
+r AS (SELECT *, code IN ({", ".join(f"'{c}'" for c in STATE_CODES)}) AND code <> estado AS repaired FROM n)
+SELECT id_loja, nome_loja, cidade, CASE WHEN repaired THEN code ELSE estado END AS estado,
+       CASE WHEN repaired THEN TIMESTAMP '2025-08-05 00:00:00.456' ELSE updated_at END AS updated_at
+FROM r
 """
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.audit import split_by_width
 from ..sources.tables import path_exists
+from ..spec import ORDERS
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("id_pedido", T.LongType()),
@@ -53,6 +55,7 @@ class ChangeStream:
 
     def _writer(self, source_path: str, max_files_per_trigger: int):
         feed = self.spark.readStream.schema(self.feed_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+        feed, _ = split_by_width(feed, {"status": ORDERS.widths["status"]})
         newest = feed.groupBy("id_pedido").agg(
             F.max(F.struct("alterado_em", "id_alteracao", "status", "valor_total")).alias("last")
         )

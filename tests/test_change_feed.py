@@ -1,3 +1,6 @@
+import datetime as dt
+import decimal
+
 import pytest
 
 from retailforge.plans import change_feed as C
@@ -47,23 +50,30 @@ def test_update_with_touch_rejects_two_changes_for_one_key(spark):
         update_with_touch(target, changes, "id_pedido", ["status"], now="2025-08-05 00:00:00").collect()
 
 
-def test_wide_status_rejects_the_update(spark, tmp_path):
-    import datetime as dt
-    from retailforge.plans.change_feed import apply_changes, write_applied
+def test_a_too_wide_change_is_refused_alone(spark, tmp_path):
+    """Made-up changes: an order's last one is too wide, so the one before it stays in force, in the stream as well."""
+    from retailforge.plans.change_feed import write_applied
+    from retailforge.streaming.changes import ChangeStream
+    at = lambda hour: dt.datetime(2025, 8, 4, hour)
     pedidos = spark.createDataFrame(
-        [(1, None, None, None, None, "pago", dt.datetime(2025, 8, 4))],
+        [(i, None, None, None, None, "pendente", at(0)) for i in (1, 2)],
         "id_pedido long, id_cliente long, id_loja long, data_pedido date, valor_total decimal(10,2), status string, updated_at timestamp_ntz",
     )
-    # A made-up change whose status is wider than 20 characters.
+    wide = (12, 1, "x" * 21, decimal.Decimal(9), at(2), at(2))
     feed = spark.createDataFrame(
-        [(1, 1, "x" * 21, None, dt.datetime(2025, 8, 4, 1), dt.datetime(2025, 8, 4, 1))],
+        [(11, 1, "pago" + " " * 30, decimal.Decimal(5), at(1), at(1)), wide, wide, (13, 2, "y" * 21, None, at(1), at(1))],
         "id_alteracao long, id_pedido long, status string, valor_total decimal(10,2), alterado_em timestamp_ntz, recebido_em timestamp_ntz",
     )
-    root = tmp_path / "out"
-    root.mkdir()
-    with pytest.raises(ValueError):
-        write_applied(apply_changes(pedidos, feed, flag="_largo"), str(root))
-    assert list(root.iterdir()) == []
+    got = write_applied(pedidos, feed, f"{tmp_path}/out")
+    values = lambda df: sorted((r.id_pedido, r.status.strip(), r.valor_total) for r in df.collect())
+    assert values(got) == [(1, "pago", 5), (2, "pendente", None)]
+    assert {r.id_pedido: r.updated_at for r in got.collect()} == {1: dt.datetime(2025, 8, 5, 0, 0, 0, 456000), 2: at(0)}
+    refused = spark.read.parquet(f"{tmp_path}/out/quarentena").collect()
+    assert sorted((r.id_alteracao, *r.violacoes) for r in refused) == [(12, "status_longo"), (13, "status_longo")]
+    feed.coalesce(1).write.parquet(f"{tmp_path}/feed")
+    stream = ChangeStream(spark, f"{tmp_path}/stream", feed.schema)
+    stream.run(f"{tmp_path}/feed")
+    assert values(stream.current(pedidos)) == values(got)
 
 
 def test_changes_are_numbered_across_stretches(spark, monkeypatch):

@@ -99,3 +99,19 @@ def test_standard_contacts_match_sql(spark, data_root, folder):
     from tests.oracle import assert_same, duck
     data_dir = f"{data_root}/{folder}"
     assert_same(tables.standardize_customer_contacts(spark, data_dir), duck(data_dir), tables.STANDARDIZE_CUSTOMER_CONTACTS_SQL)
+
+
+def test_only_misspelt_state_codes_are_repaired(spark, tmp_path):
+    """Made-up codes: case and white space are repaired, what is no state code after that stays."""
+    import datetime as dt
+    from retailforge.plans.tables import CONTACTS_NOW, correct_store_states
+    old = dt.datetime(2025, 8, 1)
+    codes = ["SP", "sp", " SP ", " rj\t", "x ", "XX", "", None]
+    rows = [(i, "n", "c", code, old) for i, code in enumerate(codes)]
+    spark.createDataFrame(rows, "id_loja long, nome_loja string, cidade string, estado string, updated_at timestamp_ntz").write.parquet(f"{tmp_path}/lojas.parquet")
+    got = correct_store_states(spark, str(tmp_path))
+    assert [r.estado for r in got.orderBy("id_loja").collect()] == ["SP", "SP", "SP", "RJ", "x ", "XX", "", None]
+    assert {r.id_loja for r in got.where("updated_at > TIMESTAMP_NTZ '2025-08-01'").collect()} == {1, 2, 3}
+    assert {r.updated_at for r in got.collect()} == {old, CONTACTS_NOW}
+    got.write.parquet(f"{tmp_path}/again/lojas.parquet")
+    assert sorted(map(str, correct_store_states(spark, f"{tmp_path}/again").collect())) == sorted(map(str, got.collect()))
