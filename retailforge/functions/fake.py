@@ -23,6 +23,11 @@ _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _PLAIN = "aaaaaeeeeiiiiooooouuuucn"
 
 
+def plain_letters(text: Column) -> Column:
+    """Lower-case text without accents."""
+    return F.translate(text, _ACCENTED, _PLAIN)
+
+
 def company_name(seed: int, tag: str, key: Column) -> Column:
     """A surname, a business word and a legal suffix (at most 80 characters)."""
     return F.concat_ws(
@@ -61,8 +66,8 @@ def person_name(seed: int, tag: str, key: Column) -> Column:
 
 def email_address(seed: int, tag: str, key: Column) -> Column:
     """given.surname or givensurnameNNN at a reserved example domain, drawn apart from the name."""
-    given = F.translate(F.lower(pick(GIVEN_NAMES, draw(seed, f"{tag}.a", key))), _ACCENTED, _PLAIN)
-    family = F.translate(F.lower(pick(SURNAMES, draw(seed, f"{tag}.b", key))), _ACCENTED, _PLAIN)
+    given = plain_letters(F.lower(pick(GIVEN_NAMES, draw(seed, f"{tag}.a", key))))
+    family = plain_letters(F.lower(pick(SURNAMES, draw(seed, f"{tag}.b", key))))
     number = (draw(seed, f"{tag}.c", key) % 1000).cast("string")
     local = F.when(draw(seed, f"{tag}.d", key) % 2 == 0, F.concat(given, F.lit("."), family)).otherwise(
         F.concat(given, family, number)

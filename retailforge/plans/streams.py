@@ -11,12 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.sql import status_key_sql
 from ..session import new_work_path
 from ..sources.parquet import read_table
 from ..sources.tables import TableStore
 from ..spec import CUSTOMERS, ORDERS
 from ..streaming.batches import BatchIngest
 from ..streaming.changes import ChangeStream
+from ..streaming.revenue import RevenueStream
+from .change_feed import APPLY_ORDER_CHANGES_SQL
 from .batches import CUSTOMER_LINE_VALUES, ORDER_LINE_VALUES, customer_width_violations, distinct_lines, order_line_checks
 
 
@@ -72,3 +75,19 @@ def apply_order_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     current = stream.current(read_table(spark, data_dir, "pedidos"))
     current.write.parquet(f"{root}/pedidos")
     return spark.read.parquet(f"{root}/pedidos")
+
+
+def stream_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed counted as a stream; each store's paid orders and revenue afterwards."""
+    pedidos = read_table(spark, data_dir, "pedidos")
+    stream = RevenueStream(spark, new_work_path(spark, "stream_store_revenue"), read_table(spark, data_dir, "alteracoes_pedidos").schema, pedidos)
+    stream.run(table_glob(data_dir, "alteracoes_pedidos"))
+    return stream.totals()
+
+
+STREAM_STORE_REVENUE_SQL = f"""
+WITH p AS ({APPLY_ORDER_CHANGES_SQL})
+SELECT id_loja, count(*) FILTER ({status_key_sql()} = 'pago') AS pedidos_pagos,
+       CAST(coalesce(sum(valor_total) FILTER ({status_key_sql()} = 'pago'), 0) AS DECIMAL(20,2)) AS receita_paga
+FROM p GROUP BY id_loja
+"""

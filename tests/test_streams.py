@@ -134,3 +134,45 @@ def test_continuous_change_stream(spark, sf001, tmp_path):
     want = apply_order_changes(spark, sf001)
     cols = ["id_pedido", "status", "valor_total"]
     assert _values(got, cols) == _values(want, cols)
+
+
+def test_store_revenue_withdraws_replaced_changes_across_restarts(spark, sf001, tmp_path):
+    from retailforge.streaming.revenue import RevenueStream
+
+    from .oracle import assert_same, duck
+    landing, seen, root = (str(tmp_path / n) for n in ("landing", "seen", "stream"))
+    _split(f"{sf001}/alteracoes_pedidos.parquet", landing, 4)
+    os.makedirs(seen)
+    schema = spark.read.parquet(f"{sf001}/alteracoes_pedidos.parquet").schema
+    pedidos = spark.read.parquet(f"{sf001}/pedidos.parquet")
+    for names in (["part-000.parquet"], ["part-001.parquet", "part-003.parquet"], ["part-002.parquet"], []):
+        for name in names:
+            os.link(f"{landing}/{name}", f"{seen}/{name}")
+        stream = RevenueStream(spark, root, schema, pedidos)
+        stream.run(seen, max_files_per_trigger=2)
+    assert_same(stream.totals(), duck(sf001), S.STREAM_STORE_REVENUE_SQL)
+
+
+def test_a_stopped_epoch_is_counted_once(spark, sf0001, tmp_path, monkeypatch):
+    from retailforge.streaming.revenue import RevenueStream
+
+    from .oracle import assert_same, duck
+    landing = str(tmp_path / "landing")
+    _split(f"{sf0001}/alteracoes_pedidos.parquet", landing, 3)
+    schema = spark.read.parquet(f"{sf0001}/alteracoes_pedidos.parquet").schema
+    stream = RevenueStream(spark, str(tmp_path / "stream"), schema, spark.read.parquet(f"{sf0001}/pedidos.parquet"))
+    settle = stream._settle
+
+    def stop_after_writing(replaced, epoch):
+        settle(replaced, epoch)
+        if epoch == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream, "_settle", stop_after_writing)
+    try:
+        stream.run(landing)
+    except Exception as stopped:
+        assert "stopped" in str(stopped)
+    monkeypatch.undo()
+    stream.run(landing)
+    assert_same(stream.totals(), duck(sf0001), S.STREAM_STORE_REVENUE_SQL)
