@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import approx, batches, change_feed, generate, load, quality, reports, streams, tables
+from .plans import approx, batches, change_feed, customers, generate, load, lookalike, quality, rebuild, reports, streams, tables
 from .session import build_session
 
-_MODULES = (reports, quality, change_feed, batches, generate, tables, load, approx, streams)
+_MODULES = (reports, quality, change_feed, batches, generate, tables, load, approx, streams, customers, lookalike, rebuild)
 
 
 def jobs() -> dict[str, object]:
