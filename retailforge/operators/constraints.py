@@ -27,23 +27,21 @@ def amount_rule(rounded: Column, name: str = "valor_fora_do_limite") -> tuple[st
 def with_parent_flag(df: DataFrame, column: str, parent_keys: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add ``flag`` = true when a non-NULL ``column`` matches no parent key.
 
-    Parent keys are reduced to distinct values first; the left join then keeps
-    every child row once. NULL references are never orphans; a second join key
-    spreads them over many tasks.
+    Every row is kept once. Only the distinct references meet the parents; the few that name
+    none come back to the rows, small enough as a rule to be sent to every task. So a parent
+    that very many rows name makes no task larger than the others.
     """
-    keys = parent_keys.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    keys = keys.withColumn(f"_{flag}_hit", F.lit(True)).withColumn("_pk_spread", F.hash("_pk").bitwiseAND(F.lit(0)))
-    spread = F.when(F.col(column).isNull(), F.monotonically_increasing_id() % 1000 + 1).otherwise(0).cast("int")
-    child = df.withColumn("_spread", spread)
-    joined = child.join(keys, (child[column] == keys["_pk"]) & (child["_spread"] == keys["_pk_spread"]), "left")
-    joined = joined.drop("_pk", "_pk_spread", "_spread")
-    return joined.withColumn(flag, F.col(column).isNotNull() & F.col(f"_{flag}_hit").isNull()).drop(f"_{flag}_hit")
+    missing = check_foreign_key(df.select(column).distinct(), column, parent_keys, parent_key).withColumn(flag, F.lit(True))
+    return df.join(missing, column, "left").select(*df.columns, F.coalesce(flag, F.lit(False)).alias(flag))
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent ``key`` (orphans)."""
-    parent_keys = parent.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
+    """Child rows whose non-NULL ``column`` matches no parent ``key`` (orphans).
+
+    The parents are joined as they are: any step in between would keep Spark from splitting
+    the rows of a parent that very many name.
+    """
+    return child.where(F.col(column).isNotNull()).join(parent.select(F.col(key).alias(column)), column, "left_anti").select(*child.columns)
 
 
 def check_primary_key(new: DataFrame, key: str, existing: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from ..functions.sql import cents_sql, email_key_sql, trimmed_length_sql
 from ..functions.text import normalize_email, too_long
 from ..functions.timeutil import stamp_literal
 from ..operators.audit import stamp_default
-from ..operators.constraints import amount_rule, violations, with_parent_flag
+from ..operators.constraints import amount_rule, check_foreign_key, violations, with_parent_flag
 from ..operators.keys import assign_identity
 from ..session import new_work_path, shared_dir
 from ..sources.parquet import read_table
@@ -122,8 +122,7 @@ QUARANTINE_ORDER_LINES_SQL = _ORDER_LINES_SQL + "SELECT id_lote, linha, violacoe
 def order_foreign_key_orphans(lines: DataFrame, clientes: DataFrame, lojas: DataFrame) -> DataFrame:
     parts = []
     for column, parent, name in (("id_cliente", clientes, "id_cliente"), ("id_loja", lojas, "id_loja")):
-        keys = parent.select(F.col(column)).where(F.col(column).isNotNull()).distinct()
-        orphans = lines.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+        orphans = check_foreign_key(lines, column, parent, column)
         parts.append(orphans.select(*LINE, F.lit(name).alias("coluna"), F.col(column).cast("bigint").alias("valor")))
     return parts[0].unionByName(parts[1])
 

@@ -200,7 +200,9 @@ def append_rows(store: TableStore, df: DataFrame, spec: TableSpec, run_id: str,
     if bad:
         raise ValueError(f"{spec.name}: batch rejected, a row breaks {list(bad[0]['violacoes'])}; nothing written")
     rows = conformed.drop("violacoes")
-    if check_primary_key(rows, spec.key, existing).limit(1).count():
+    # Only stored keys within the batch's range can clash; the filter lets the scan skip files without any.
+    low, high = rows.agg(F.min(spec.key), F.max(spec.key)).first()
+    if check_primary_key(rows, spec.key, existing.where(F.col(spec.key).between(low, high))).limit(1).count():
         raise ValueError(f"{spec.name}: batch rejected, a key is NULL or repeated; nothing written")
     for fk in spec.foreign_keys:
         parent = store.read(SPECS[fk.parent])

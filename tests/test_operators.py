@@ -122,3 +122,19 @@ def test_wide_statuses_are_not_sent(spark):
     reject_wide_statuses(spark.createDataFrame([("pago",), (None,)], "status string"))
     with pytest.raises(ValueError):
         reject_wide_statuses(spark.createDataFrame([("x" * 21,)], "status string"))
+
+
+def test_a_busy_parent_makes_no_large_task(spark):
+    """Made-up lines, half of them of one customer: no task holds more than twice the median."""
+    from statistics import median
+
+    from pyspark.sql import functions as F
+
+    from retailforge.operators.constraints import with_parent_flag
+    lines = spark.range(0, 80000, 1, 16).select("id", F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 9 == 0, None).otherwise(F.col("id")).alias("id_cliente"))
+    parents = spark.range(0, 70000).unionByName(spark.range(10))  # some parents stand there twice
+    with_flag = with_parent_flag(lines, "id_cliente", parents, "id", "orfa")
+    sizes = [r["count"] for r in with_flag.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * median(sizes) and sum(sizes) == 80000
+    want = lines.where("id_cliente >= 70000").count()
+    assert with_flag.where("orfa").count() == want > 0
