@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from .draws import draw, pick
 from .fake import plain_letters
-from .text import normalize_phone, strip_space
 from .vocab import EMAIL_DOMAINS, GIVEN_NAMES, SURNAMES
 
 _ROUNDS = 4
@@ -39,26 +38,24 @@ def permuted_number(seed: int, digits: Column) -> Column:
             F.struct(h.alias("h"), F.pmod(t + shift(h), F.lit(_TAIL)).alias("t")))
         return F.when(step == _ROUNDS, F.struct(h.alias("h"), ((t + 1) % _TAIL).alias("t"))).otherwise(moved)
 
-    halves = F.reduce(F.sequence(F.lit(0), F.lit(2 * _ROUNDS)), F.struct(head.cast("long").alias("h"), tail.alias("t")), turn)
-    return F.concat((halves["h"] + unit).cast("string"), F.lpad(halves["t"].cast("string"), 5, "0"))
+    start = F.struct(head.cast("long").alias("h"), tail.alias("t"))
+    return F.reduce(F.sequence(F.lit(0), F.lit(2 * _ROUNDS)), start, turn, lambda halves: F.concat(
+        (halves["h"] + unit).cast("string"), F.lpad(halves["t"].cast("string"), 5, "0")))
 
 
-def masked_phone(seed: int, phone: Column) -> Column:
-    """An invented phone; two are equal exactly when the normalised phones are. Null stays null.
+def masked_phone(seed: int, phone: Column, known: Column) -> Column:
+    """An invented phone; two are equal exactly when their normalised forms ``known`` are. Null stays null.
 
     Phones without a normalised form, and those too long for a national number, get one drawn
     from a digest of their digits.
     """
-    known = normalize_phone(phone)
-    new = permuted_number(seed, known)
-    national = F.concat(F.lit("("), F.substring(new, 1, 2), F.lit(") "), F.substring(new, 3, 5), F.lit("-"), F.substring(new, 8, 4))
+    national = F.regexp_replace(permuted_number(seed, known), "^(..)(.+)(....)$", "($1) $2-$3")
     drawn = draw(seed, "mascara.outros", F.coalesce(known, phone))
     return F.when(phone.isNull(), None).when(F.length(known) <= 11, national).otherwise(F.concat(F.lit("+999 "), F.lpad(drawn.cast("string"), 19, "0")))
 
 
-def masked_email(seed: int, salt: str, email: Column) -> Column:
-    """An invented address; two are equal exactly when the emails are, without regard to case and outer white space."""
-    known = F.lower(strip_space(email))
+def masked_email(seed: int, salt: str, known: Column) -> Column:
+    """An invented address for each lower-case email without outer white space, different for different ones."""
     digest = F.substring(F.sha2(F.concat(F.lit(f"{seed}:{salt}:"), known), 256), 1, 32)
     word = lambda tag, words: plain_letters(F.lower(pick(words, draw(seed, f"mascara.{tag}", known))))
     return F.concat(word("a", GIVEN_NAMES), F.lit("."), word("b", SURNAMES), F.lit("."), digest, F.lit("@"), pick(EMAIL_DOMAINS, draw(seed, "mascara.c", known)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.fake import person_name
 from ..functions.mask import masked_email, masked_email_pattern, masked_phone
 from ..functions.sql import email_key_sql, strip_space_sql
-from ..functions.text import SPACE_CLASS, normalize_email, strip_space
+from ..functions.text import SPACE_CLASS, normalize_email, normalize_phone, strip_space
 from ..functions.timeutil import stamp_literal
 from ..session import checkpointed, new_work_path
 from ..sources.parquet import read_table
@@ -94,18 +94,20 @@ def mask(clientes: DataFrame, seed: int = MASK_SEED) -> DataFrame:
     The same seed gives the same replacements. No table of old and new values exists: a new
     contact is worked out from the old one and the seed, so keep the seed secret.
     """
+    # Normalised once, in columns of their own: the replacements refer to them many times.
+    known = clientes.withColumn("_email", F.lower(strip_space("email"))).withColumn("_telefone", normalize_phone("telefone"))
     # Only an email that looks masked can equal a new one, which takes an earlier run's output with the same seed.
-    masked_before = clientes.select(normalize_email("email").alias("email")).where(F.col("email").rlike(masked_email_pattern()))
+    masked_before = known.select(F.col("_email").alias("email")).where(F.col("email").rlike(masked_email_pattern()))
     for salt in count():
-        email = masked_email(seed, str(salt), F.col("email"))
-        if masked_before.isEmpty() or clientes.select(email.alias("email")).join(masked_before, "email", "left_semi").isEmpty():
+        email = masked_email(seed, str(salt), F.col("_email"))
+        if masked_before.isEmpty() or known.select(email.alias("email")).join(masked_before, "email", "left_semi").isEmpty():
             break
     name = person_name(seed, "mascara.nome", F.col("id_cliente"))
     # Who would keep their name gets one more word.
     other = F.when(F.lower(strip_space("nome")) == F.lower(name), F.concat(name, F.lit(" Neto"))).otherwise(name)
-    return clientes.select(
+    return known.select(
         "id_cliente", F.when(F.col("nome").isNotNull(), other).alias("nome"), email.alias("email"),
-        masked_phone(seed, F.col("telefone")).alias("telefone"), "data_cadastro", "updated_at")
+        masked_phone(seed, F.col("telefone"), F.col("_telefone")).alias("telefone"), "data_cadastro", "updated_at")
 
 
 def mask_customers(spark: SparkSession, data_dir: str) -> DataFrame:

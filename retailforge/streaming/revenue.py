@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from ..sources.tables import path_exists
 from ..spec import ORDERS
 
 IN_FORCE = "feito_em long, id_alteracao long, pago long, centavos long"
-#: What an order counted before and counts now; before is null until a change of the order is in force.
+#: What an order counted before and counts now; pago_antes is -1 until a change of the order is in force.
 REPLACED = "id_pedido long, pago_antes long, centavos_antes long, pago long, centavos long"
 TOTALS = "id_loja long, pedidos_pagos long, receita_paga decimal(20,2), epoch long"
 
@@ -43,8 +44,8 @@ def replace_change(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     latest = max((row for frame in frames for row in zip(*(frame[c].tolist() for c in ("feito_em", "id_alteracao", "pago", "centavos")))), default=None)
     if latest is not None and (before is None or latest[:2] > before[:2]):
         state.update(latest)
-        counted = (None, None) if before is None else before[2:]
-        yield pd.DataFrame([(*key, *counted, *latest[2:])], columns=["id_pedido", "pago_antes", "centavos_antes", "pago", "centavos"]).astype("Int64")
+        counted = (-1, 0) if before is None else before[2:]
+        yield pd.DataFrame(np.array([(*key, *counted, *latest[2:])]), columns=["id_pedido", "pago_antes", "centavos_antes", "pago", "centavos"])
 
 
 class RevenueStream:
@@ -72,7 +73,7 @@ class RevenueStream:
         # The range lets the scan skip the files and row groups of orders that did not change.
         touched = self.orders.where(F.col("id_pedido").between(low, high)).join(replaced, "id_pedido")
         self._write(earlier.unionByName(touched.select("id_loja", *[
-            (F.col(c) - F.coalesce(f"{c}_antes", f"_{c}")).alias(c) for c in ("pago", "centavos")])), epoch)
+            (F.col(c) - F.when(F.col("pago_antes") < 0, F.col(f"_{c}")).otherwise(F.col(f"{c}_antes"))).alias(c) for c in ("pago", "centavos")])), epoch)
 
     def _writer(self, source_path: str, max_files_per_trigger: int):
         if not path_exists(self.spark, f"{self.totals_path}/epoch=-1"):
