@@ -25,7 +25,7 @@ from ..operators.constraints import amount_rule, check_foreign_key, violations,
 from ..operators.keys import assign_identity
 from ..session import new_work_path, shared_dir
 from ..sources.parquet import read_table
-from ..sources.tables import TableStore
+from ..sources.tables import TableStore, path_exists, refuse_taken_keys
 from ..spec import CUSTOMERS, LONG_RULE, ORDERS
 
 LOAD_NOW = dt.datetime(2025, 8, 5, 0, 0, 0, 456000)
@@ -210,16 +210,22 @@ def append_batches(
     """Key and stamp accepted lines, append them to the store as run ``run_id``, quarantine the rest.
 
     Keys continue the largest key outside this run, so running the same run
-    again replaces its partition with the same rows. Returns the appended rows
-    with their line identity (id_lote, linha).
+    again replaces its partition with the same rows, and lines that are already
+    in quarantine are not added to it again. If another writer has meanwhile
+    taken one of the keys, nothing is appended. Returns the appended rows with
+    their line identity (id_lote, linha).
     """
     shared_dir(lines.sparkSession)
     # Checked once and kept in the shared checkpoint folder: the split, the keys and
     # the writes all read these rows, and a lost executor does not recompute them.
     accepted, rejected = accepted_lines(lines.checkpoint(eager=True))
-    rejected.select(*LINE, "violacoes").write.mode("append").parquet(quarantine_path)
+    rejected = rejected.select(*LINE, "violacoes")
+    if path_exists(store.spark, quarantine_path):
+        rejected = rejected.join(store.spark.read.schema(rejected.schema).parquet(quarantine_path).select(*LINE), LINE, "left_anti")
+    rejected.write.mode("append").parquet(quarantine_path)
     keyed = assign_identity(accepted, spec.key, LINE, existing=store.read(spec, exclude_run=run_id))
     rows = keyed.select(*LINE, spec.key, *values, stamp_literal(now).alias(spec.audit_column)).checkpoint(eager=True)
+    refuse_taken_keys(store.read(spec, exclude_run=run_id), rows, spec)
     store.write_run(rows, spec, run_id)
     return rows
 

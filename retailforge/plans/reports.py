@@ -126,7 +126,7 @@ def top_stores(pedidos: DataFrame, lojas: DataFrame, k: int = 10) -> DataFrame:
     order = Window.orderBy(F.col("receita").desc(), F.col("id_loja").asc())
     names = lojas.select("id_loja", "nome_loja")
     return (
-        F.broadcast(ranked).join(names, "id_loja", "left")
+        ranked.join(names, "id_loja", "left")
         .select(F.row_number().over(order).cast("int").alias("posicao"), "id_loja", "nome_loja", "receita")
     )
 

@@ -107,14 +107,15 @@ FROM r
 
 
 def correct_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with emails in lower case and without outer spaces; corrected rows carry the time of correction."""
-    return correct_rows(read_table(spark, data_dir, "clientes"), CUSTOMERS, {"email": F.lower(F.trim("email"))})
+    """Customers with emails in lower case and without outer white space; corrected rows carry the time of correction."""
+    return correct_rows(read_table(spark, data_dir, "clientes"), CUSTOMERS, {"email": F.lower(strip_space("email"))})
 
 
-CORRECT_CUSTOMER_EMAILS_SQL = """
-SELECT id_cliente, nome, lower(trim(email)) AS email, telefone, data_cadastro,
-       CASE WHEN email <> lower(trim(email)) THEN TIMESTAMP '2025-08-04 00:00:00.123' ELSE updated_at END AS updated_at
-FROM clientes
+CORRECT_CUSTOMER_EMAILS_SQL = f"""
+WITH n AS (SELECT *, lower({strip_space_sql('email')}) AS e FROM clientes)
+SELECT id_cliente, nome, e AS email, telefone, data_cadastro,
+       CASE WHEN email <> e THEN TIMESTAMP '2025-08-04 00:00:00.123' ELSE updated_at END AS updated_at
+FROM n
 """
 
 

@@ -180,6 +180,24 @@ def scan_keys(store: TableStore, spec: TableSpec) -> DataFrame:
     return store.read(spec).select(spec.key)
 
 
+def clashing_keys(existing: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys of ``rows`` that are NULL, repeated or taken by an ``existing`` row, with their count.
+
+    Only stored keys within the batch's range can clash. The scan gets that range as a filter
+    and skips all files without such keys, so a batch that continues the table reads next to nothing.
+    """
+    low, high = rows.agg(F.min(spec.key), F.max(spec.key)).first()
+    near = existing.where(F.col(spec.key).between(F.lit(low), F.lit(high)))
+    clashing = near.join(rows.select(spec.key), spec.key, "left_semi")
+    return check_primary_key(rows, spec.key, clashing)
+
+
+def refuse_taken_keys(existing: DataFrame, rows: DataFrame, spec: TableSpec) -> None:
+    """Raise when a key of ``rows`` is NULL, repeated or taken."""
+    if clashing_keys(existing, rows, spec).limit(1).count():
+        raise ValueError(f"{spec.name}: batch rejected, a key is NULL or repeated; nothing written")
+
+
 def append_rows(store: TableStore, df: DataFrame, spec: TableSpec, run_id: str, now=None,
                 order_by: list[str] | None = None) -> int:
     """Validate a batch against the declared table and append it as one run; return its row count.
@@ -200,10 +218,7 @@ def append_rows(store: TableStore, df: DataFrame, spec: TableSpec, run_id: str,
     if bad:
         raise ValueError(f"{spec.name}: batch rejected, a row breaks {list(bad[0]['violacoes'])}; nothing written")
     rows = conformed.drop("violacoes")
-    # Only stored keys within the batch's range can clash; the filter lets the scan skip files without any.
-    low, high = rows.agg(F.min(spec.key), F.max(spec.key)).first()
-    if check_primary_key(rows, spec.key, existing.where(F.col(spec.key).between(low, high))).limit(1).count():
-        raise ValueError(f"{spec.name}: batch rejected, a key is NULL or repeated; nothing written")
+    refuse_taken_keys(existing, rows, spec)
     for fk in spec.foreign_keys:
         parent = store.read(SPECS[fk.parent])
         if check_foreign_key(rows, fk.column, parent, fk.parent_key).limit(1).count():

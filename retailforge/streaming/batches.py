@@ -2,7 +2,7 @@
 
 Lines of one batch may arrive in several files, at any time. Every micro-batch
 first lands in a staging table; then each batch it touched is checked again as a
-whole, from all lines staged so far, and its result replaced: an accepted batch
+whole, from all its lines staged so far, and its result replaced: an accepted batch
 is appended, one that now holds a violation is withdrawn and goes to quarantine.
 Lines keep the keys they were given first. Every write of an epoch replaces that
 epoch's own partitions, and the file source's checkpoint replays an interrupted
@@ -104,20 +104,20 @@ class BatchIngest:
         base_top = self._base_top()
         mark = F.lit(epoch).cast("long").alias("epoch")
         _overwrite_partitions(rows.select("*", mark), self.staging, ["epoch"])
-        staged = self._staged().where(F.col("epoch") <= epoch)
-        touched = staged.where(F.col("epoch") == epoch).select("id_lote").distinct()
-        lines = staged.join(touched, "id_lote", "left_semi")
+        touched = self._staged().where(F.col("epoch") == epoch).select("id_lote").distinct()
+        settled = self._read(self.settled, self._SETTLED).where(F.col("epoch") < epoch)
+        since = self.first_epoch(settled, touched, epoch)
+        lines = self._staged().where(F.col("epoch").between(since, epoch)).join(touched, "id_lote", "left_semi")
         checked = self.check(lines).checkpoint(eager=True)
         rejected_batches = checked.where(F.size("violacoes") > 0).select("id_lote").distinct()
         accepted = checked.join(rejected_batches, "id_lote", "left_anti")
         rejected = checked.join(rejected_batches, "id_lote", "left_semi")
         _overwrite_partitions(rejected.select(*LINE, "violacoes", mark), self.quarantine, ["epoch"])
 
-        earlier = self._read(self.appended, self._result_schema()).where(F.col("epoch") < epoch)
+        earlier = self._read(self.appended, self._result_schema()).where(F.col("epoch").between(since, epoch - 1))
         # A line keeps its first key and stamp when its batch is written again.
         given = earlier.groupBy(*LINE).agg(F.min(self.spec.key).alias(self.spec.key), F.min(self.spec.audit_column).alias(self.spec.audit_column))
         known = accepted.join(given, LINE)
-        settled = self._read(self.settled, self._SETTLED).where(F.col("epoch") < epoch)
         top = max(base_top, settled.agg(F.max("maior_id")).first()[0] or 0)
         keyed = dense_index(accepted.join(given, LINE, "left_anti"), LINE, self.spec.key, top + 1)
         stamp = F.lit(self.stamp().isoformat(sep=" ", timespec="milliseconds")).cast("timestamp_ntz")
@@ -134,6 +134,16 @@ class BatchIngest:
             "id_lote", F.col("_bad").isNull().alias("aceito"), F.lit(int(ceiling)).cast("long").alias("maior_id"), mark)
         _overwrite_partitions(ledger, self.settled, ["epoch"])
 
+    @staticmethod
+    def first_epoch(settled: DataFrame, touched: DataFrame, epoch: int) -> int:
+        """The epoch in which the first line of any ``touched`` batch came, at most ``epoch``.
+
+        Both tables of lines are partitioned by epoch, so an epoch reads back only as far as its
+        own batches reach, however long the stream has been running.
+        """
+        first = settled.join(touched, "id_lote", "left_semi").agg(F.min("epoch")).first()[0]
+        return epoch if first is None else min(first, epoch)
+
     @staticmethod
     def _latest(settled: DataFrame) -> DataFrame:
         """The last settlement of every batch."""

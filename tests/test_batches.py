@@ -67,3 +67,18 @@ def test_append_leaves_old_rows_plus_appended(spark, sf001, tmp_path):
     # The same run again replaces its own rows: nothing is added twice.
     append_batches(lines, ORDERS, store, "lotes", str(tmp_path / "q2"), LOAD_NOW, values)
     assert store.read(ORDERS).count() == before + rows.count()
+
+
+def test_rerun_adds_no_line_to_quarantine_again(spark, sf0001, tmp_path):
+    from retailforge.plans.batches import CUSTOMER_LINE_VALUES, LOAD_NOW, append_batches
+    from retailforge.sources.tables import TableStore
+    from retailforge.spec import CUSTOMERS
+    from pyspark.sql import functions as F
+    store, path = TableStore(spark, str(tmp_path / "db"), base_dir=sf0001), str(tmp_path / "quarantine")
+    rows = [(1, 1, "Ana"), (1, 2, "B" * 101), (2, 1, "Caio")]  # made up
+    lines = spark.createDataFrame(rows, "id_lote long, linha int, nome string").select(
+        "*", *[F.lit(None).cast(CUSTOMERS.schema[c].dataType).alias(c) for c in CUSTOMER_LINE_VALUES if c != "nome"],
+        F.when(F.length("nome") > 100, F.array(F.lit("nome_longo"))).otherwise(F.array().cast("array<string>")).alias("violacoes"))
+    for _ in range(2):
+        assert append_batches(lines, CUSTOMERS, store, "lotes", path, LOAD_NOW, CUSTOMER_LINE_VALUES).count() == 1
+        assert sorted((r.id_lote, r.linha) for r in spark.read.parquet(path).collect()) == [(1, 1), (1, 2)]

@@ -10,7 +10,7 @@ from retailforge.operators.audit import stamp_default
 from retailforge.operators.constraints import check_foreign_key, check_primary_key, conform_schema
 from retailforge.operators.keys import assign_identity, sample_foreign_key
 from retailforge.functions.draws import draw
-from retailforge.sources.tables import TableStore, append_rows, scan_keys
+from retailforge.sources.tables import TableStore, append_rows, clashing_keys, scan_keys
 from retailforge.spec import CUSTOMERS, ORDERS, STORES
 
 
@@ -138,3 +138,15 @@ def test_a_busy_parent_makes_no_large_task(spark):
     assert max(sizes) <= 2 * median(sizes) and sum(sizes) == 80000
     want = lines.where("id_cliente >= 70000").count()
     assert with_flag.where("orfa").count() == want > 0
+
+
+def test_key_check_reads_only_keys_within_the_batch(spark, sf0001, capsys):
+    stored = TableStore(spark, "unused", base_dir=sf0001).read(ORDERS)
+    top = stored.agg(F.max("id_pedido")).first()[0]
+    batch = spark.createDataFrame([(top,), (top + 1,), (top + 1,), (top + 2,)], "id_pedido long")
+    found = clashing_keys(stored, batch, ORDERS)
+    assert sorted((r.id_pedido, r.vezes) for r in found.collect()) == [(top, 2), (top + 1, 2)]
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert f"GreaterThanOrEqual(id_pedido,{top})" in plan and f"LessThanOrEqual(id_pedido,{top + 2})" in plan
+    assert clashing_keys(stored, batch.where("false"), ORDERS).count() == 0

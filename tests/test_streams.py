@@ -176,3 +176,10 @@ def test_a_stopped_epoch_is_counted_once(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.undo()
     stream.run(landing)
     assert_same(stream.totals(), duck(sf0001), S.STREAM_STORE_REVENUE_SQL)
+
+
+def test_an_epoch_reads_back_to_its_own_batches_only(spark):
+    from retailforge.streaming.batches import BatchIngest
+    settled = spark.createDataFrame([(1, 0), (2, 0), (2, 3), (3, 5)], "id_lote long, epoch long")
+    since = lambda *lotes: BatchIngest.first_epoch(settled, spark.createDataFrame([(x,) for x in lotes], "id_lote long"), 7)
+    assert (since(2, 3), since(3), since(3, 4), since(4)) == (0, 5, 5, 7)
