@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.parquet import read_table
+from .stored import stored
 from .words import slices, split_words, windows
 
 SYMBOLS = np.zeros(256, bool)
@@ -19,7 +23,7 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 FEWEST_WORDS = 50
 MOST_REPEATED = 50  # percent of the words
-HOST_LIMIT = 0.02  # above the rate usual among hosts
+SURE = 0.99  # chance that a host fails more often than usual, from which on it is distrusted
 
 
 def base_failed() -> Column:
@@ -78,37 +82,41 @@ def measure_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.mapInArrow(measure, schema)
 
 
-def distrusted_hosts(measured: DataFrame, host_col: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
-    """Hosts whose rate of failures of any rule, shrunk towards the rate usual among hosts, exceeds that by more than ``limit``.
+def distrusted_hosts(measured: DataFrame, host_col: str = "source", sure: float = SURE) -> DataFrame:
+    """Hosts that, with a chance of ``sure`` or more, fail some rule more often than is usual among hosts.
 
     Failures are summed per host and rule. The prior of each rule is a beta distribution
-    fitted to the mean and variance of all hosts' rates; a host with few documents stays
-    close to the mean, one with many keeps its own rate. One row per host is shuffled.
+    fitted to the mean and variance of all hosts' rates; a host's own failures update it. So a
+    host with few documents stays close to the mean and uncertain, while one with many is judged
+    by its own rate. The chance is taken from the normal distribution with the updated mean and
+    variance. One row per host is shuffled.
     """
     rules = strict_rules() | {"base": base_failed()}
     hosts = measured.where(F.col(host_col).isNotNull()).groupBy(host_col).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(rule.cast("int")).alias(name) for name, rule in rules.items()])
     prior = hosts.agg(*[F.struct(F.avg(F.col(name) / F.col("n")).alias("mean"), F.coalesce(F.var_pop(F.col(name) / F.col("n")), F.lit(0.0)).alias("variance")).alias("p_" + name) for name in rules])
-    excess = []
+    worse, z = [], NormalDist().inv_cdf(sure)
     for name in rules:
         mean, variance = F.col("p_" + name)["mean"], F.col("p_" + name)["variance"]
         # Method of moments; hosts that hardly differ give a strong prior.
         strength = F.least(F.lit(1e6), F.greatest(F.lit(1.0), mean * (1 - mean) / F.greatest(variance, F.lit(1e-12)) - 1))
-        excess.append((F.col(name) + mean * strength) / (F.col("n") + strength) - mean)
-    return hosts.join(F.broadcast(prior)).where(F.greatest(*excess) > limit).select(F.col(host_col).alias("__host"))
+        rate = (F.col(name) + mean * strength) / (F.col("n") + strength)
+        worse.append(rate - z * F.sqrt(rate * (1 - rate) / (F.col("n") + strength + 1)) > mean)
+    return hosts.join(F.broadcast(prior)).where(reduce(or_, worse)).select(F.col(host_col).alias("__host"))
 
 
-def judge_documents(df: DataFrame, host_col: str = "source", text_col: str = "text", limit: float = HOST_LIMIT) -> DataFrame:
+def judge_documents(df: DataFrame, host_col: str = "source", text_col: str = "text", sure: float = SURE) -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept``.
 
     A document goes if its text fails the base rules or is full of symbols, or if its host
     is distrusted and the text shows any sign of junk; a clean text stays whatever its host.
     Rows without a host are judged by their text alone. Texts are read twice, once for the hosts'
     record and once for the verdicts, which costs less than storing them in between.
-    Only distrusted hosts' names are joined.
+    Only distrusted hosts' names are joined, written out first so that a host with very many
+    documents makes no task of its own.
     """
     measured = measure_texts(df.drop("base_failed", "kept"), text_col)
-    bad = distrusted_hosts(measure_texts(df.select(host_col, text_col), text_col), host_col, limit)
+    bad = stored(distrusted_hosts(measure_texts(df.select(host_col, text_col), text_col), host_col, sure), "hosts")
     junk = base_failed() | mostly_symbols()
     for rule in strict_rules().values():
         junk = junk | (F.col("__host").isNotNull() & rule)

@@ -39,7 +39,7 @@ def shingles(words: Words, length: int, rows: int) -> tuple[np.ndarray, np.ndarr
 
 
 def shared_shingles(docs: DataFrame, length: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, n_shingles, node, shared) per document.
+    """(id, text_hash, n_shingles, node, shared) per document.
 
     ``node`` names the set of shingles. ``shared`` lists the shingles that other documents
     hold too, rarest first; it is null where so few are shared that no other set can be
@@ -69,10 +69,10 @@ def shared_shingles(docs: DataFrame, length: int, percent: int, id_col: str, tex
         chosen = chosen[np.lexsort((keys[chosen], held[chosen], rows[chosen]))]
         ends = np.r_[0, np.cumsum(np.where(usable, common, 0))]
         shared = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[chosen].view(np.int64)), mask=pa.array(~usable))
-        return pa.table({"id": table[id_col], "n_shingles": n, "node": scrambled(names + n.astype(np.uint64)).view(np.int64), "shared": shared})
+        return pa.table({"id": table[id_col], "text_hash": table["text_hash"], "n_shingles": n, "node": scrambled(names + n.astype(np.uint64)).view(np.int64), "shared": shared})
 
-    narrow = docs.select(F.col(id_col).cast("long"), text_col)
-    return ask_corpus(in_chunks(narrow, id_col, text_col), ask, [answer], finish, "id long, n_shingles long, node long, shared array<long>")
+    narrow = docs.select(F.col(id_col).cast("long"), text_col, F.xxhash64(text_col).alias("text_hash"))
+    return ask_corpus(in_chunks(narrow, id_col, text_col), ask, [answer], finish, "id long, text_hash long, n_shingles long, node long, shared array<long>")
 
 
 def adaptive_join(sizes: np.ndarray, sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -171,7 +171,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def link_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id_col, n_shingles, component_id) for every row of ``docs``.
+    """(id_col, text_hash, n_shingles, component_id, kept) for every row of ``docs``.
 
     Words are compared without regard to the case of A-Z. Two documents link when their
     sets of ``length``-word shingles have a Jaccard similarity of ``percent`` or more;
@@ -179,15 +179,21 @@ def link_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT,
     words is one shingle; one without words, or null, has none and links with nothing.
     Equal sets are compared once, whatever the number of copies. A row without an id
     takes part, but names no component unless all its component lacks ids.
+
+    ``kept`` marks one text of each component, that of the smallest id, and all texts that
+    link with nothing. Where different texts have one id, ``text_hash`` (xxhash64) tells them
+    apart; rows equal in id and text are kept or not together.
     """
     texts = checkpointed(shared_shingles(docs, length, percent, id_col, text_col))
     sets = checkpointed(texts.where("shared IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared")).withColumn("held", F.size("shared").cast("long")))
-    found = class_components(sets, similar_sets(sets, percent))
+        F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "text_hash")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared")).withColumn("held", F.size("shared").cast("long")))
+    found = class_components(sets, similar_sets(sets, percent)).withColumnRenamed("component_id", "first")
+    is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
     return texts.drop("shared").join(found, "node", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        F.col("id").alias(id_col), "text_hash", "n_shingles", F.coalesce("first.id", "id").alias("component_id"),
+        (F.col("first").isNull() | is_first).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of four-word shingles and its component at 85 percent similarity."""
-    return link_similar(read_table(spark, data_dir, "documents"), 4, 85)
+    return link_similar(read_table(spark, data_dir, "documents"), 4, 85).select("doc_id", "n_shingles", "component_id", "kept")

@@ -1,10 +1,10 @@
 """Token ids in compressed blocks that can be decoded apart (range asymmetric numeral system).
 
-A file set is a folder of Parquet files with one row per block: the ids and lengths of its
-documents and their tokens as one entropy-coded stream. All blocks share one table of token
-frequencies, kept in each row's ``model`` file beside them. A block's tokens are dealt to
-interleaved lanes, coded side by side. Checkpoints hold the lanes' states at regular steps,
-so that decoding may begin in mid-block, and a CRC-32 guards the ids.
+A file set is a folder with two Parquet tables. ``blocks`` has one row per block: the ids and
+lengths of its documents and their tokens as one entropy-coded stream. ``model`` holds the token
+frequencies that all blocks share, so the folder alone is enough to decode it. A block's tokens are
+dealt to interleaved lanes, coded side by side. Checkpoints hold the lanes' states at regular
+steps, so that decoding may begin in mid-block, and a CRC-32 guards the ids.
 """
 
 from __future__ import annotations
@@ -52,6 +52,11 @@ def frequencies(counts: np.ndarray) -> Frequencies:
         if not change:
             break
         share[token] += change
+    return ranges(share)
+
+
+def ranges(share: np.ndarray) -> Frequencies:
+    """Lay the tokens' shares side by side."""
     return Frequencies(share.astype(np.uint64), (np.cumsum(share) - share).astype(np.uint64), np.repeat(np.arange(len(share), dtype=np.uint32), share))
 
 
@@ -134,15 +139,15 @@ def _id_type(size: int) -> str:
 _STAGED = "part int, block int, doc_ids array<long>, lengths array<int>, ids binary"
 _BLOCKS = ("part int, block int, doc_ids array<long>, lengths array<int>, tokens int, lanes int, stream binary, "
            "states binary, places array<int>, crc32 long")
+_MODEL = "token int, share long"
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, add ``end_id`` to each and write all ids in ascending order of document id.
 
-    Returns the token counts, the files' shared model. Null and empty texts hold the end
-    alone; rows without an id come first; equal ids follow one another. A text longer than
-    a block makes a block of its own. ``path`` must not exist yet. Texts are tokenised once:
-    the ids wait in the shared folder until all of them are counted.
+    Null and empty texts hold the end alone; rows without an id come first; equal ids follow
+    one another. A text longer than a block makes a block of its own. ``path`` must not exist
+    yet. Texts are tokenised once: the ids wait in the shared folder until all of them are counted.
     """
     spark = docs.sparkSession
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -170,7 +175,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             yield packed()
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = frequencies(counts)
+        model = ranges(share)
         for batch in batches:
             for row in range(len(batch)):
                 own = batch.slice(row, 1)
@@ -184,19 +189,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     waiting = new_work_path(spark, "token_ids")
     sorted_docs.mapInArrow(tokenize, _STAGED).write.option("compression", "zstd").parquet(waiting)
     staged = spark.read.schema(_STAGED).parquet(waiting)
-    counts = token_frequencies(staged, size)
-    staged.mapInArrow(compress, _BLOCKS).write.option("compression", "none").parquet(path)
-    return counts
+    share = frequencies(token_frequencies(staged, size)).share.astype(np.int64)
+    model = [(int(token), int(share[token])) for token in np.flatnonzero(share)]
+    spark.createDataFrame(model, _MODEL).coalesce(1).write.parquet(f"{path}/model")
+    staged.mapInArrow(compress, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+
+
+def read_model(spark: SparkSession, path: str) -> np.ndarray:
+    """Each token's share, from the files; one number per entry of the vocabulary."""
+    rows = spark.read.schema(_MODEL).parquet(f"{path}/model").collect()
+    share = np.zeros(1 + max(r["token"] for r in rows), np.int64)
+    share[[r["token"] for r in rows]] = [r["share"] for r in rows]
+    return share
 
 
-def read_token_files(spark: SparkSession, path: str, counts: np.ndarray, ids: bool = True) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, ids: bool = True) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32[, ids]) of every document in the files.
 
     ``start``: tokens of all documents before it. ``ids_crc32``: of its ids as little-endian
     unsigned 32-bit integers.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = frequencies(counts)
+        model = ranges(share)
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(*(row[name] for name in Block._fields))
@@ -214,7 +228,8 @@ def read_token_files(spark: SparkSession, path: str, counts: np.ndarray, ids: bo
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    files = spark.read.parquet(path)
+    share = read_model(spark, path)
+    files = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     blocks = files.select("part", "block", F.col("tokens").cast("long").alias("tokens"))
     earlier = lambda w: F.coalesce(F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens")).select("part", earlier(Window.orderBy("part")).alias("before_part"))
@@ -228,5 +243,5 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer: str | No
     """Write all documents' tokens to files under the shared folder and report what the files hold."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = new_work_path(spark, "token_files")
-    counts = write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
-    return read_token_files(spark, path, counts, ids=False)
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
+    return read_token_files(spark, path, ids=False)

@@ -86,3 +86,20 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, sf0001):
         assert stage(spark, docs, sf0001).columns == docs.columns
     found = corpus_pipeline.run(spark, sf0001)
     assert found.where("NOT lossless").count() == 0 and 0 < found.select("doc_id").distinct().count() < docs.count()
+
+
+def test_stages_keep_every_text_and_column_of_odd_rows(spark, odd_docs, no_docs):
+    """Made-up rows: a near copy shares its id with a text found nowhere else, and whole rows are repeated."""
+    long = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, long, "a", 5, "x"), (2, long + " more", "a", 5, "x"), (2, "a text found nowhere else " * 3, "b", 5, "x"), (None, long, None, 5, "x"),
+            (4, "twice the same row here", "b", 5, "x"), (4, "twice the same row here", "b", 5, "x"), (5, None, "b", 5, "x"), (6, "", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_words int, kept string")
+    found = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert Counter(found) == Counter(docs.where("doc_id != 2 OR source = 'b'").where("doc_id IS NOT NULL").distinct().collect())
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, no_docs, "").count() == 0
+        for table in (docs, odd_docs):
+            kept = stage(spark, table, "")
+            assert kept.columns == table.columns
+            others = table.columns[3:]
+            assert {tuple(r[c] for c in others) for r in kept.collect()} <= {tuple(r[c] for c in others) for r in table.collect()}

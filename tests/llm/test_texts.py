@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retailforge.llm.host_quality import judge_documents
+from retailforge.llm.host_quality import distrusted_hosts, judge_documents
 from retailforge.llm.language_model import score_texts
 from retailforge.llm.piece_sampling import decode_pieces, model_path, sample_pieces
 from retailforge.llm.repeated_spans import remove_repeated_spans
@@ -136,6 +136,17 @@ def test_hosts_decide_on_doubtful_texts(spark):
     assert found["good", clean] and found["bad", clean] and not found["good", junk]
 
 
+def test_hosts_of_all_sizes_are_judged_by_how_sure_their_record_is(spark):
+    """Made-up hosts: 60 usual ones, a large one slightly worse, a large one much worse and a tiny one with one failure."""
+    rows = [(f"usual{h}", 1000, 40 + 20 * (h % 2)) for h in range(60)] + [("slightly", 1000, 52), ("much", 1000, 200), ("tiny", 2, 1)]
+    hosts = spark.createDataFrame(rows, "source string, n int, bad int")
+    measured = hosts.withColumn("i", F.explode(F.sequence(F.lit(1), "n"))).select(
+        "source", F.when(F.col("i") <= F.col("bad"), 10).otherwise(100).alias("n_words"), (F.col("n_words") * 5).alias("word_chars"),
+        *[F.lit(0).alias(c) for c in ("n_symbols", "n_dup_lines", "n_repeat_words")])
+    assert [r[0] for r in distrusted_hosts(measured).collect()] == ["much"]
+    assert distrusted_hosts(measured.where("source LIKE 'usual%' AND source LIKE '%0'")).count() == 0
+
+
 def test_scores(odd_docs):
     held = F.col("doc_id") % 4 == 1
     found = score_texts(odd_docs, held).collect()
@@ -192,9 +203,9 @@ def test_token_blocks_round_trip():
 def test_token_files_match_the_tokenizer(spark, odd_docs, tmp_path):
     name, path = "word_bpe_49k.json", f"file://{tmp_path}/tokens"
     docs = odd_docs.where("doc_id != 3")
-    counts = write_token_files(docs, path, os.path.join(TOKENIZERS, name))
+    write_token_files(docs, path, os.path.join(TOKENIZERS, name))
     tokenizer, at = library(name), 0
-    found = {r.doc_id: r for r in read_token_files(spark, path, counts).collect()}
+    found = {r.doc_id: r for r in read_token_files(spark.newSession(), path).collect()}
     for r in docs.orderBy("doc_id").collect():
         ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4")
         own = found[r.doc_id]
@@ -220,4 +231,5 @@ def test_empty_tables(spark, no_docs, tmp_path):
     assert score_texts(no_docs, F.lit(False)).count() == 0
     assert sample_pieces(no_docs, model_path()).count() == 0
     path = f"file://{tmp_path}/none"
-    assert read_token_files(spark, path, write_token_files(no_docs, path, os.path.join(TOKENIZERS, "word_bpe_49k.json"))).count() == 0
+    write_token_files(no_docs, path, os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    assert read_token_files(spark, path).count() == 0
