@@ -56,7 +56,7 @@ def measure_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     schema = T.StructType([*df.schema.fields, *[T.StructField(name, T.LongType()) for name in MEASURES]])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, 1 << 20):
             words = split_words(batch[text_col])
             rows, n = words.rows, len(batch)
             hashes, at = windows(words, 3)
