@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
     )
-    # Both directions, without repeats; self-loops carry no information.
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
+    # Both directions, without repeats; self-loops carry no information. Edges are read once: if a second
+    # reading gave others that link the same nodes, labels would pass some of them in one direction only.
+    both = e.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct().checkpoint(eager=True)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     # Labels only ever decrease, so a round changed nothing exactly when their sum did not drop.
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]

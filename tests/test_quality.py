@@ -1,6 +1,8 @@
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailforge.plans import quality as Q
 from retailforge.operators.components import connected_components
@@ -112,6 +114,14 @@ def test_components_chain(spark):
     assert labels == {i: 1 for i in range(1, 41)}
 
 
+def test_components_of_edges_that_differ_when_read_again(spark):
+    """Each of 200 nodes is linked with node 0, in a direction drawn anew at every reading."""
+    drawn = F.udf(lambda: random.random() < 0.5, "boolean").asNondeterministic()
+    edges = spark.range(1, 201).withColumn("forward", drawn()).selectExpr("if(forward, 0, id) AS src", "if(forward, id, 0) AS dst")
+    labels = {r.node: r.component for r in connected_components(edges).collect()}
+    assert labels == dict.fromkeys(range(201), 0)
+
+
 def test_key_gaps_edge_cases(spark):
     from retailforge.plans.quality import gaps_in_keys
     df = spark.createDataFrame([(k,) for k in [1, 2, 5, 6, 10, 12, None, 12]], "id long")
