@@ -157,6 +157,8 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         .otherwise(F.col("component")).alias("group"), F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
 
     def join(table: pa.Table) -> pa.Table:
+        # Which links connect a group depends on the order of its rows; a task run again must find the same.
+        table = table.take(np.argsort(table["node"].to_numpy()))
         nodes = table["node"].to_numpy()
         shared = table["shared"].combine_chunks()
         shared = shared if isinstance(shared, pa.ListArray) else pa.concat_arrays(shared.chunks)

@@ -14,7 +14,7 @@ from retailforge.llm.host_quality import distrusted_hosts, judge_documents
 from retailforge.llm.language_model import score_texts
 from retailforge.llm.piece_sampling import decode_pieces, model_path, sample_pieces
 from retailforge.llm.repeated_spans import remove_repeated_spans
-from retailforge.llm.similar_texts import adaptive_join, link_similar
+from retailforge.llm.similar_texts import adaptive_join, link_similar, similar_sets
 from retailforge.llm.token_counts import longest_within, token_counts, tokens_at
 from retailforge.llm.token_files import decode_block, encode_block, frequencies, read_token_files, write_token_files
 
@@ -111,6 +111,14 @@ def test_adaptive_prefixes_lose_no_component():
     assert all(near(sets[a], sets[b]) for a, b in found) and components(found) == components(every)
 
 
+def test_links_do_not_depend_on_the_order_of_rows(spark):
+    """Forty sets, each similar to many others, can be connected in many ways; a repeated task must choose the same."""
+    rows = [(i * 37 % 41, 20, [t for t in range(20) if t != i % 20], 19) for i in range(40)]
+    found = [sorted(map(tuple, similar_sets(spark.createDataFrame(x, "node long, n_shingles long, shared array<long>, held long").coalesce(1), 80).collect()))
+             for x in (rows, rows[::-1], rows[17:] + rows[:17])]
+    assert len(found[0]) == 39 and found[0] == found[1] == found[2]
+
+
 def test_quality_verdicts(odd_docs):
     found = judge_documents(odd_docs).collect()
     assert len(found) == odd_docs.count()
