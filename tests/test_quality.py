@@ -141,3 +141,11 @@ def test_a_shared_email_is_linked_in_slices(spark):
     assert {r.component for r in Q.connected_components(edges).select("component").distinct().collect()} == {0}
     busiest = edges.groupBy("dst").count().agg({"count": "max"}).first()[0]
     assert busiest < 400
+
+
+def test_components_of_a_chain_in_random_order(spark):
+    """Groups of equal labels move together, so the rounds grow with the logarithm of a chain's length, not with the length."""
+    ids = random.Random(5).sample(range(10_000), 300)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    labels = {r.node: r.component for r in connected_components(edges, max_rounds=12).collect()}
+    assert labels == dict.fromkeys(ids, min(ids))
