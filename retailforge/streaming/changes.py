@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..operators.audit import split_by_width
 from ..sources.tables import path_exists
 from ..spec import ORDERS
+from .files import arriving_files
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("id_pedido", T.LongType()),
@@ -53,8 +54,8 @@ class ChangeStream:
         )
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.latest_path)
 
-    def _writer(self, source_path: str, max_files_per_trigger: int):
-        feed = self.spark.readStream.schema(self.feed_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+    def _writer(self, source_path: str, max_files_per_trigger: int | None):
+        feed = arriving_files(self.spark, self.feed_schema, source_path, max_files_per_trigger)
         feed, _ = split_by_width(feed, {"status": ORDERS.widths["status"]})
         newest = feed.groupBy("id_pedido").agg(
             F.max(F.struct("alterado_em", "id_alteracao", "status", "valor_total")).alias("last")
@@ -65,7 +66,7 @@ class ChangeStream:
             .option("checkpointLocation", self.checkpoint)
         )
 
-    def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
+    def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         """Apply every change file available now."""
         self._writer(source_path, max_files_per_trigger).trigger(availableNow=True).start().awaitTermination()
 

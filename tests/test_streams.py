@@ -33,11 +33,11 @@ def test_apply_stream_matches_batch(spark, sf001, tmp_path):
     os.makedirs(partial)
     for f in sorted(os.listdir(landing))[:2]:
         os.link(f"{landing}/{f}", f"{partial}/{f}")
-    ChangeStream(spark, root, schema).run(partial)
+    ChangeStream(spark, root, schema).run(partial, max_files_per_trigger=1)
     for f in sorted(os.listdir(landing))[2:]:
         os.link(f"{landing}/{f}", f"{partial}/{f}")
     stream = ChangeStream(spark, root, schema)
-    stream.run(partial)
+    stream.run(partial, max_files_per_trigger=1)
     got = stream.current(spark.read.parquet(f"{sf001}/pedidos.parquet"))
     want = apply_order_changes(spark, sf001)
     cols = ["id_pedido", "id_cliente", "id_loja", "data_pedido", "valor_total", "status"]
@@ -170,11 +170,11 @@ def test_a_stopped_epoch_is_counted_once(spark, sf0001, tmp_path, monkeypatch):
 
     monkeypatch.setattr(stream, "_settle", stop_after_writing)
     try:
-        stream.run(landing)
+        stream.run(landing, max_files_per_trigger=1)
     except Exception as stopped:
         assert "stopped" in str(stopped)
     monkeypatch.undo()
-    stream.run(landing)
+    stream.run(landing, max_files_per_trigger=1)
     assert_same(stream.totals(), duck(sf0001), S.STREAM_STORE_REVENUE_SQL)
 
 
@@ -183,3 +183,21 @@ def test_an_epoch_reads_back_to_its_own_batches_only(spark):
     settled = spark.createDataFrame([(1, 0), (2, 0), (2, 3), (3, 5)], "id_lote long, epoch long")
     since = lambda *lotes: BatchIngest.first_epoch(settled, spark.createDataFrame([(x,) for x in lotes], "id_lote long"), 7)
     assert (since(2, 3), since(3), since(3, 4), since(4)) == (0, 5, 5, 7)
+
+
+def test_small_files_share_a_micro_batch(spark, sf0001, tmp_path, monkeypatch):
+    """The number of micro-batches follows the amount of data that arrived, not the number of files."""
+    from retailforge.streaming import files
+    landing = str(tmp_path / "landing")
+    _split(f"{sf0001}/alteracoes_pedidos.parquet", landing, 12)
+    schema = spark.read.parquet(landing).schema
+    sizes = [os.path.getsize(f"{landing}/{name}") for name in os.listdir(landing) if name.endswith(".parquet")]
+
+    def epochs(name):
+        stream = ChangeStream(spark, str(tmp_path / name), schema)
+        stream.run(landing)
+        return spark.read.parquet(stream.latest_path).select("epoch").distinct().count()
+
+    assert epochs("whole") == 1
+    monkeypatch.setattr(files, "BYTES_AT_ONCE", 4 * max(sizes))
+    assert 2 <= epochs("parts") <= 4
