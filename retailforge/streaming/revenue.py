@@ -1,33 +1,28 @@
 """Paid revenue per store, kept current while order changes arrive.
 
 What an order adds to its store's totals is withdrawn when a later change replaces it. For
-that, the stream's state holds the change in force of every order that changed; a late or
-redelivered change is not later than that one and has no effect. Each micro-batch writes the
-complete totals as one new partition, which becomes visible at once, so readers always see the
-totals after a whole micro-batch, and a replayed one gives the same partition again.
+that, each micro-batch writes down the changes that it put in force, and looks up those of the
+micro-batches before it; a late or redelivered change is not later than the one in force and has
+no effect. Each micro-batch writes the complete totals as one new partition, which becomes visible
+at once, so readers always see the totals after a whole micro-batch. Only partitions of earlier
+micro-batches are read, so a replayed one gives the same partitions again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.text import is_paid
-from ..functions.timeutil import epoch_micros
 from ..operators.audit import split_by_width
-from ..session import checkpointed
 from ..sources.tables import path_exists
 from ..spec import ORDERS
+from .files import arriving_files
 
-IN_FORCE = "feito_em long, id_alteracao long, pago long, centavos long"
-#: What an order counted before and counts now; pago_antes is -1 until a change of the order is in force.
-REPLACED = "id_pedido long, pago_antes long, centavos_antes long, pago long, centavos long"
+#: What a changed order counts now and counted before; the latter is null for its first change.
+IN_FORCE = ("id_pedido long, alterado_em timestamp_ntz, id_alteracao long, pago long, centavos long, "
+            "pago_antes long, centavos_antes long, epoch long")
 TOTALS = "id_loja long, pedidos_pagos long, receita_paga decimal(20,2), epoch long"
 
 
@@ -38,14 +33,15 @@ def paid_share(prefix: str = "") -> list[Column]:
     return [paid.cast("long").alias(f"{prefix}pago"), F.when(paid, cents).otherwise(0).alias(f"{prefix}centavos")]
 
 
-def replace_change(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put an order's latest change in force; tells what it replaces, if it is newer."""
-    before = state.get if state.exists else None
-    latest = max((row for frame in frames for row in zip(*(frame[c].tolist() for c in ("feito_em", "id_alteracao", "pago", "centavos")))), default=None)
-    if latest is not None and (before is None or latest[:2] > before[:2]):
-        state.update(latest)
-        counted = (-1, 0) if before is None else before[2:]
-        yield pd.DataFrame(np.array([(*key, *counted, *latest[2:])]), columns=["id_pedido", "pago_antes", "centavos_antes", "pago", "centavos"])
+def put_in_force(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each order's latest of ``changes``, if it is newer than all in ``earlier``, with what it replaces."""
+    change = F.struct("alterado_em", "id_alteracao", "pago", "centavos")
+    both = changes.select("id_pedido", change.alias("agora"), F.lit(None).alias("antes")).union(
+        earlier.select("id_pedido", F.lit(None), change))
+    latest = both.groupBy("id_pedido").agg(F.max("agora").alias("agora"), F.max("antes").alias("antes"))
+    made = lambda side: F.struct(f"{side}.alterado_em", f"{side}.id_alteracao")
+    newer = F.col("agora").isNotNull() & (F.col("antes").isNull() | (made("agora") > made("antes")))
+    return latest.where(newer).select("id_pedido", "agora.*", F.col("antes.pago").alias("pago_antes"), F.col("antes.centavos").alias("centavos_antes"))
 
 
 class RevenueStream:
@@ -59,32 +55,44 @@ class RevenueStream:
     def totals_path(self) -> str:
         return f"{self.root}/totais"
 
+    @property
+    def in_force_path(self) -> str:
+        return f"{self.root}/em_vigor"
+
+    def _write_epoch(self, rows: DataFrame, path: str, epoch: int) -> None:
+        rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
+
+    def _in_force(self) -> DataFrame:
+        if not path_exists(self.spark, self.in_force_path):
+            return self.spark.createDataFrame([], IN_FORCE)
+        return self.spark.read.schema(IN_FORCE).parquet(self.in_force_path)
+
     def _write(self, counted: DataFrame, epoch: int) -> None:
         """Add up (id_loja, pago, centavos) and write the totals as those of ``epoch``."""
         totals = counted.groupBy("id_loja").agg(
             F.sum("pago").alias("pedidos_pagos"), (F.sum("centavos").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("receita_paga"))
-        totals.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.totals_path)
+        self._write_epoch(totals, self.totals_path, epoch)
 
-    def _settle(self, replaced: DataFrame, epoch: int) -> None:
-        replaced = checkpointed(replaced)
+    def _settle(self, changes: DataFrame, epoch: int) -> None:
+        self._write_epoch(put_in_force(changes, self._in_force().where(F.col("epoch") < epoch)), self.in_force_path, epoch)
+        replaced = self._in_force().where(F.col("epoch") == epoch)
         low, high = replaced.agg(F.min("id_pedido"), F.max("id_pedido")).first()
         earlier = self._totals(before=epoch).select("id_loja", F.col("pedidos_pagos").alias("pago"), (F.col("receita_paga") * 100).cast("long").alias("centavos"))
         # The range lets the scan skip the files and row groups of orders that did not change.
         touched = self.orders.where(F.col("id_pedido").between(low, high)).join(replaced, "id_pedido")
         self._write(earlier.unionByName(touched.select("id_loja", *[
-            (F.col(c) - F.when(F.col("pago_antes") < 0, F.col(f"_{c}")).otherwise(F.col(f"{c}_antes"))).alias(c) for c in ("pago", "centavos")])), epoch)
+            (F.col(c) - F.coalesce(f"{c}_antes", f"_{c}")).alias(c) for c in ("pago", "centavos")])), epoch)
 
-    def _writer(self, source_path: str, max_files_per_trigger: int):
+    def _writer(self, source_path: str, max_files_per_trigger: int | None):
         if not path_exists(self.spark, f"{self.totals_path}/epoch=-1"):
             self._write(self.orders.select("id_loja", F.col("_pago").alias("pago"), F.col("_centavos").alias("centavos")), -1)
-        feed = self.spark.readStream.schema(self.feed_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+        feed = arriving_files(self.spark, self.feed_schema, source_path, max_files_per_trigger)
         accepted, _ = split_by_width(feed, {"status": ORDERS.widths["status"]})
-        changes = accepted.select("id_pedido", epoch_micros("alterado_em").alias("feito_em"), "id_alteracao", *paid_share())
-        replaced = changes.groupBy("id_pedido").applyInPandasWithState(replace_change, REPLACED, IN_FORCE, "update", GroupStateTimeout.NoTimeout)
-        return replaced.writeStream.outputMode("update").foreachBatch(self._settle).option("checkpointLocation", f"{self.root}/checkpoint")
+        changes = accepted.select("id_pedido", "alterado_em", "id_alteracao", *paid_share())
+        return changes.writeStream.foreachBatch(self._settle).option("checkpointLocation", f"{self.root}/checkpoint")
 
-    def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
+    def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         """Count in every change file available now."""
         self._writer(source_path, max_files_per_trigger).trigger(availableNow=True).start().awaitTermination()
 
