@@ -23,6 +23,7 @@ from ..operators.keys import dense_index
 from ..session import shared_dir
 from ..sources.tables import RUN_COLUMN, TableStore, path_exists
 from ..spec import TableSpec
+from .files import arriving_files
 
 LINE = ["id_lote", "linha"]
 
@@ -150,17 +151,13 @@ class BatchIngest:
         return settled.groupBy("id_lote").agg(F.max("epoch").alias("epoch"), F.max_by("aceito", "epoch").alias("aceito"))
 
     # --- running the stream -----------------------------------------------------------------
-    def _writer(self, source_path: str, max_files_per_trigger: int):
-        stream = (
-            self.spark.readStream.schema(self.raw_schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_path)
-        )
+    def _writer(self, source_path: str, max_files_per_trigger: int | None):
+        stream = arriving_files(self.spark, self.raw_schema, source_path, max_files_per_trigger)
         return stream.writeStream.foreachBatch(lambda df, epoch: self.process(df, epoch)).option(
             "checkpointLocation", self.checkpoint
         )
 
-    def run(self, source_path: str, max_files_per_trigger: int = 1) -> None:
+    def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         """Consume every file available now; later files may still add to any batch."""
         self._writer(source_path, max_files_per_trigger).trigger(availableNow=True).start().awaitTermination()
 
