@@ -17,6 +17,7 @@ All three steps are plain grouped operations, so a lost task is simply run again
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -83,6 +84,17 @@ def _unpacked(x: pa.Scalar, kind: str, dense: bool) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def return_freed_memory() -> None:
+    """Hand memory that this process has freed back to the system, where the C library can.
+
+    Large arrays leave gaps that the C library keeps. Python workers live on from task to task,
+    so without this each holds the most that any earlier chunk needed.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callable[..., pa.Table], schema: str,
                parts: int | None = None, dense: bool = False) -> DataFrame:
     """Run the three steps over documents from ``in_chunks``.
@@ -98,6 +110,7 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
     def send(table: pa.Table) -> pa.Table:
         out: dict[str, list] = {"part": [], "chunk": [], "kind": [], "type": [], "keys": [], "vals": []}
         chunk = table[CHUNK][0].as_py()
+        return_freed_memory()
         for kind, question in enumerate(ask(table)):
             order, begins = _part_order(question, parts)
             keys, values = question.keys[order], question.values[order]
@@ -109,6 +122,7 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
 
     def reply(table: pa.Table) -> pa.Table:
         out = []
+        return_freed_memory()
         for kind, answer in enumerate(answers):
             own = table.filter(pc.equal(table["kind"], kind))
             keys = [_unpacked(x, own["type"][0].as_py(), dense) for x in own["keys"]]
@@ -123,6 +137,7 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
     def conclude(table: pa.Table, replied: pa.Table) -> pa.Table:
         replied = replied.sort_by([("kind", "ascending"), ("part", "ascending")])
         answered, totals = [], []
+        return_freed_memory()
         for kind, question in enumerate(ask(table)):
             own = replied.filter(pc.equal(replied["kind"], kind))
             order, _ = _part_order(question, parts)
@@ -131,6 +146,8 @@ def ask_corpus(docs: DataFrame, ask: Ask, answers: list[Answer], finish: Callabl
             back[order] = found
             answered.append(back)
             totals.append(np.sum([np.frombuffer(x.as_buffer(), np.float64) for x in own["sums"]], axis=0))
+        del question, order, found, back
+        return_freed_memory()
         return finish(table, answered, totals)
 
     asked = docs.groupBy(CHUNK).applyInArrow(send, "part int, chunk int, kind int, type string, keys binary, vals binary")
