@@ -64,23 +64,25 @@ def byte_contexts(words: Words, marks: np.ndarray) -> Iterator[tuple[np.ndarray,
         own = predicted[span]
         keys = before[at - ORDER - 1:at - ORDER - 1 + BLOCK] & ~np.uint64(255) | byte[span]
         a, b = np.searchsorted(ends, [at, at + len(own) - 1], side="right")
-        rows = np.repeat(np.arange(a, b + 1), np.diff(np.minimum(ends[a:b + 1], at + len(own)), prepend=at))
+        rows = np.repeat(np.arange(a, b + 1, dtype=np.int32), np.diff(np.minimum(ends[a:b + 1], at + len(own)), prepend=at))
         yield rows[own], keys[own]
 
 
 def count_contexts(words: Words, marks: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct predictions, sorted, and how often training texts have each."""
-    keys, counts = [], []
-    for rows, found in byte_contexts(words, marks):
-        for own, weight in ((train[rows], 1), (~train[rows], 0)):
-            distinct, times = np.unique(found[own], return_counts=True)
-            keys.append(distinct)
-            counts.append((weight * times).astype(np.int32))
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    def tally(found: np.ndarray, weight: int) -> tuple[np.ndarray, np.ndarray]:
+        distinct, times = np.unique(found, return_counts=True)
+        return distinct, (weight * times).astype(np.int32)
+
+    # A block's arrays are gone before the blocks are merged.
+    tallies = [tally(found[train[rows] == own], int(own)) for rows, found in byte_contexts(words, marks) for own in (True, False)]
+    keys, counts = (np.concatenate(x) for x in zip(*tallies, strict=True))
+    del tallies
     order = np.argsort(keys)
-    keys = keys[order]
+    keys, counts = keys[order], counts[order]
+    del order
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64)
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
 def byte_pairs(docs: DataFrame) -> np.ndarray:
@@ -155,6 +157,12 @@ def log_chances(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.n
     return result
 
 
+def shortened(chances: np.ndarray) -> np.ndarray:
+    """Single-precision numbers whose last six bits are zero, the nearest to ``chances``: right to four in a million."""
+    bits = chances.astype(np.float32).view(np.uint32)
+    return ((bits + np.uint32(32)) & ~np.uint32(63)).view(np.float32)
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", kind_col: str | None = None) -> DataFrame:
     """Score every text with models trained on the rows that are not ``held_out``.
 
@@ -183,7 +191,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         words, marks, train, hashes, _, counts = read(table)
         keys, times = count_contexts(words, marks, train)
         asked["keys"] = keys
-        return [Question(np.r_[hashes, _END_WORD], counts), Question(keys, times, scrambled(keys >> np.uint64(48)))]
+        # Within a part, 48 bits of a word's hash tell it from all others.
+        named = np.r_[hashes, _END_WORD]
+        return [Question(named & ~np.uint64(0xFFFF), counts, named), Question(keys, times, scrambled(keys >> np.uint64(48)))]
 
     def count_words(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         _, index = np.unique(keys, return_inverse=True)
@@ -193,7 +203,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def predict(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distinct, index = np.unique(keys, return_inverse=True)
         chances = log_chances(distinct, np.bincount(index, values, minlength=len(distinct)), pairs)
-        return chances.astype(np.float32)[index], np.zeros(1)  # travels in half the room; sums are in double precision
+        return shortened(chances)[index], np.zeros(1)  # travels in less than half the room; sums are in double precision
 
     def finish(table: pa.Table, replies: list[np.ndarray], sums: list[np.ndarray]) -> pa.Table:
         words, marks, _, _, index, _ = read(table)

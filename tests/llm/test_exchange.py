@@ -1,10 +1,19 @@
-"""The memory that workers of the corpus-wide exchange keep."""
+"""The room that answers take in the corpus-wide exchange, and the memory that its workers keep."""
 
 import re
 
 import numpy as np
 
-from retailforge.llm.exchange import return_freed_memory
+from retailforge.llm.exchange import _packed, return_freed_memory
+from retailforge.llm.language_model import shortened
+
+
+def test_shortened_chances_keep_a_texts_score():
+    chances = np.log10(np.random.default_rng(1).random(50_000))
+    short = shortened(chances)
+    assert len(_packed(short, True)) < 0.9 * len(_packed(chances.astype(np.float32), True))
+    assert np.allclose(short, chances, rtol=4e-6, atol=0)
+    assert abs(short.astype(np.float64).sum() / chances.sum() - 1) < 1e-6
 
 
 def test_freed_memory_goes_back_to_the_system():
